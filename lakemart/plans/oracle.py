@@ -41,7 +41,9 @@ def statement(query: str) -> str:
     """The full DuckDB statement of one query: shared CTEs, then its SELECT."""
     base = _read("_base.sql").strip()
     body = _read(f"{query}.sql").strip()
-    if body.upper().startswith("WITH "):
+    if body.upper().startswith("WITH RECURSIVE "):
+        body = "WITH RECURSIVE " + base + ",\n" + body[15:]
+    elif body.upper().startswith("WITH "):
         body = "WITH " + base + ",\n" + body[5:]
     else:
         body = "WITH " + base + "\n" + body

@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.plans import checks, lake, refined, reports, trusted
+from lakemart.plans import checks, crawl, incremental, lake, refined, reports, trusted
 from lakemart.plans.refined import Star
 from lakemart.session import fresh_folder, table_path
 from lakemart.sources import landing
 from lakemart.sources.files import read_parquet
+from lakemart.sources.snapshots import SnapshotTable
 
 
 # --------------------------------------------------------------- raw tables
@@ -334,3 +335,64 @@ def genre_lookup_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_hot_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.hot_titles(credit_lines(spark, sf_dir))
+
+
+# ------------------------------------------------------ similar-films graph
+
+
+def similar_film_reach(spark: SparkSession, sf_dir: str, seeds: Sequence[int] = crawl.DEFAULT_SEEDS,
+                       max_hops: int | None = None) -> DataFrame:
+    return crawl.similar_film_reach(catalog_records(spark, sf_dir), seeds, max_hops)
+
+
+def similar_film_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return crawl.similar_film_components(catalog_records(spark, sf_dir))
+
+
+def similar_crawl_frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return crawl.similar_crawl_frontier(catalog_records(spark, sf_dir), catalog_pages(spark, sf_dir))
+
+
+# ------------------------------------------------------------ incremental
+
+
+def _by_quarter(df: DataFrame) -> DataFrame:
+    """Batches of load dates: one per calendar quarter of ``load_date``."""
+    return df.withColumn("load_batch", F.trunc("load_date", "quarter"))
+
+
+def catalog_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Upsert the film records quarter by quarter into a current catalog keyed by film_ref."""
+    table = SnapshotTable(spark, fresh_folder(spark, "catalog-current"))
+    return incremental.apply_catalog_batches(table, _by_quarter(catalog_records(spark, sf_dir)))
+
+
+def credits_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the movie credits quarter by quarter into the stored trusted credits."""
+    table = SnapshotTable(spark, fresh_folder(spark, "credits-merge"))
+    return incremental.merge_credit_batches(table, _by_quarter(credit_lines(spark, sf_dir)))
+
+
+def artist_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge load dates quarter by quarter into the artist state history; returns the versions."""
+    table = SnapshotTable(spark, fresh_folder(spark, "artist-history"))
+    return incremental.merge_artist_history(table, _by_quarter(credit_lines(spark, sf_dir)))
+
+
+def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the star from the first half of the year's load dates, then refresh it with all of them.
+
+    Returns the refreshed film dimension: films already known keep their ids,
+    new films are numbered after them.
+    """
+    credits, records = credit_lines(spark, sf_dir), catalog_records(spark, sf_dir)
+    cutoff = F.lit("2024-07-01").cast("date")
+    early = refined.refined_wide(
+        trusted.trusted_credits(credits.filter(F.col("load_date") < cutoff)),
+        trusted.trusted_catalog(records.filter(F.col("load_date") < cutoff)),
+    ).checkpoint(eager=True)
+    first = Star(refined.dim_genre(spark), refined.dim_film(early), refined.dim_date(early),
+                 refined.dim_artist(early), None)
+    wide = refined.refined_wide(trusted.trusted_credits(credits), trusted.trusted_catalog(records))
+    refreshed = incremental.refresh_star(first, wide.checkpoint(eager=True))
+    return refreshed.dim_film.select("film_id", "film_name", "original_title")
