@@ -39,8 +39,13 @@ def _read(name: str) -> str:
 
 def statement(query: str) -> str:
     """The full DuckDB statement of one query: shared CTEs, then its SELECT."""
+    return compose(_read(f"{query}.sql"))
+
+
+def compose(body: str) -> str:
+    """Prefix a final SELECT (or WITH ... SELECT) with the shared CTEs."""
     base = _read("_base.sql").strip()
-    body = _read(f"{query}.sql").strip()
+    body = body.strip()
     if body.upper().startswith("WITH RECURSIVE "):
         body = "WITH RECURSIVE " + base + ",\n" + body[15:]
     elif body.upper().startswith("WITH "):
