@@ -2,33 +2,39 @@
 
 Spark has no Unicode normalisation expression, so the NFC step runs as an
 Arrow-batched pandas UDF: a per-value helper inside ordinary Spark tasks.
+The UDF is built inside a function so that it is shipped to Python workers
+by value and needs no installed copy of this package there.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-_SPACES = re.compile(r"\s+")
 
+def _title_normalizers():
+    import re
+    import unicodedata
+
+    spaces = re.compile(r"\s+")
+
+    def normal_form(title: str | None) -> str | None:
+        """NFC form, lower-cased, trimmed, inner white-space runs made one space."""
+        if title is None:
+            return None
+        return spaces.sub(" ", unicodedata.normalize("NFC", title).lower()).strip()
+
+    @pandas_udf(T.StringType())
+    def normalize(titles: pd.Series) -> pd.Series:
+        return titles.map(normal_form, na_action="ignore")
 
-def title_normal_form(title: str | None) -> str | None:
-    """NFC form, lower-cased, trimmed, inner white-space runs made one space."""
-    if title is None:
-        return None
-    text = unicodedata.normalize("NFC", title).lower()
-    return _SPACES.sub(" ", text).strip()
+    return normal_form, normalize
 
 
-@pandas_udf(T.StringType())
-def _normalize_titles(titles: pd.Series) -> pd.Series:
-    return titles.map(title_normal_form, na_action="ignore")
+title_normal_form, _normalize_titles = _title_normalizers()
 
 
 def normalize_title(c: str | Column) -> Column:

@@ -37,14 +37,32 @@ def _read(name: str) -> str:
     return resources.files("lakemart.plans").joinpath("sql", name).read_text(encoding="utf-8")
 
 
+# Queries whose shared stages run over derived inputs: prelude file and renamed raw tables.
+_DERIVED_INPUTS = {
+    "daily_run": ("_daily_inputs.sql", {"credit_lines": "day_credit_lines", "catalog_records": "day_catalog_records"}),
+}
+
+
 def statement(query: str) -> str:
     """The full DuckDB statement of one query: shared CTEs, then its SELECT."""
+    if query in _DERIVED_INPUTS:
+        prelude, sources = _DERIVED_INPUTS[query]
+        return compose(_read(f"{query}.sql"), sources, _read(prelude))
     return compose(_read(f"{query}.sql"))
 
 
-def compose(body: str) -> str:
-    """Prefix a final SELECT (or WITH ... SELECT) with the shared CTEs."""
+def compose(body: str, sources: dict[str, str] | None = None, prelude: str | None = None) -> str:
+    """Prefix a final SELECT (or WITH ... SELECT) with the shared CTEs.
+
+    ``prelude`` holds CTEs placed before the shared ones, and ``sources``
+    renames the raw tables the shared CTEs read, so a statement can run them
+    over inputs it derives in its prelude.
+    """
     base = _read("_base.sql").strip()
+    for table, replacement in (sources or {}).items():
+        base = re.sub(rf"\bFROM {table}\b", f"FROM {replacement}", base)
+    if prelude:
+        base = prelude.strip() + ",\n" + base
     body = body.strip()
     if body.upper().startswith("WITH RECURSIVE "):
         body = "WITH RECURSIVE " + base + ",\n" + body[15:]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.plans import checks, crawl, incremental, lake, refined, reports, trusted
+from lakemart.plans import checks, crawl, daily, incremental, lake, refined, reports, trusted
 from lakemart.plans.refined import Star
 from lakemart.session import fresh_folder, table_path
 from lakemart.sources import landing
@@ -396,3 +396,14 @@ def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     wide = refined.refined_wide(trusted.trusted_credits(credits), trusted.trusted_catalog(records))
     refreshed = incremental.refresh_star(first, wide.checkpoint(eager=True))
     return refreshed.dim_film.select("film_id", "film_name", "original_title")
+
+
+# -------------------------------------------------------------- daily run
+
+
+def daily_run(spark: SparkSession, sf_dir: str, load_date: str | None = None,
+              decades: Sequence[int] | None = None) -> DataFrame:
+    """Land, clean, model and report one load date (the newest one unless given) into a new lake."""
+    credits, records = credit_lines(spark, sf_dir), catalog_records(spark, sf_dir)
+    load_date = load_date or daily.latest_load_date(credits)
+    return daily.daily_run(spark, credits, records, fresh_folder(spark, "daily-lake"), load_date, decades)

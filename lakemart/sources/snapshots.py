@@ -36,9 +36,17 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(f"{self.root}/version={version}")
 
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as snapshot ``version`` and mark it committed; returns the snapshot as read back."""
-        df.write.mode("overwrite").parquet(f"{self.root}/version={version}")
+    def folder(self, version: int) -> str:
+        """Folder holding snapshot ``version`` (one dataset, or several in subfolders)."""
+        return f"{self.root}/version={version}"
+
+    def mark_committed(self, version: int) -> None:
+        """Make ``version`` visible; call only after everything in its folder is written."""
         marker = self.spark.range(1).select(F.lit(version).alias("version"))
         marker.write.mode("overwrite").parquet(f"{self.root}/_commits/at={version}")
-        return self.spark.read.parquet(f"{self.root}/version={version}")
+
+    def commit(self, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as snapshot ``version`` and mark it committed; returns the snapshot as read back."""
+        df.write.mode("overwrite").parquet(self.folder(version))
+        self.mark_committed(version)
+        return self.spark.read.parquet(self.folder(version))
