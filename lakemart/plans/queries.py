@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.plans import checks, crawl, daily, incremental, lake, refined, reports, trusted
+from lakemart.plans import checks, crawl, daily, incremental, lake, matching, profiles, refined, reports, trusted
 from lakemart.plans.refined import Star
 from lakemart.session import fresh_folder, table_path
 from lakemart.sources import landing
@@ -407,3 +407,14 @@ def daily_run(spark: SparkSession, sf_dir: str, load_date: str | None = None,
     credits, records = credit_lines(spark, sf_dir), catalog_records(spark, sf_dir)
     load_date = load_date or daily.latest_load_date(credits)
     return daily.daily_run(spark, credits, records, fresh_folder(spark, "daily-lake"), load_date, decades)
+
+
+# ------------------------------------------------------ matching and profiles
+
+
+def title_fuzzy_match(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return matching.title_fuzzy_match(trusted_credits_plan(spark, sf_dir), trusted_catalog_plan(spark, sf_dir))
+
+
+def subgenre_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return profiles.subgenre_profile_clusters(report_view(spark, sf_dir))
