@@ -18,7 +18,7 @@ from lakemart.functions.columns import (
     recode_sex,
     without_marker,
 )
-from lakemart.functions.text import normalize_title
+from lakemart.functions.text import normalize_title, title_normal_form
 
 __all__ = [
     "NULL_MARKER",
@@ -36,5 +36,6 @@ __all__ = [
     "parse_integer",
     "recode",
     "recode_sex",
+    "title_normal_form",
     "without_marker",
 ]
