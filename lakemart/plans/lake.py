@@ -113,10 +113,8 @@ def trusted_catalog_job(spark: SparkSession, raw_records: DataFrame, out: str,
     """Landed film records to the trusted catalog dataset (replaced on every run)."""
     stages = stages or StageCounts()
     rows = stages.watch(raw_records, "raw_catalog")
-    titled = stages.watch(trusted.titled_catalog(rows), "titled_catalog")
-    catalog = trusted.surviving_records(titled).select(
-        "film_name", "original_title", "genre_ids", "vote_count", "popularity"
-    )
+    titled = stages.watch(trusted.titled_catalog(rows.select(*trusted.TRUSTED_CATALOG_COLUMNS)), "titled_catalog")
+    catalog = trusted.surviving_records(titled)
     catalog = stages.watch(catalog, "trusted_catalog")
     write_table(catalog, out, "overwrite")
     written = read_parquet(spark, out)

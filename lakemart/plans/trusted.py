@@ -31,8 +31,7 @@ MOVIES = "Movies"
 # Raw credit columns whose text order picks an artist's surviving credit.
 CREDIT_SURVIVOR_ORDER = ["original_title", "release_year", "rating", "artist_sex", "birth_year", "death_year"]
 
-# Columns that pick a film's surviving catalog record, in order; the remaining
-# record columns break the last ties so the survivor is always the same row.
+# Columns that pick a film's surviving catalog record, in order.
 CATALOG_SURVIVOR_ORDER = ["original_title", "vote_count", "popularity", "genre_ids"]
 
 INTEGER_COLUMNS = ["release_year", "birth_year", "death_year"]
@@ -87,22 +86,31 @@ def titled_catalog(records: DataFrame) -> DataFrame:
     return records.filter(has_ascii_letter("original_title"))
 
 
-def catalog_survivor_order(records: DataFrame) -> list:
+TRUSTED_CATALOG_COLUMNS = ["film_name", "original_title", "genre_ids", "vote_count", "popularity"]
+
+
+def catalog_survivor_order(records: DataFrame, whole_record: bool = False) -> list:
+    """Survivor order of catalog records; ``whole_record`` adds the remaining columns as tie-breakers.
+
+    The trusted catalog only keeps the ordering columns, so ties among them are
+    interchangeable there and the scan can skip every other column.  Naming
+    which record was dropped needs the whole record to break ties.
+    """
     types = {f.name: f.dataType for f in records.schema.fields}
-    names = CATALOG_SURVIVOR_ORDER + [c for c in records.columns if c not in CATALOG_SURVIVOR_ORDER + ["film_name"]]
+    names = list(CATALOG_SURVIVOR_ORDER)
+    if whole_record:
+        names += [c for c in records.columns if c not in CATALOG_SURVIVOR_ORDER + ["film_name"]]
     return [nulls_last_key(c, types[c]).asc() for c in names]
 
 
-def surviving_records(titled: DataFrame) -> DataFrame:
+def surviving_records(titled: DataFrame, whole_record: bool = False) -> DataFrame:
     """One record per film name (NULL names form one group), the first in survivor order."""
-    return keep_first(titled, ["film_name"], catalog_survivor_order(titled))
+    return keep_first(titled, ["film_name"], catalog_survivor_order(titled, whole_record))
 
 
 def trusted_catalog(records: DataFrame) -> DataFrame:
-    """Raw film records to trusted catalog, one row per film name."""
-    return surviving_records(titled_catalog(records)).select(
-        "film_name", "original_title", "genre_ids", "vote_count", "popularity"
-    )
+    """Raw film records to trusted catalog, one row per film name (reads five columns only)."""
+    return surviving_records(titled_catalog(records.select(*TRUSTED_CATALOG_COLUMNS)))
 
 
 def quarantine_credits(credit_lines: DataFrame, category: str = MOVIES, marker: str = NULL_MARKER) -> DataFrame:
@@ -142,7 +150,7 @@ def quarantine_catalog(records: DataFrame) -> DataFrame:
     """
     no_letter = records.filter(~F.coalesce(has_ascii_letter("original_title"), F.lit(False)))
     titled = titled_catalog(records)
-    losers = titled.exceptAll(surviving_records(titled))
+    losers = titled.exceptAll(surviving_records(titled, whole_record=True))
     columns = ["film_ref", "film_name", "original_title", "load_date", "fetched_at"]
     return no_letter.select(*columns, F.lit("no_letter").alias("reason")).unionByName(
         losers.select(*columns, F.lit("duplicate_name").alias("reason"))

@@ -15,17 +15,19 @@ from pyspark.sql import types as T
 
 # CSV dialect of landed credits files: a header, '|' between fields, RFC 4180
 # quoting (a quote inside a quoted field is doubled), and white space kept.
+# NULL is written as an empty field and an empty string as "".  When reading,
+# the null text is a character that never occurs in the data, so an empty
+# field still reads as NULL while "" reads back as an empty string.
 CSV_OPTIONS = {
     "header": "true",
     "sep": "|",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "mode": "PERMISSIVE",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000", "mode": "PERMISSIVE"}
 
 
 def by_folder(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
@@ -47,7 +49,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     Types are never inferred: numbers are parsed later by the cleaning step.
     Empty and missing fields read as NULL; surplus fields are ignored.
     """
-    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -56,7 +58,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
 def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
                     dynamic: bool = True) -> None:
     """Write pipe-separated CSV; with ``dynamic`` only the partitions present in ``df`` are replaced."""
-    writer = by_folder(df, partition_by).write.mode(mode).options(**CSV_OPTIONS)
+    writer = by_folder(df, partition_by).write.mode(mode).options(**CSV_WRITE_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
         if dynamic:
