@@ -23,7 +23,7 @@ from lakemart.sources.snapshots import SnapshotTable
 def landed_catalog_for(spark: SparkSession, root: str, load_date: str) -> DataFrame:
     """Landed film records of one load date; the filter prunes every other date folder."""
     date = F.to_date(F.lit(load_date))
-    rows = lake.read_json_lines(spark, root, lake.LANDED_CATALOG_SCHEMA)
+    rows = lake.read_landed_catalog_folders(spark, root)
     cond = (F.col("year") == F.year(date)) & (F.col("month") == F.month(date)) & (F.col("day") == F.dayofmonth(date))
     return rows.filter(cond).drop("year", "month", "day")
 

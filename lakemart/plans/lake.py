@@ -39,11 +39,15 @@ STAGES = [
     "subgenre_view",
 ]
 
-# Columns of a landed catalog record file, with the landing date as partitions.
+# Columns of a landed catalog record file, then the date partitions of its folder.
 LANDED_CATALOG_SCHEMA = T.StructType(
     CATALOG_RECORD_SCHEMA.fields
     + [T.StructField("load_date", T.DateType()), T.StructField("fetched_at", T.TimestampNTZType())]
 )
+LANDED_CATALOG_FOLDER_SCHEMA = T.StructType(
+    LANDED_CATALOG_SCHEMA.fields
+    + [T.StructField(part, T.IntegerType()) for part in ("year", "month", "day")]
+)
 
 
 @dataclass
@@ -90,7 +94,12 @@ def land_catalog_records(records: DataFrame, root: str) -> None:
 
 
 def read_landed_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return read_json_lines(spark, root, LANDED_CATALOG_SCHEMA).drop("year", "month", "day")
+    return read_landed_catalog_folders(spark, root).drop("year", "month", "day")
+
+
+def read_landed_catalog_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Landed film records with their ``year``, ``month`` and ``day`` folder columns."""
+    return read_json_lines(spark, root, LANDED_CATALOG_FOLDER_SCHEMA)
 
 
 # ------------------------------------------------------------ trusted jobs
