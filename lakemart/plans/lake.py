@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from lakemart.plans import refined, trusted
 from lakemart.plans.refined import Star
-from lakemart.schemas import CATALOG_RECORD_SCHEMA
+from lakemart.schemas import CATALOG_RECORD_SCHEMA, GENRE_LOOKUP
+from lakemart.session import run_together
 from lakemart.sources.catalog import register_tables
 from lakemart.sources.files import count_rows, read_json_lines, read_parquet, write_json_lines, write_table
 from lakemart.sources.landing import date_parts, land_credit_files, read_landed_credits
@@ -87,10 +88,13 @@ def audit(df: DataFrame, rows: int, key: str, n: int) -> Audit:
 # ------------------------------------------------------------------ landing
 
 
-def land_catalog_records(records: DataFrame, root: str) -> None:
-    """Land film records as JSON Lines under ``year=/month=/day=`` of their load date."""
-    rows = records.select(*[c for c in records.columns], *date_parts(F.col("load_date")))
-    write_json_lines(rows, root, partition_by=["year", "month", "day"])
+def land_catalog_records(records: DataFrame, root: str, new_root: bool = False) -> None:
+    """Land film records as JSON Lines under ``year=/month=/day=`` of their load date.
+
+    Only the dates present are replaced; ``new_root`` says ``root`` does not exist yet.
+    """
+    rows = records.select(*records.columns, *date_parts(F.col("load_date")))
+    write_json_lines(rows, root, partition_by=["year", "month", "day"], new_root=new_root)
 
 
 def read_landed_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -134,15 +138,19 @@ def trusted_catalog_job(spark: SparkSession, raw_records: DataFrame, out: str,
 
 
 def wide_job(spark: SparkSession, credits_path: str, catalog_path: str, out: str,
-             stages: StageCounts | None = None) -> DataFrame:
+             stages: StageCounts | None = None, catalog_rows: int | None = None) -> DataFrame:
     """Trusted datasets to the wide rows, written once and shared by every star table.
 
     Credits are read recursively, so files in nested folders are included.
+    The catalog's row count (counted from file footers unless given) decides
+    whether it is broadcast to the join.
     """
     stages = stages or StageCounts()
     credits = read_parquet(spark, credits_path, recursive=True)
     catalog = read_parquet(spark, catalog_path)
-    joined = stages.watch(refined.join_on_title(credits, catalog, count_rows(spark, catalog_path)), "joined")
+    if catalog_rows is None:
+        catalog_rows = count_rows(spark, catalog_path)
+    joined = stages.watch(refined.join_on_title(credits, catalog, catalog_rows), "joined")
     exploded = stages.watch(refined.explode_genres(joined), "exploded")
     wide = refined.with_decade(refined.drop_genre(exploded)).select(*refined.WIDE_COLUMNS)
     wide = stages.watch(wide, "wide")
@@ -159,12 +167,17 @@ def star_job(spark: SparkSession, wide: DataFrame, root: str, mode: str = "error
     """
     stages = stages or StageCounts()
     paths = {name: f"{root.rstrip('/')}/{name}" for name in STAR_TABLES}
-    write_table(refined.dim_genre(spark), paths["dim_genre"], mode)
-    write_table(stages.watch(refined.dim_film(wide), "dim_film"), paths["dim_film"], mode)
-    write_table(stages.watch(refined.dim_date(wide), "dim_date"), paths["dim_date"], mode)
-    write_table(stages.watch(refined.dim_artist(wide), "dim_artist"), paths["dim_artist"], mode)
-    sizes = stages.counts("dim_film", "dim_date", "dim_artist")
-    sizes["dim_genre"] = count_rows(spark, paths["dim_genre"])
+    builders = {"dim_film": refined.dim_film, "dim_date": refined.dim_date, "dim_artist": refined.dim_artist}
+
+    def dimension(name):
+        return lambda: write_table(stages.watch(builders[name](wide), name), paths[name], mode)
+
+    run_together(
+        lambda: write_table(refined.dim_genre(spark), paths["dim_genre"], mode),
+        *[dimension(name) for name in builders],
+    )
+    sizes = stages.counts(*builders)
+    sizes["dim_genre"] = len(GENRE_LOOKUP)
     films = read_parquet(spark, paths["dim_film"])
     artists = read_parquet(spark, paths["dim_artist"])
     dates = read_parquet(spark, paths["dim_date"])
@@ -207,12 +220,13 @@ class Lake:
 
 
 def build_lake(spark: SparkSession, credit_lines: DataFrame, catalog_records: DataFrame, root: str,
-               mode: str = "error", land: bool = True) -> Lake:
+               mode: str = "error", land: bool = True, new_root: bool = False) -> Lake:
     """Run the trusted and refined jobs into ``root``.
 
     With ``land`` both raw sources are first landed under ``root/raw`` (CSV and
-    JSON Lines in dated folders) and the trusted jobs read the landed files;
-    otherwise they read the given DataFrames directly.
+    JSON Lines in dated folders; ``new_root`` when that zone does not exist
+    yet) and the trusted jobs read the landed files; otherwise they read the
+    given DataFrames directly.
     """
     root = root.rstrip("/")
     paths = {
@@ -224,15 +238,19 @@ def build_lake(spark: SparkSession, credit_lines: DataFrame, catalog_records: Da
         **{name: f"{root}/refined/{name}" for name in STAR_TABLES},
     }
     if land:
-        land_credit_files(credit_lines, paths["raw_credits"])
-        land_catalog_records(catalog_records, paths["raw_catalog"])
+        run_together(
+            lambda: land_credit_files(credit_lines, paths["raw_credits"], new_root),
+            lambda: land_catalog_records(catalog_records, paths["raw_catalog"], new_root),
+        )
         credit_lines = read_landed_credits(spark, paths["raw_credits"])
         catalog_records = read_landed_catalog(spark, paths["raw_catalog"])
     stages = StageCounts()
-    audits = {
-        "trusted_credits": trusted_credits_job(spark, credit_lines, paths["trusted_credits"], stages),
-        "trusted_catalog": trusted_catalog_job(spark, catalog_records, paths["trusted_catalog"], stages),
-    }
-    wide = wide_job(spark, paths["trusted_credits"], paths["trusted_catalog"], paths["wide"], stages)
+    credit_audit, catalog_audit = run_together(
+        lambda: trusted_credits_job(spark, credit_lines, paths["trusted_credits"], stages),
+        lambda: trusted_catalog_job(spark, catalog_records, paths["trusted_catalog"], stages),
+    )
+    audits = {"trusted_credits": credit_audit, "trusted_catalog": catalog_audit}
+    wide = wide_job(spark, paths["trusted_credits"], paths["trusted_catalog"], paths["wide"], stages,
+                    catalog_rows=catalog_audit.rows)
     star = star_job(spark, wide, f"{root}/refined", mode, stages)
     return Lake(root, paths, star, stages, audits)

@@ -71,7 +71,7 @@ def star_plan(spark: SparkSession, sf_dir: str) -> Star:
 
 def build_lake(spark: SparkSession, sf_dir: str, land: bool = False) -> lake.Lake:
     return lake.build_lake(spark, credit_lines(spark, sf_dir), catalog_records(spark, sf_dir),
-                           fresh_folder(spark, "lake"), land=land)
+                           fresh_folder(spark, "lake"), land=land, new_root=True)
 
 
 # -------------------------------------------------------------- landing
@@ -79,13 +79,13 @@ def build_lake(spark: SparkSession, sf_dir: str, land: bool = False) -> lake.Lak
 
 def land_credit_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = fresh_folder(spark, "raw-credits")
-    landing.land_credit_files(credit_lines(spark, sf_dir), root)
+    landing.land_credit_files(credit_lines(spark, sf_dir), root, new_root=True)
     return landing.read_landed_credits(spark, root)
 
 
 def land_catalog_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = fresh_folder(spark, "raw-catalog")
-    landing.land_catalog_responses(catalog_pages(spark, sf_dir), f"{root}/records", f"{root}/rejects")
+    landing.land_catalog_responses(catalog_pages(spark, sf_dir), f"{root}/records", f"{root}/rejects", new_root=True)
     return landing.read_landed_records(spark, f"{root}/records")
 
 
@@ -105,7 +105,7 @@ def page_fetch_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trusted_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the credit lines as CSV, run the trusted credits job, return the written dataset."""
     root = fresh_folder(spark, "trusted-credits")
-    landing.land_credit_files(credit_lines(spark, sf_dir), f"{root}/raw")
+    landing.land_credit_files(credit_lines(spark, sf_dir), f"{root}/raw", new_root=True)
     lake.trusted_credits_job(spark, landing.read_landed_credits(spark, f"{root}/raw"), f"{root}/trusted")
     return read_parquet(spark, f"{root}/trusted")
 
@@ -113,7 +113,7 @@ def trusted_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def trusted_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Land the film records as JSON Lines, run the trusted catalog job, return the written dataset."""
     root = fresh_folder(spark, "trusted-catalog")
-    lake.land_catalog_records(catalog_records(spark, sf_dir), f"{root}/raw")
+    lake.land_catalog_records(catalog_records(spark, sf_dir), f"{root}/raw", new_root=True)
     lake.trusted_catalog_job(spark, lake.read_landed_catalog(spark, f"{root}/raw"), f"{root}/trusted")
     return read_parquet(spark, f"{root}/trusted")
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -37,3 +39,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a raw input table in a folder of Parquet tables."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
+
+
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time and return their results in order.
+
+    Each step submits its own jobs from a separate driver thread; the
+    scheduler interleaves their tasks, so small jobs no longer wait for each
+    other.  The first failure is raised after all steps have finished.
+    """
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [future.result() for future in futures]

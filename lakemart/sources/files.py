@@ -55,15 +55,24 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.csv(path)
 
 
-def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
-                    dynamic: bool = True) -> None:
-    """Write pipe-separated CSV; with ``dynamic`` only the partitions present in ``df`` are replaced."""
-    writer = by_folder(df, partition_by).write.mode(mode).options(**CSV_WRITE_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.csv(path)
+def _partitioned_writer(df: DataFrame, partition_by: list[str] | None, new_root: bool):
+    """A writer that replaces only the partitions present in ``df``.
+
+    Into a ``new_root`` nothing needs replacing: rows are written straight to
+    their folders and the write fails if the folder already exists, which
+    saves the staging and renaming that per-partition replacement costs.
+    """
+    writer = by_folder(df, partition_by).write
+    if new_root:
+        writer = writer.mode("errorifexists")
+    else:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = None, new_root: bool = False) -> None:
+    """Write pipe-separated CSV, replacing only the partitions present in ``df``."""
+    _partitioned_writer(df, partition_by, new_root).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, recursive: bool = False) -> DataFrame:
@@ -79,14 +88,9 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite",
-                     dynamic: bool = True) -> None:
-    writer = by_folder(df, partition_by).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.json(path)
+def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None, new_root: bool = False) -> None:
+    """Write JSON Lines, replacing only the partitions present in ``df``."""
+    _partitioned_writer(df, partition_by, new_root).json(path)
 
 
 def read_parquet(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:

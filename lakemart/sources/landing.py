@@ -47,16 +47,16 @@ LANDED_CREDIT_SCHEMA = T.StructType(
 )
 
 
-def land_credit_files(credit_lines: DataFrame, root: str) -> None:
+def land_credit_files(credit_lines: DataFrame, root: str, new_root: bool = False) -> None:
     """Write the fifteen raw columns as CSV under ``category=/year=/month=/day=`` of ``load_date``.
 
     Values are written verbatim (white space and the null marker kept, NULL as
     an empty field); fields holding the separator, quotes or line breaks are
     quoted.  Only the (category, date) folders present in ``credit_lines``
-    are replaced.
+    are replaced; ``new_root`` says ``root`` does not exist yet.
     """
     rows = credit_lines.select(*CREDIT_RAW_COLUMNS, "category", *date_parts(F.col("load_date")))
-    write_delimited(rows, root, partition_by=["category", *DATE_PARTS])
+    write_delimited(rows, root, partition_by=["category", *DATE_PARTS], new_root=new_root)
 
 
 def read_landed_credits(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +161,8 @@ LANDED_RECORD_SCHEMA = T.StructType(
 )
 
 
-def land_catalog_responses(pages: DataFrame, root: str, rejects_root: str | None = None) -> None:
+def land_catalog_responses(pages: DataFrame, root: str, rejects_root: str | None = None,
+                           new_root: bool = False) -> None:
     """Land the horror records of parsed responses as JSON Lines per fetch date.
 
     Responses that yield nothing are written to ``rejects_root`` with their
@@ -169,7 +170,7 @@ def land_catalog_responses(pages: DataFrame, root: str, rejects_root: str | None
     """
     records = with_horror(response_records(pages))
     rows = records.select(*LANDED_RECORD_COLUMNS, *date_parts(F.to_date("fetched_at")))
-    write_json_lines(rows, root, partition_by=DATE_PARTS)
+    write_json_lines(rows, root, partition_by=DATE_PARTS, new_root=new_root)
     if rejects_root is not None:
         page_fetch_errors(pages).write.mode("overwrite").parquet(rejects_root)
 
@@ -190,7 +191,7 @@ def genre_pairs(genre_lists: DataFrame) -> DataFrame:
 
 
 def land_genre_list(genre_lists: DataFrame, path: str) -> None:
-    write_json_lines(genre_pairs(genre_lists), path)
+    genre_pairs(genre_lists).write.mode("overwrite").json(path)
 
 
 GENRE_PAIR_SCHEMA = T.StructType(
