@@ -7,6 +7,7 @@ stages run, so auditing costs no extra pass over the data.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +22,8 @@ from lakemart.sources.catalog import register_tables
 from lakemart.sources.files import count_rows, read_json_lines, read_parquet, write_json_lines, write_table
 from lakemart.sources.landing import date_parts, land_credit_files, read_landed_credits
 
+log = logging.getLogger(__name__)
+
 STAR_TABLES = ["dim_genre", "dim_film", "dim_date", "dim_artist", "fact"]
 
 STAGES = [
@@ -80,9 +83,12 @@ class Audit:
     preview: list
 
 
-def audit(df: DataFrame, rows: int, key: str, n: int) -> Audit:
+def audit(df: DataFrame, rows: int, key: str, n: int, name: str = "dataset") -> Audit:
+    """Row count (already observed), schema and the first ``n`` rows by ``key``; also logged."""
     preview = [r.asDict() for r in df.orderBy(F.col(key).asc_nulls_last()).limit(n).collect()]
-    return Audit(rows, df.schema.simpleString(), preview)
+    result = Audit(rows, df.schema.simpleString(), preview)
+    log.info("%s: %d rows, schema %s, first %d rows %s", name, rows, result.schema, n, preview)
+    return result
 
 
 # ------------------------------------------------------------------ landing
@@ -118,7 +124,7 @@ def trusted_credits_job(spark: SparkSession, raw_credits: DataFrame, out: str,
     credits = stages.watch(trusted.typed_credits(trusted.surviving_credits(complete)), "trusted_credits")
     write_table(credits, out, "overwrite")
     written = read_parquet(spark, out)
-    return audit(written, stages.counts("trusted_credits")["trusted_credits"], "artist_name", 5)
+    return audit(written, stages.counts("trusted_credits")["trusted_credits"], "artist_name", 5, "trusted credits")
 
 
 def trusted_catalog_job(spark: SparkSession, raw_records: DataFrame, out: str,
@@ -131,7 +137,7 @@ def trusted_catalog_job(spark: SparkSession, raw_records: DataFrame, out: str,
     catalog = stages.watch(catalog, "trusted_catalog")
     write_table(catalog, out, "overwrite")
     written = read_parquet(spark, out)
-    return audit(written, stages.counts("trusted_catalog")["trusted_catalog"], "film_name", 20)
+    return audit(written, stages.counts("trusted_catalog")["trusted_catalog"], "film_name", 20, "trusted catalog")
 
 
 # ------------------------------------------------------------- refined job

@@ -119,11 +119,17 @@ def trusted_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return trusted.quarantine_credits(credit_lines(spark, sf_dir))
+    """Write the credit rows the trusted job drops or cannot type beside the trusted credits."""
+    root = fresh_folder(spark, "trusted")
+    trusted.quarantine_credits(credit_lines(spark, sf_dir)).write.parquet(f"{root}/credits_quarantine")
+    return read_parquet(spark, f"{root}/credits_quarantine")
 
 
 def quarantine_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return trusted.quarantine_catalog(catalog_records(spark, sf_dir))
+    """Write the film records the trusted job drops beside the trusted catalog."""
+    root = fresh_folder(spark, "trusted")
+    trusted.quarantine_catalog(catalog_records(spark, sf_dir)).write.parquet(f"{root}/catalog_quarantine")
+    return read_parquet(spark, f"{root}/catalog_quarantine")
 
 
 # ---------------------------------------------------------- refined jobs
@@ -326,7 +332,11 @@ def duplicate_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def latest_credit_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return checks.latest_snapshot(credit_lines(spark, sf_dir))
+    """Land the credit lines, then read only the newest landed folder of each category."""
+    root = fresh_folder(spark, "raw-credits")
+    landing.land_credit_files(credit_lines(spark, sf_dir), root, new_root=True)
+    landing.register_landed_credits(spark, "landed_credit_lines", root)
+    return landing.newest_landed_credits(spark, "landed_credit_lines")
 
 
 def genre_lookup_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

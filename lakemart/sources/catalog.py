@@ -8,23 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
+def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Register (or re-register) an external Parquet table over ``path``.
 
     A table over ``key=value`` folders lists no partition until they are
-    recovered, so partitions are recovered after creation.
+    recovered, so partitions are recovered whenever the table has partition
+    columns.
     """
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
-    if partitioned:
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)
 
 
-def register_tables(spark: SparkSession, paths: Mapping[str, str], partitioned: set[str] | None = None) -> DataFrame:
+def register_tables(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """Register every ``name -> path`` and return ``table_name, row_count`` by querying each name."""
-    partitioned = partitioned or set()
     for name, path in paths.items():
-        register_table(spark, name, path, name in partitioned)
+        register_table(spark, name, path)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

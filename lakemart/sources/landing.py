@@ -19,7 +19,13 @@ from lakemart.schemas import (
     HORROR_GENRE_ID,
     RESPONSE_BODY_SCHEMA,
 )
-from lakemart.sources.files import read_delimited, read_json_lines, write_delimited, write_json_lines
+from lakemart.sources.files import (
+    CSV_READ_OPTIONS,
+    read_delimited,
+    read_json_lines,
+    write_delimited,
+    write_json_lines,
+)
 
 DATE_PARTS = ["year", "month", "day"]
 
@@ -201,3 +207,55 @@ GENRE_PAIR_SCHEMA = T.StructType(
 
 def read_landed_genres(spark: SparkSession, path: str) -> DataFrame:
     return read_json_lines(spark, path, GENRE_PAIR_SCHEMA)
+
+
+# ---------------------------------------------------------- newest folders
+
+
+def newest_partitions(spark: SparkSession, table: str, group: str = "category") -> DataFrame:
+    """Per ``group`` value, the newest ``year/month/day`` partition of a registered table.
+
+    Reads only the catalog's partition list (``SHOW PARTITIONS``), never the data.
+    """
+    parts = spark.sql(f"SHOW PARTITIONS `{table}`").select(
+        F.regexp_extract("partition", rf"{group}=([^/]*)", 1).alias(group),
+        F.make_date(
+            F.regexp_extract("partition", r"year=(\d+)", 1).cast("int"),
+            F.regexp_extract("partition", r"month=(\d+)", 1).cast("int"),
+            F.regexp_extract("partition", r"day=(\d+)", 1).cast("int"),
+        ).alias("load_date"),
+    )
+    return parts.groupBy(group).agg(F.max("load_date").alias("load_date"))
+
+
+def register_landed_credits(spark: SparkSession, table: str, root: str) -> None:
+    """Register the landed credit files as a CSV table partitioned by category and date folders."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LANDED_CREDIT_SCHEMA.fields)
+    options = ", ".join(f"'{k}' '{v}'" for k, v in CSV_READ_OPTIONS.items() if k != "nullValue")
+    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    spark.sql(
+        f"CREATE TABLE `{table}` ({columns}) USING csv "
+        f"OPTIONS ({options}, 'nullValue' '\\u0000') "
+        f"PARTITIONED BY (category, year, month, day) LOCATION '{root}'"
+    )
+    spark.catalog.recoverPartitions(table)
+
+
+def newest_landed_credits(spark: SparkSession, table: str) -> DataFrame:
+    """Rows of the newest landed folder of each category, reading no other folder.
+
+    The newest dates (one per category) are collected to build a partition
+    filter, so the scan is pruned to exactly those folders.
+    """
+    newest = newest_partitions(spark, table).collect()
+    rows = spark.table(table)
+    if not newest:
+        return rows.limit(0).select(*CREDIT_RAW_COLUMNS, "category", F.lit(None).cast("date").alias("load_date"))
+    cond = None
+    for r in newest:
+        one = ((F.col("category") == F.lit(r["category"])) & (F.col("year") == r["load_date"].year)
+               & (F.col("month") == r["load_date"].month) & (F.col("day") == r["load_date"].day))
+        cond = one if cond is None else (cond | one)
+    return rows.filter(cond).select(
+        *CREDIT_RAW_COLUMNS, "category", F.make_date("year", "month", "day").alias("load_date")
+    )

@@ -99,3 +99,15 @@ def test_latest_date_filter_prunes_partitions(spark, scratch):
     landing.land_credit_files(spark.createDataFrame(rows, SCHEMA), scratch)
     plan = landing.landed_credits_for(spark, scratch, "2024-01-03")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "day" in plan
+
+
+def test_registering_plain_and_partitioned_folders_returns_all_rows(spark, scratch):
+    from lakemart.sources.catalog import register_tables
+
+    df = spark.range(12).selectExpr("id", "id % 3 AS part")
+    df.write.parquet(f"{scratch}/plain")
+    df.write.partitionBy("part").parquet(f"{scratch}/parted")
+    paths = {"plain_table": f"{scratch}/plain", "parted_table": f"{scratch}/parted"}
+    first = {r.table_name: r.row_count for r in register_tables(spark, paths).collect()}
+    again = {r.table_name: r.row_count for r in register_tables(spark, paths).collect()}
+    assert first == again == {"plain_table": 12, "parted_table": 12}
