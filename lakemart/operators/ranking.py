@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.operators.stats import mean, mean_key
+from lakemart.session import checkpoint_root
 
 _RATING_KEY, _POPULARITY_KEY = "__rating_key", "__popularity_key"
 
@@ -57,3 +58,37 @@ def top_films_per_group(rows: DataFrame, group: str, k: int, film: str = "film")
         .filter(F.col("rank") <= k)
         .select(group, "rank", film, "avg_rating", "avg_popularity")
     )
+
+
+_PART, _COUNT, _OFFSET = "__part", "__count", "__offset"
+
+
+def rank_within(df: DataFrame, group: str, order: Column, rank_col: str = "rank") -> DataFrame:
+    """SQL ``RANK()`` of rows within each ``group`` value by the sort expression ``order``.
+
+    A window partitioned by ``group`` sorts each group in one task.  Here the
+    rows are range-partitioned on (group, order) and checkpointed, so a large
+    group spreads over many partitions; rows with equal (group, order) values
+    always share a partition, so ties never straddle two.  Each row's rank is
+    its rank inside its partition plus the number of rows of its group in
+    earlier partitions (a small table, one row per partition and group).
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = (
+        df.orderBy(F.col(group).asc_nulls_last(), order)
+        .withColumn(_PART, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = F.rank().over(Window.partitionBy(_PART, group).orderBy(order))
+    before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ordered.groupBy(_PART, group)
+        .agg(F.count(F.lit(1)).alias(_COUNT))
+        .withColumn(_OFFSET, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)))
+        .drop(_COUNT)
+    )
+    ranked = ordered.withColumn(rank_col, local)
+    joined = ranked.join(offsets, (ranked[_PART] == offsets[_PART]) & ranked[group].eqNullSafe(offsets[group]))
+    return joined.select(
+        *[ranked[c] for c in df.columns], (ranked[rank_col] + offsets[_OFFSET]).cast("int").alias(rank_col)
+    )

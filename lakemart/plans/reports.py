@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.operators.dedup import keep_first
-from lakemart.operators.ranking import top_films_per_group
+from lakemart.operators.ranking import rank_within, top_films_per_group
 from lakemart.operators.ranking import top_films as ranked_top_films
 from lakemart.operators.stats import mean, mean_key
 
@@ -185,8 +185,8 @@ def popularity_rank_in_decade(view: DataFrame) -> DataFrame:
     scores = view.groupBy("decade", "film").agg(
         mean("popularity").alias("avg_popularity"), mean_key("popularity").alias("key")
     )
-    window = Window.partitionBy("decade").orderBy(F.col("key").desc_nulls_last())
-    return scores.select("decade", "film", "avg_popularity", F.rank().over(window).cast("int").alias("rank"))
+    ranked = rank_within(scores, "decade", F.col("key").desc_nulls_last())
+    return ranked.select("decade", "film", "avg_popularity", "rank")
 
 
 def releases_by_year_change(view_wide: DataFrame) -> DataFrame:

@@ -170,3 +170,22 @@ def test_connected_components_match_union_find(spark):
         members.setdefault(find(n), []).append(n)
     expected = {n: min(group) for group in members.values() for n in group}
     assert got == expected
+
+
+def test_rank_within_matches_sql_rank_with_a_large_group(spark):
+    from lakemart.operators.ranking import rank_within
+
+    rng = random.Random(8)
+    rows = [("big" if i % 2 else rng.choice(["a", "b", None]), rng.choice([None, 1.0, 2.0, 2.5, 3.0]), i)
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, v double, i int").repartition(5)
+    got = {r.i: r.rank for r in rank_within(df, "g", F.col("v").desc_nulls_last()).collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        members = [r for r in rows if r[0] == g]
+        for r in members:
+            if r[1] is None:
+                expected[r[2]] = 1 + sum(1 for m in members if m[1] is not None)
+            else:
+                expected[r[2]] = 1 + sum(1 for m in members if m[1] is not None and m[1] > r[1])
+    assert got == expected
