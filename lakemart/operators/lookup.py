@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side, in rows, that is shipped whole to every executor.  Catalog and
+# dimension rows are short (a name, a title, a few numbers and a small genre
+# list, about 100 bytes), so this keeps a broadcast near 100 MB at most.
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
