@@ -8,6 +8,7 @@ batch order or size, and re-applying a batch changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from lakemart.operators.dedup import keep_first
 from lakemart.operators.ids import dense_ids
 from lakemart.plans import refined, trusted
 from lakemart.plans.refined import Star
+from lakemart.session import checkpoint_root
 from lakemart.sources.snapshots import SnapshotTable
 
 # ------------------------------------------------------------ catalog upsert
@@ -151,17 +153,39 @@ def artist_versions(states: DataFrame) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_artist_history(table: SnapshotTable, credit_lines: DataFrame, batch_column: str = "load_batch") -> DataFrame:
-    """Merge batches of load dates into the stored daily states; returns the version history."""
+def merge_artist_history(states_root: str, credit_lines: DataFrame, batch_column: str = "load_batch",
+                         folder_unit: str = "day") -> DataFrame:
+    """Merge batches of load dates into the stored daily states; returns the version history.
+
+    Daily states are stored in folders of one ``folder_unit`` ('day' or
+    'month') of load dates, so a batch reads and replaces only the folders of
+    the dates it carries (dynamic partition overwrite): its cost follows the
+    batch, not the history.  Pick the unit of the batches (daily loads, day
+    folders).  A date delivered again keeps its least state, so re-merging a
+    batch or resuming after a stop changes nothing.
+    """
+    spark = credit_lines.sparkSession
+    checkpoint_root(spark)
+    folder = F.trunc("load_date", "month") if folder_unit == "month" else F.col("load_date")
     batches = sorted(r[0] for r in credit_lines.select(batch_column).distinct().collect())
-    stored = table.read()
-    done = table.latest_version() or 0
-    for version, key in enumerate(batches, start=1):
-        if version <= done:
-            continue
-        batch = daily_artist_states(credit_lines.filter(F.col(batch_column) == F.lit(key)).drop(batch_column))
-        stored = table.commit(merge_states(stored, batch), version)
-    return artist_versions(table.read())
+    for key in batches:
+        states = daily_artist_states(credit_lines.filter(F.col(batch_column) == F.lit(key)).drop(batch_column))
+        states = states.withColumn("folder", folder)
+        stored = _read_states(spark, states_root)
+        if stored is not None:
+            folders = states.select("folder").distinct()
+            stored = stored.join(F.broadcast(folders), "folder", "left_semi").select(*states.columns)
+        merged = merge_states(stored, states).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("folder").parquet(states_root))
+    return artist_versions(_read_states(spark, states_root).drop("folder"))
+
+
+def _read_states(spark, root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(root).select("artist_name", "load_date", *STATE_COLUMNS, "folder")
+    except AnalysisException:
+        return None
 
 
 # ------------------------------------------------- key-preserving refresh

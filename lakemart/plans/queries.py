@@ -385,8 +385,8 @@ def credits_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def artist_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge load dates quarter by quarter into the artist state history; returns the versions."""
-    table = SnapshotTable(spark, fresh_folder(spark, "artist-history"))
-    return incremental.merge_artist_history(table, _by_quarter(credit_lines(spark, sf_dir)))
+    states = fresh_folder(spark, "artist-states")
+    return incremental.merge_artist_history(states, _by_quarter(credit_lines(spark, sf_dir)), folder_unit="month")
 
 
 def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:

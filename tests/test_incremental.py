@@ -76,7 +76,9 @@ def test_artist_versions_follow_state_changes(spark, scratch):
         ("Ann", "2024-01-05", "None", "actress", "1950", True),
         ("Bob", "2024-01-04", "None", "actor", "1990", True),
     ]
-    by_batches = incremental.merge_artist_history(
-        SnapshotTable(spark, f"{scratch}/h"), df.withColumn("load_batch", F.dayofmonth("load_date") % 2)
-    )
+    batched = df.withColumn("load_batch", F.dayofmonth("load_date") % 2)
+    by_batches = incremental.merge_artist_history(f"{scratch}/h", batched)
     assert _rows(by_batches) == _rows(versions)
+    # Delivering a day again, also with a changed row, keeps the least state of that day.
+    again = incremental.merge_artist_history(f"{scratch}/h", batched.filter(F.col("load_batch") == 1))
+    assert _rows(again) == _rows(versions)
