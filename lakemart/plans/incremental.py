@@ -214,8 +214,8 @@ def refresh_star(issued: Star, wide: DataFrame) -> Star:
     numbered after the largest issued id.  Facts are rebuilt from the wide
     rows against the refreshed dimensions.
     """
-    films = extend_ids(issued.dim_film, refined.dim_film(wide).drop("film_id"), "film_name", "film_id")
-    dates = extend_ids(issued.dim_date, refined.dim_date(wide).drop("date_id"), "release_year", "date_id")
-    artists = extend_ids(issued.dim_artist, refined.dim_artist(wide).drop("artist_id"), "artist_name", "artist_id")
+    films = extend_ids(issued.dim_film, refined.film_rows(wide), "film_name", "film_id")
+    dates = extend_ids(issued.dim_date, refined.year_rows(wide), "release_year", "date_id")
+    artists = extend_ids(issued.dim_artist, refined.artist_rows(wide), "artist_name", "artist_id")
     fact = refined.fact_rows(wide, films, artists, dates)
     return refined.Star(issued.dim_genre, films, dates, artists, fact)

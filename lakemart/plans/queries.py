@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakemart.plans import checks, crawl, daily, incremental, lake, matching, profiles, refined, reports, trusted
 from lakemart.plans.refined import Star
-from lakemart.session import fresh_folder, table_path
+from lakemart.session import fresh_folder, run_together, table_path
 from lakemart.sources import landing
 from lakemart.sources.files import read_parquet
 from lakemart.sources.snapshots import SnapshotTable
@@ -64,7 +64,9 @@ def report_view(spark: SparkSession, sf_dir: str) -> DataFrame:
 def star_plan(spark: SparkSession, sf_dir: str) -> Star:
     """The star schema computed from the raw tables, with the wide rows checkpointed once."""
     wide = wide_plan(spark, sf_dir).checkpoint(eager=True)
-    films, dates, artists = refined.dim_film(wide), refined.dim_date(wide), refined.dim_artist(wide)
+    films, dates, artists = run_together(
+        lambda: refined.dim_film(wide), lambda: refined.dim_date(wide), lambda: refined.dim_artist(wide)
+    )
     fact = refined.fact_rows(wide, films, artists, dates)
     return Star(refined.dim_genre(spark), films, dates, artists, fact)
 

@@ -67,25 +67,37 @@ def dim_genre(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(GENRE_LOOKUP, DIM_GENRE_SCHEMA)
 
 
-def dim_film(wide: DataFrame) -> DataFrame:
-    """One row per film name (NULL names form one row), ids in binary name order, NULL last."""
-    films = wide.groupBy("film_name").agg(F.min("original_title").alias("original_title"))
-    return dense_ids(films, [F.col("film_name").asc_nulls_last()], "film_id")
+def film_rows(wide: DataFrame) -> DataFrame:
+    """One row per film name (NULL names form one row) with its original title."""
+    return wide.groupBy("film_name").agg(F.min("original_title").alias("original_title"))
 
 
-def dim_date(wide: DataFrame) -> DataFrame:
-    """One row per release year (NULL years form one row), ids in year order, NULL last."""
-    years = with_decade(wide.select("release_year").distinct())
-    return dense_ids(years, [F.col("release_year").asc_nulls_last()], "date_id")
+def year_rows(wide: DataFrame) -> DataFrame:
+    """One row per release year (NULL years form one row) with its decade index."""
+    return with_decade(wide.select("release_year").distinct())
 
 
-def dim_artist(wide: DataFrame) -> DataFrame:
-    """One row per artist name with sex and life years, ids in binary name order."""
+def artist_rows(wide: DataFrame) -> DataFrame:
+    """One row per artist name with sex and life years (equal on all of the artist's rows)."""
     artists = wide.groupBy("artist_name").agg(
         F.min(F.struct(nulls_last_key("sex"), "sex", "birth_year", "death_year")).alias("a")
     )
-    artists = artists.select("artist_name", "a.sex", "a.birth_year", "a.death_year")
-    return dense_ids(artists, [F.col("artist_name").asc_nulls_last()], "artist_id")
+    return artists.select("artist_name", "a.sex", "a.birth_year", "a.death_year")
+
+
+def dim_film(wide: DataFrame) -> DataFrame:
+    """Film dimension: ids in binary name order, the NULL name last."""
+    return dense_ids(film_rows(wide), [F.col("film_name").asc_nulls_last()], "film_id")
+
+
+def dim_date(wide: DataFrame) -> DataFrame:
+    """Date dimension: ids in year order, the NULL year last."""
+    return dense_ids(year_rows(wide), [F.col("release_year").asc_nulls_last()], "date_id")
+
+
+def dim_artist(wide: DataFrame) -> DataFrame:
+    """Artist dimension: ids in binary name order."""
+    return dense_ids(artist_rows(wide), [F.col("artist_name").asc_nulls_last()], "artist_id")
 
 
 FACT_ORDER = ["film_id", "artist_id", "date_id", "genre_id", "rating", "popularity", "vote_count"]
