@@ -1,20 +1,20 @@
 """Streaming variants of the ingest jobs.
 
 Each job is a stateful streaming aggregation in update mode.  Every
-micro-batch writes the rows whose aggregate changed to ``<updates>/batch=N``
-through ``foreachBatch``; a replayed batch rewrites the same folder with the
-same rows, so output is exactly once.  The aggregates only move one way (a
-survivor only gets smaller, a count only grows, a record only gets newer), so
-the current table is the per-key extreme over all update rows, which also
-makes a partially written batch harmless.  No watermark is set: late rows are
-never dropped, and the state holds one row per key (artist, load date or film).
+micro-batch writes the rows whose aggregate changed through ``foreachBatch``
+into an update log (see ``updates.UpdateLog``); a replayed batch rewrites the
+same folder with the same rows, so output is exactly once.  The aggregates
+only move one way (a survivor only gets smaller, a count only grows, a record
+only gets newer), so the current table is the per-key extreme over all update
+rows, which also makes a partially written batch harmless.  No watermark is
+set: late rows are never dropped, and the state holds one row per key
+(artist, load date or film).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,24 +23,12 @@ from lakemart.operators.dedup import keep_first
 from lakemart.plans import refined, reports, trusted
 from lakemart.schemas import TRUSTED_CREDITS_SCHEMA
 from lakemart.sources.landing import page_fetch_errors, response_records
+from lakemart.sources.snapshots import SnapshotTable
+from lakemart.streaming.updates import COMPACT_EVERY, UpdateLog
 
 CREDIT_ORDER = trusted.CREDIT_SURVIVOR_ORDER
 
 
-def _write_batches(root: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
-
-    return write
-
-
-def _read_updates(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
-
-
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -57,16 +45,21 @@ def credit_survivor_updates(credit_lines: DataFrame) -> DataFrame:
     return complete.groupBy("artist_name").agg(best).select("artist_name", *[F.col(f"s.{c}").alias(c) for c in CREDIT_ORDER])
 
 
-def current_credits(spark: SparkSession, updates: str) -> DataFrame:
+def credit_log(spark: SparkSession, root: str, every: int = COMPACT_EVERY) -> UpdateLog:
+    """Update log of running survivors; merged, it holds one raw survivor per artist."""
+    return UpdateLog(spark, root, lambda rows: trusted.surviving_credits(rows.select("artist_name", *CREDIT_ORDER)),
+                     every)
+
+
+def current_credits(log: UpdateLog) -> DataFrame:
     """Trusted credits as of the last written micro-batch."""
-    rows = _read_updates(spark, updates)
-    if rows is None:
-        return spark.createDataFrame([], TRUSTED_CREDITS_SCHEMA)
-    survivors = trusted.surviving_credits(rows.select("artist_name", *CREDIT_ORDER))
+    survivors = log.current()
+    if survivors is None:
+        return log.spark.createDataFrame([], TRUSTED_CREDITS_SCHEMA)
     return trusted.typed_credits(survivors)
 
 
-def start_credit_ingest(credit_lines: DataFrame, checkpoint: str, updates: str,
+def start_credit_ingest(credit_lines: DataFrame, checkpoint: str, log: UpdateLog,
                         on_batch: Callable[[DataFrame, int], None] | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Start the streaming ingest of credit lines into trusted credits.
@@ -74,10 +67,9 @@ def start_credit_ingest(credit_lines: DataFrame, checkpoint: str, updates: str,
     ``on_batch`` runs after each micro-batch's updates are written (used to
     refresh downstream reports).
     """
-    write = _write_batches(updates)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
+        log.write(batch, batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id)
 
@@ -89,42 +81,41 @@ def start_credit_ingest(credit_lines: DataFrame, checkpoint: str, updates: str,
     return writer.start()
 
 
-def credits_stream_ingest(credit_lines: DataFrame, checkpoint: str, updates: str) -> DataFrame:
+def credits_stream_ingest(credit_lines: DataFrame, checkpoint: str, updates: str,
+                          every: int = COMPACT_EVERY) -> DataFrame:
     """Run the ingest over everything available and return the resulting trusted credits."""
-    _run(start_credit_ingest(credit_lines, checkpoint, updates))
-    return current_credits(credit_lines.sparkSession, updates)
+    log = credit_log(credit_lines.sparkSession, updates, every)
+    _run(start_credit_ingest(credit_lines, checkpoint, log))
+    return current_credits(log)
 
 
 # ------------------------------------------------------- live subgenre report
 
 
-def stream_subgenre_counts(credit_lines: DataFrame, catalog: DataFrame, checkpoint: str, root: str) -> DataFrame:
+def stream_subgenre_counts(credit_lines: DataFrame, catalog: DataFrame, checkpoint: str, root: str,
+                           every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the subgenre report current while credit lines stream in.
 
     After each micro-batch the report is recomputed from the current
-    survivors and the fixed catalog and written as ``report/batch=N``; the
-    latest written report is the current one.
+    survivors and the fixed catalog and committed as a snapshot numbered by
+    the batch; the latest committed report is the current one.
     """
     spark = credit_lines.sparkSession
-    updates, report_root = f"{root}/updates", f"{root}/report"
+    log = credit_log(spark, f"{root}/updates", every)
+    report = SnapshotTable(spark, f"{root}/report")
     trusted_catalog = trusted.trusted_catalog(catalog)
 
     def refresh(_: DataFrame, batch_id: int) -> None:
         view = refined.view_from_wide(
-            refined.refined_wide(current_credits(spark, updates), trusted_catalog), refined.dim_genre(spark)
+            refined.refined_wide(current_credits(log), trusted_catalog), refined.dim_genre(spark)
         )
-        reports.subgenre_report(view).write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
-
-    _run(start_credit_ingest(credit_lines, checkpoint, updates, on_batch=refresh))
-    return latest_report(spark, report_root)
-
+        report.commit(reports.subgenre_report(view), batch_id)
 
-def latest_report(spark: SparkSession, report_root: str) -> DataFrame:
-    reports_written = _read_updates(spark, report_root)
-    if reports_written is None:
+    _run(start_credit_ingest(credit_lines, checkpoint, log, on_batch=refresh))
+    current = report.read()
+    if current is None:
         return spark.createDataFrame([], "genre string, films bigint, avg_rating double, avg_popularity double")
-    last = reports_written.agg(F.max("batch")).first()[0]
-    return reports_written.filter(F.col("batch") == F.lit(last)).drop("batch")
+    return current
 
 
 # ---------------------------------------------------------- late arrivals
@@ -135,22 +126,29 @@ def late_flag(landed_at: Column, load_date: Column, days: int = 2) -> Column:
     return landed_at >= F.date_add(load_date, days).cast("timestamp_ntz")
 
 
-def late_rows_by_load_date(credit_lines: DataFrame, checkpoint: str, updates: str) -> DataFrame:
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """Counts only grow, so the latest count of a key is its largest."""
+    return rows.groupBy("category", "load_date").agg(F.max("rows").alias("rows"), F.max("late_rows").alias("late_rows"))
+
+
+def late_rows_by_load_date(credit_lines: DataFrame, checkpoint: str, updates: str,
+                           every: int = COMPACT_EVERY) -> DataFrame:
     """Per (category, load_date): rows and late rows, kept current as rows stream in."""
+    spark = credit_lines.sparkSession
     counts = credit_lines.groupBy("category", "load_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late_flag(F.col("landed_at"), F.col("load_date")), 1)).alias("late_rows"),
     )
+    log = UpdateLog(spark, updates, _latest_counts, every)
     query = (
         counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batches(updates)).trigger(availableNow=True).start()
+        .foreachBatch(log.write).trigger(availableNow=True).start()
     )
     _run(query)
-    spark = credit_lines.sparkSession
-    rows = _read_updates(spark, updates)
-    if rows is None:
+    current = log.current()
+    if current is None:
         return spark.createDataFrame([], "category string, load_date date, rows bigint, late_rows bigint")
-    return rows.groupBy("category", "load_date").agg(F.max("rows").alias("rows"), F.max("late_rows").alias("late_rows"))
+    return current
 
 
 # ------------------------------------------------------- response records
@@ -176,19 +174,25 @@ def newest_records(records: DataFrame) -> DataFrame:
     )
 
 
-def catalog_pages_stream(pages: DataFrame, checkpoint: str, root: str) -> DataFrame:
+def _newest_per_film(rows: DataFrame) -> DataFrame:
+    """A response is identified by (fetched_at, response_id), so the newest record per film is unique."""
+    return keep_first(rows, ["film_ref"], [F.col("fetched_at").desc(), F.col("response_id").desc()])
+
+
+def catalog_pages_stream(pages: DataFrame, checkpoint: str, root: str, every: int = COMPACT_EVERY) -> DataFrame:
     """Parse a stream of captured responses into a current record per film.
 
     Responses that yield no records are set aside under ``root/rejects`` by a
     second, stateless query on the same stream.
     """
     spark = pages.sparkSession
-    updates, rejects = f"{root}/updates", f"{root}/rejects"
+    rejects = f"{root}/rejects"
+    log = UpdateLog(spark, f"{root}/updates", _newest_per_film, every)
     records = response_records(pages).filter(F.col("film_ref").isNotNull())
     current = (
         newest_records(records).writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/records")
-        .foreachBatch(_write_batches(updates)).trigger(availableNow=True).start()
+        .foreachBatch(log.write).trigger(availableNow=True).start()
     )
     set_aside = (
         page_fetch_errors(pages).writeStream.outputMode("append")
@@ -197,11 +201,10 @@ def catalog_pages_stream(pages: DataFrame, checkpoint: str, root: str) -> DataFr
     )
     _run(current)
     _run(set_aside)
-    rows = _read_updates(spark, updates)
-    if rows is None:
+    newest = log.current()
+    if newest is None:
         return spark.createDataFrame(
             [], "film_ref bigint, film_name string, original_title string, genre_ids array<int>, "
             "vote_count int, popularity double, response_id bigint, fetched_at timestamp_ntz"
         )
-    order = [F.col("fetched_at").desc(), F.col("response_id").desc(), F.col("batch").desc()]
-    return keep_first(rows, ["film_ref"], order).drop("batch")
+    return newest

@@ -28,13 +28,15 @@ def test_credit_ingest_survives_a_restart_and_late_rows(spark, scratch):
     source, checkpoint, updates = f"{scratch}/source", f"{scratch}/checkpoint", f"{scratch}/updates"
     for i, chunk in enumerate(chunks[:2]):
         chunk.write.parquet(f"{source}/chunk={i}")
-    jobs.credits_stream_ingest(_stream(spark, source, lines.schema), checkpoint, updates)
+    # Compact every two micro-batches, so the result also goes through compacted snapshots.
+    jobs.credits_stream_ingest(_stream(spark, source, lines.schema), checkpoint, updates, every=2)
     for i, chunk in enumerate(chunks[2:], start=2):
         chunk.write.parquet(f"{source}/chunk={i}")
     # The earliest chunk lands again (a repeated landing): nothing may change.
     chunks[0].write.parquet(f"{source}/chunk=9")
-    result = jobs.credits_stream_ingest(_stream(spark, source, lines.schema), checkpoint, updates)
+    result = jobs.credits_stream_ingest(_stream(spark, source, lines.schema), checkpoint, updates, every=2)
     assert spark_rows(result) == spark_rows(trusted.trusted_credits(lines))
+    assert spark.read.parquet(f"{updates}/compacted/_commits").count() >= 2
 
 
 def test_late_row_counts_match_a_batch_count(spark, scratch):
@@ -42,7 +44,7 @@ def test_late_row_counts_match_a_batch_count(spark, scratch):
     source = f"{scratch}/source"
     for i, chunk in enumerate(_write_parts(lines, "landed_at", 3)):
         chunk.write.parquet(f"{source}/chunk={i}")
-    got = jobs.late_rows_by_load_date(_stream(spark, source, lines.schema), f"{scratch}/cp", f"{scratch}/out")
+    got = jobs.late_rows_by_load_date(_stream(spark, source, lines.schema), f"{scratch}/cp", f"{scratch}/out", every=2)
     expected = lines.groupBy("category", "load_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("landed_at") >= F.date_add("load_date", 2).cast("timestamp_ntz"), 1)).alias("late_rows"),
@@ -55,7 +57,7 @@ def test_response_stream_keeps_the_newest_record_per_film(spark, scratch):
     source = f"{scratch}/source"
     for i, chunk in enumerate(_write_parts(pages, "fetched_at", 3)):
         chunk.write.parquet(f"{source}/chunk={i}")
-    got = jobs.catalog_pages_stream(_stream(spark, source, pages.schema), f"{scratch}/cp", f"{scratch}/out")
+    got = jobs.catalog_pages_stream(_stream(spark, source, pages.schema), f"{scratch}/cp", f"{scratch}/out", every=2)
     records = response_records(pages).filter(F.col("film_ref").isNotNull())
     expected = keep_first(records, ["film_ref"], [F.col("fetched_at").desc(), F.col("response_id").desc(),
                                                   F.col("position").asc()]).select(
