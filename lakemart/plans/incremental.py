@@ -59,20 +59,31 @@ def upsert_catalog(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def apply_catalog_batches(table: SnapshotTable, records: DataFrame, batch_column: str = "load_batch") -> DataFrame:
     """Upsert ``records`` into ``table`` one batch at a time (batches by ``batch_column``).
 
-    Resumes after a stop: batches up to the latest committed version are
-    skipped, the rest are applied in order, each committed as a snapshot.
+    Resumes after a stop: batches already committed (by key) are skipped, the
+    rest are applied in key order, each committed as a snapshot.  Applying a
+    committed batch again would change nothing either.
     """
-    batches = sorted(r[0] for r in records.select(batch_column).distinct().collect())
     current = table.read()
-    done = table.latest_version() or 0
-    for version, key in enumerate(batches, start=1):
-        if version <= done:
-            continue
-        batch = records.filter(F.col(batch_column) == F.lit(key)).drop(batch_column)
-        current = table.commit(upsert_catalog(current, batch), version)
+    for version, key, batch in _pending_batches(table, records, batch_column):
+        current = table.commit(upsert_catalog(current, batch), version, key)
     return table.read()
 
 
+def _pending_batches(table: SnapshotTable, rows: DataFrame, batch_column: str):
+    """Batches whose key no committed version has applied yet, with the versions they will get.
+
+    Batch keys are few (one per load-date batch) and are collected to drive
+    the loop; each batch itself stays a distributed DataFrame.
+    """
+    done = table.committed_labels()
+    version = table.latest_version() or 0
+    for key in sorted(r[0] for r in rows.select(batch_column).distinct().collect()):
+        if str(key) in done:
+            continue
+        version += 1
+        yield version, str(key), rows.filter(F.col(batch_column) == F.lit(key)).drop(batch_column)
+
+
 # ------------------------------------------------------------ credits merge
 
 RAW_SURVIVOR_COLUMNS = ["artist_name", *trusted.CREDIT_SURVIVOR_ORDER]
@@ -94,14 +105,9 @@ def merge_credits(stored: DataFrame | None, batch_survivors: DataFrame) -> DataF
 
 def merge_credit_batches(table: SnapshotTable, credit_lines: DataFrame, batch_column: str = "load_batch") -> DataFrame:
     """Merge batches of credit lines into the stored raw survivors; returns typed trusted credits."""
-    batches = sorted(r[0] for r in credit_lines.select(batch_column).distinct().collect())
     stored = table.read()
-    done = table.latest_version() or 0
-    for version, key in enumerate(batches, start=1):
-        if version <= done:
-            continue
-        batch = credit_lines.filter(F.col(batch_column) == F.lit(key)).drop(batch_column)
-        stored = table.commit(merge_credits(stored, credit_survivors(batch)), version)
+    for version, key, batch in _pending_batches(table, credit_lines, batch_column):
+        stored = table.commit(merge_credits(stored, credit_survivors(batch)), version, key)
     return trusted.typed_credits(table.read())
 
 

@@ -40,13 +40,25 @@ class SnapshotTable:
         """Folder holding snapshot ``version`` (one dataset, or several in subfolders)."""
         return f"{self.root}/version={version}"
 
-    def mark_committed(self, version: int) -> None:
-        """Make ``version`` visible; call only after everything in its folder is written."""
-        marker = self.spark.range(1).select(F.lit(version).alias("version"))
+    def mark_committed(self, version: int, label: str | None = None) -> None:
+        """Make ``version`` visible; call only after everything in its folder is written.
+
+        ``label`` names what the version applied (such as a batch key).
+        """
+        marker = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.lit(label).cast("string").alias("label")
+        )
         marker.write.mode("overwrite").parquet(f"{self.root}/_commits/at={version}")
 
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
+    def committed_labels(self) -> set[str]:
+        """Labels of every committed version (one small row per version)."""
+        commits = self._commits()
+        if commits is None or "label" not in commits.columns:
+            return set()
+        return {r[0] for r in commits.select("label").where(F.col("label").isNotNull()).collect()}
+
+    def commit(self, df: DataFrame, version: int, label: str | None = None) -> DataFrame:
         """Write ``df`` as snapshot ``version`` and mark it committed; returns the snapshot as read back."""
         df.write.mode("overwrite").parquet(self.folder(version))
-        self.mark_committed(version)
+        self.mark_committed(version, label)
         return self.spark.read.parquet(self.folder(version))

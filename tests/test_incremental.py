@@ -41,14 +41,15 @@ def test_credit_merge_equals_trusted_credits(spark, scratch):
 def test_merge_resumes_after_a_stop(spark, scratch):
     lines = _batches(credit_lines(spark, data_dir("sf0.001")))
     table = SnapshotTable(spark, f"{scratch}/r")
-    first = lines.filter(F.col("load_batch") == 0)
-    incremental.merge_credit_batches(table, first)
+    incremental.merge_credit_batches(table, lines.filter(F.col("load_batch") == 1))
     # A stopped run: version 2's data written, its commit marker never written.
     partial = incremental.merge_credits(table.read(), incremental.credit_survivors(lines.drop("load_batch")))
     partial.limit(3).write.mode("overwrite").parquet(table.folder(2))
     assert table.latest_version() == 1
+    # The resumed run also sees batch 0, which sorts before the batch already applied.
     resumed = incremental.merge_credit_batches(table, lines)
     assert _rows(resumed) == _rows(trusted.trusted_credits(lines.drop("load_batch")))
+    assert table.committed_labels() == {"0", "1", "2"}
 
 
 def test_artist_versions_follow_state_changes(spark, scratch):
