@@ -8,7 +8,8 @@ grams), so if every string keeps only its ``q * k + 1`` rarest tokens under
 one global order, the kept tokens of such a pair still meet: the filter
 loses no pair whose strings are longer than ``q * (k + 1) - 1`` characters.
 Because the kept tokens are the rare ones, a common gram ("the") never pairs
-every string with every other.  Candidates are then checked with Spark's
+every string with every other.  Shorter strings are paired through shared
+deletion variants instead.  Candidates are then checked with Spark's
 ``levenshtein``.
 """
 
@@ -27,10 +28,54 @@ def _tokens(df: DataFrame, text: str, q: int) -> DataFrame:
     return exploded.select(text, F.concat_ws("\u0001", "gram", occurrence.cast("string")).alias("token"))
 
 
-def similar_pairs(left: DataFrame, right: DataFrame, text: str, k: int = 2, q: int = 3) -> DataFrame:
+def _deletion_variants(df: DataFrame, text: str, k: int) -> DataFrame:
+    """Every string reachable from each text by deleting at most ``k`` characters."""
+    variants = df.select(text, F.col(text).alias("variant"))
+    level = variants
+    for _ in range(k):
+        level = level.select(
+            text,
+            F.explode(
+                F.transform(
+                    F.sequence(F.lit(1), F.length("variant")),
+                    lambda i: F.concat(
+                        F.substring(F.col("variant"), F.lit(1), i - 1),
+                        F.substring(F.col("variant"), i + 1, F.length("variant")),
+                    ),
+                )
+            ).alias("variant"),
+        ).filter(F.length("variant") > 0)
+        level = level.select(text, "variant")
+        variants = variants.unionByName(level)
+    return variants.distinct()
+
+
+def _short_candidates(left: DataFrame, right: DataFrame, text: str, k: int, q: int, shortest: int) -> DataFrame:
+    """Candidate pairs among short texts through shared deletion variants.
+
+    Two texts within k edits share a string reached from each by at most k
+    deletions, so joining on variants loses no pair.  Only pairs the q-gram
+    filter cannot vouch for (both texts under ``q * (k + 1)`` characters) take
+    this path, and only texts of at least ``shortest`` characters, so no
+    variant is so short that it would pair every text with every other.
+    """
+    limit = q * (k + 1) - 1
+
+    def short(df):
+        return df.filter((F.length(text) >= shortest) & (F.length(text) <= limit))
+
+    lv = _deletion_variants(short(left), text, k).select(F.col(text).alias("left_text"), "variant")
+    rv = _deletion_variants(short(right), text, k).select(F.col(text).alias("right_text"), "variant")
+    return lv.join(rv, "variant").select("left_text", "right_text")
+
+
+def similar_pairs(left: DataFrame, right: DataFrame, text: str, k: int = 2, q: int = 3,
+                  shortest: int = 5) -> DataFrame:
     """Pairs ``(left_text, right_text, distance)`` with edit distance at most ``k``.
 
     ``left`` and ``right`` hold one distinct, non-NULL ``text`` per row.
+    Texts of at least ``shortest`` characters are compared without loss:
+    longer ones through q-gram prefixes, short ones through deletion variants.
     """
     tokens = _tokens(left, text, q).withColumn("side", F.lit("l")).unionByName(
         _tokens(right, text, q).withColumn("side", F.lit("r"))
@@ -46,8 +91,9 @@ def similar_pairs(left: DataFrame, right: DataFrame, text: str, k: int = 2, q: i
     rk = kept.filter(F.col("side") == "r").select(F.col(text).alias("right_text"), "token")
     candidates = (
         lk.join(rk, "token")
-        .filter(F.abs(F.length("left_text") - F.length("right_text")) <= k)
         .select("left_text", "right_text")
+        .unionByName(_short_candidates(left, right, text, k, q, shortest))
+        .filter(F.abs(F.length("left_text") - F.length("right_text")) <= k)
         .distinct()
     )
     distance = F.levenshtein("left_text", "right_text", k)

@@ -189,3 +189,16 @@ def test_rank_within_matches_sql_rank_with_a_large_group(spark):
             else:
                 expected[r[2]] = 1 + sum(1 for m in members if m[1] is not None and m[1] > r[1])
     assert got == expected
+
+
+def test_similar_pairs_also_finds_short_texts_within_two_edits(spark):
+    # Made-up short titles: every pair within two edits among texts of five or more characters.
+    left = ["Fog", "Night", "Nights", "Lantern", "Orchard", "Well 2", "Below"]
+    right = ["Fig", "Nigth", "Knight", "Lanterns", "Orchid", "Well 3", "Bellow", "Beloved"]
+    got = {(r.left_text, r.right_text, r.distance) for r in similar_pairs(
+        spark.createDataFrame([(t,) for t in left], "t string"),
+        spark.createDataFrame([(t,) for t in right], "t string"), "t", 2).collect()}
+    expected = {(a, b, _levenshtein(a, b)) for a in left for b in right
+                if _levenshtein(a, b) <= 2 and len(a) >= 5 and len(b) >= 5}
+    assert expected <= got
+    assert all(_levenshtein(a, b) == d <= 2 for a, b, d in got)
