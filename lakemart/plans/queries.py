@@ -392,13 +392,17 @@ def artist_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the star from the first half of the year's load dates, then refresh it with all of them.
+    """Build the star from the earlier half of the load dates, then refresh it with all of them.
 
-    Returns the refreshed film dimension: films already known keep their ids,
-    new films are numbered after them.
+    The split is the midpoint of the credit lines' load-date range.  Returns
+    the refreshed film dimension: films already known keep their ids, new
+    films are numbered after them.
     """
     credits, records = credit_lines(spark, sf_dir), catalog_records(spark, sf_dir)
-    cutoff = F.lit("2024-07-01").cast("date")
+    first_day, last_day = credits.agg(F.min("load_date"), F.max("load_date")).first()
+    if first_day is None:
+        return dim_film(spark, sf_dir)
+    cutoff = F.lit(first_day + (last_day - first_day) / 2)
     early = refined.refined_wide(
         trusted.trusted_credits(credits.filter(F.col("load_date") < cutoff)),
         trusted.trusted_catalog(records.filter(F.col("load_date") < cutoff)),
