@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemart.operators.dedup import keep_first
 from lakemart.plans import refined, reports, trusted
 from lakemart.schemas import TRUSTED_CREDITS_SCHEMA
+from lakemart.session import checkpoint_root
 from lakemart.sources.landing import page_fetch_errors, response_records
 from lakemart.sources.snapshots import SnapshotTable
 from lakemart.streaming.updates import COMPACT_EVERY, UpdateLog
@@ -101,9 +102,11 @@ def stream_subgenre_counts(credit_lines: DataFrame, catalog: DataFrame, checkpoi
     the batch; the latest committed report is the current one.
     """
     spark = credit_lines.sparkSession
+    checkpoint_root(spark)
     log = credit_log(spark, f"{root}/updates", every)
     report = SnapshotTable(spark, f"{root}/report")
-    trusted_catalog = trusted.trusted_catalog(catalog)
+    # The catalog is fixed while credits stream in: clean it once, not once per micro-batch.
+    trusted_catalog = trusted.trusted_catalog(catalog).checkpoint(eager=True)
 
     def refresh(_: DataFrame, batch_id: int) -> None:
         view = refined.view_from_wide(
