@@ -8,6 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def forget_external_table(spark: SparkSession, name: str) -> None:
+    """Remove the catalog entry ``name`` if it is an external table (its files stay).
+
+    A managed table of that name owns its data, so it is never dropped here;
+    registering over it is refused instead.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} is a managed table; choose another name to register under")
+    spark.sql(f"DROP TABLE `{name}`")
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Register (or re-register) an external Parquet table over ``path``.
 
@@ -15,7 +28,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     recovered, so partitions are recovered whenever the table has partition
     columns.
     """
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    forget_external_table(spark, name)
     spark.catalog.createTable(name, path=path, source="parquet")
     if any(column.isPartition for column in spark.catalog.listColumns(name)):
         spark.catalog.recoverPartitions(name)

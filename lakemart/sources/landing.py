@@ -19,6 +19,7 @@ from lakemart.schemas import (
     HORROR_GENRE_ID,
     RESPONSE_BODY_SCHEMA,
 )
+from lakemart.sources.catalog import forget_external_table
 from lakemart.sources.files import (
     CSV_READ_OPTIONS,
     read_delimited,
@@ -232,7 +233,7 @@ def register_landed_credits(spark: SparkSession, table: str, root: str) -> None:
     """Register the landed credit files as a CSV table partitioned by category and date folders."""
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LANDED_CREDIT_SCHEMA.fields)
     options = ", ".join(f"'{k}' '{v}'" for k, v in CSV_READ_OPTIONS.items() if k != "nullValue")
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    forget_external_table(spark, table)
     spark.sql(
         f"CREATE TABLE `{table}` ({columns}) USING csv "
         f"OPTIONS ({options}, 'nullValue' '\\u0000') "

@@ -111,3 +111,17 @@ def test_registering_plain_and_partitioned_folders_returns_all_rows(spark, scrat
     first = {r.table_name: r.row_count for r in register_tables(spark, paths).collect()}
     again = {r.table_name: r.row_count for r in register_tables(spark, paths).collect()}
     assert first == again == {"plain_table": 12, "parted_table": 12}
+
+
+def test_registering_never_drops_a_managed_table(spark, scratch):
+    import pytest
+
+    from lakemart.sources.catalog import register_table
+
+    spark.range(3).write.mode("overwrite").saveAsTable("managed_numbers")
+    try:
+        with pytest.raises(ValueError):
+            register_table(spark, "managed_numbers", scratch)
+        assert spark.table("managed_numbers").count() == 3
+    finally:
+        spark.sql("DROP TABLE IF EXISTS managed_numbers")
