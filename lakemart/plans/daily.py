@@ -2,14 +2,16 @@
 
 Landing replaces only the folders of the load date (dynamic partition
 overwrite), so runs for other dates never touch them.  The trusted and
-refined tables of a run are written into a numbered attempt folder for the
-date and become visible only when the attempt is marked committed, after its
-last table is written.  A run stopped anywhere leaves the previous committed
-attempt current; running again redoes the unfinished attempt from scratch.
+refined tables of a run are written into a folder of their own under the
+date's numbered attempt and become visible only when the attempt is marked
+committed (naming that folder), after its last table is written.  A run
+stopped anywhere leaves the previous committed attempt current; running
+again starts a new folder and never touches the stopped run's files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,18 +41,28 @@ def daily_run(spark: SparkSession, credit_lines: DataFrame, catalog_records: Dat
 
     attempts = SnapshotTable(spark, f"{root}/runs/load_date={load_date}")
     attempt = (attempts.latest_version() or 0) + 1
+    run = uuid.uuid4().hex[:12]
     built = lake.build_lake(
         spark,
         landed_credits_for(spark, raw_credits, load_date),
         landed_catalog_for(spark, raw_catalog, load_date),
-        attempts.folder(attempt),
-        mode="overwrite",
+        f"{attempts.folder(attempt)}/run={run}",
         land=False,
     )
-    attempts.mark_committed(attempt)
+    attempts.mark_committed(attempt, label=run)
     return reports.subgenre_report(built.define_view(spark), decades)
 
 
+def committed_run(spark: SparkSession, lake_root: str, load_date: str) -> str | None:
+    """Folder of the latest committed run for ``load_date`` (its trusted and refined tables)."""
+    attempts = SnapshotTable(spark, f"{lake_root.rstrip('/')}/runs/load_date={load_date}")
+    version = attempts.latest_version()
+    if version is None:
+        return None
+    run = attempts.label(version)
+    return f"{attempts.folder(version)}/run={run}"
+
+
 def latest_load_date(credit_lines: DataFrame) -> str:
     """The newest load date of the movie credits (the date a scheduled run would process)."""
     newest = credit_lines.filter(F.col("category") == "Movies").agg(F.max("load_date")).first()[0]

@@ -50,6 +50,14 @@ class SnapshotTable:
         )
         marker.write.mode("overwrite").parquet(f"{self.root}/_commits/at={version}")
 
+    def label(self, version: int) -> str | None:
+        """The label a committed version was marked with."""
+        commits = self._commits()
+        if commits is None or "label" not in commits.columns:
+            return None
+        row = commits.where(F.col("version") == F.lit(version)).select("label").first()
+        return None if row is None else row[0]
+
     def committed_labels(self) -> set[str]:
         """Labels of every committed version (one small row per version)."""
         commits = self._commits()

@@ -26,9 +26,15 @@ def test_daily_run_is_repeatable_and_scoped_to_its_date(spark, scratch):
     first = spark_rows(daily.daily_run(spark, lines, records, scratch, day))
     # A stopped run: an attempt folder with tables but no commit marker.
     attempts = SnapshotTable(spark, f"{scratch}/runs/load_date={day}")
-    spark.range(3).write.mode("overwrite").parquet(f"{attempts.folder(attempts.latest_version() + 1)}/trusted/credits")
+    stopped = f"{attempts.folder(attempts.latest_version() + 1)}/run=stopped/trusted/credits"
+    spark.range(3).write.parquet(stopped)
     second = spark_rows(daily.daily_run(spark, lines, records, scratch, day))
     assert first == second
+    assert spark.read.parquet(stopped).count() == 3
+    committed = daily.committed_run(spark, scratch, day)
+    assert committed is not None and "run=stopped" not in committed
+    assert spark.read.parquet(f"{committed}/trusted/credits").count() == \
+        spark.read.parquet(f"{committed}/trusted/credits").select("artist_name").distinct().count()
     after_other = sorted(str(r) for r in read_landed_credits(spark, f"{scratch}/raw/credits").filter(
         (F.col("month") == 1) & (F.col("day") == 2)).collect())
     assert before_other == after_other
