@@ -11,7 +11,6 @@ again starts a new folder and never touches the stopped run's files.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,15 +40,15 @@ def daily_run(spark: SparkSession, credit_lines: DataFrame, catalog_records: Dat
 
     attempts = SnapshotTable(spark, f"{root}/runs/load_date={load_date}")
     attempt = (attempts.latest_version() or 0) + 1
-    run = uuid.uuid4().hex[:12]
+    folder, run = attempts.new_folder(attempt)
     built = lake.build_lake(
         spark,
         landed_credits_for(spark, raw_credits, load_date),
         landed_catalog_for(spark, raw_catalog, load_date),
-        f"{attempts.folder(attempt)}/run={run}",
+        folder,
         land=False,
     )
-    attempts.mark_committed(attempt, label=run)
+    attempts.mark_committed(attempt, run)
     return reports.subgenre_report(built.define_view(spark), decades)
 
 
@@ -57,10 +56,7 @@ def committed_run(spark: SparkSession, lake_root: str, load_date: str) -> str |
     """Folder of the latest committed run for ``load_date`` (its trusted and refined tables)."""
     attempts = SnapshotTable(spark, f"{lake_root.rstrip('/')}/runs/load_date={load_date}")
     version = attempts.latest_version()
-    if version is None:
-        return None
-    run = attempts.label(version)
-    return f"{attempts.folder(version)}/run={run}"
+    return None if version is None else attempts.folder(version)
 
 
 def latest_load_date(credit_lines: DataFrame) -> str:

@@ -2,8 +2,8 @@
 
 Each job is a stateful streaming aggregation in update mode.  Every
 micro-batch writes the rows whose aggregate changed through ``foreachBatch``
-into an update log (see ``updates.UpdateLog``); a replayed batch rewrites the
-same folder with the same rows, so output is exactly once.  The aggregates
+into an update log (see ``updates.UpdateLog``); a replayed batch writes the
+same rows again, which merging absorbs, so the result is exactly once.  The aggregates
 only move one way (a survivor only gets smaller, a count only grows, a record
 only gets newer), so the current table is the per-key extreme over all update
 rows, which also makes a partially written batch harmless.  No watermark is

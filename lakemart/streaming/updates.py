@@ -1,16 +1,17 @@
 """Micro-batch output of a streaming aggregation, kept readable as the stream runs for months.
 
 Each micro-batch writes the rows whose aggregate changed to
-``updates/gen=G/batch=N`` (``G = N // every``); a replayed batch rewrites the
-same folder with the same rows.  When a generation is complete its rows are
-merged with the previous compacted table into a committed snapshot
-(``compacted/version=G``).  The current table is the latest snapshot merged
+``updates/gen=G/batch=N/run=R`` (``G = N // every``); a replayed batch writes
+the same rows again in a new folder, and merging absorbs the repeat.  When a
+generation is complete its rows are merged with the previous compacted table
+into a committed snapshot (``compacted/version=G``).  The current table is the latest snapshot merged
 with the generations after it, so a read lists one generation of batch
 folders, not every batch since the stream started.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -40,14 +41,20 @@ class UpdateLog:
 
     def _generation(self, gen: int) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/updates/gen={gen}").drop("batch")
+            return self.spark.read.parquet(f"{self.root}/updates/gen={gen}").drop("batch", "run")
         except AnalysisException:
             return None
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` sink: write the batch's update rows, compacting at the end of a generation."""
+        """``foreachBatch`` sink: write the batch's update rows, compacting at the end of a generation.
+
+        Every attempt at a batch writes a folder of its own; a replayed batch
+        repeats the same rows, which the merge absorbs, so no write ever
+        replaces another.
+        """
         gen = batch_id // self.every
-        batch.write.mode("overwrite").parquet(f"{self.root}/updates/gen={gen}/batch={batch_id}")
+        run = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{self.root}/updates/gen={gen}/batch={batch_id}/run={run}")
         if batch_id % self.every == self.every - 1:
             current = self.current()
             if current is not None:
