@@ -76,3 +76,20 @@ def test_live_report_ends_at_the_batch_report(spark, scratch):
     got = jobs.stream_subgenre_counts(_stream(spark, source, lines.schema), catalog_records(spark, sf_dir),
                                       f"{scratch}/cp", scratch)
     assert spark_rows(got) == spark_rows(reports.subgenre_report(report_view(spark, sf_dir)))
+
+
+def test_update_log_absorbs_replayed_batches_across_compactions(spark, scratch):
+    from lakemart.streaming.updates import UpdateLog
+
+    def newest(rows):
+        return rows.groupBy("k").agg(F.max("n").alias("n"))
+
+    log = UpdateLog(spark, f"{scratch}/log", newest, every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 3)], [("a", 4)]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, n long")
+        log.write(df, batch_id)
+        if batch_id in (1, 2):
+            log.write(df, batch_id)  # the same micro-batch replayed after a failure
+    assert sorted(tuple(r) for r in log.current().collect()) == [("a", 4), ("b", 3), ("c", 5)]
+    assert log.compacted.latest_version() == 1
