@@ -87,3 +87,15 @@ def shingle_sets(texts: Iterable[str | None], words: int = 5) -> Iterator[np.nda
             else:
                 yield np.empty(0, np.uint64)
             begin = end
+
+
+def span_hashes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the consecutive, non-empty spans of ``codes`` that end at ``ends``."""
+    if not len(ends):
+        return np.empty(0, np.uint64)
+    starts = np.concatenate([[0], ends[:-1]])
+    lengths = ends - starts
+    offsets = np.arange(ends[-1]) - np.repeat(starts, lengths)
+    longest = int(lengths.max())
+    powers = _SHORT_POWERS if longest <= len(_SHORT_POWERS) else _powers(longest)
+    return mix(np.add.reduceat(mix(codes[: ends[-1]].astype(np.uint64) + np.uint64(1)) * powers[offsets], starts))
