@@ -10,13 +10,15 @@ from pyspark.sql import types as T
 
 
 def map_columns(df: DataFrame, columns: dict[str, str], function: Callable[[dict[str, list]], Iterable[dict]],
-                schema: T.StructType) -> DataFrame:
+                schema: T.StructType | str) -> DataFrame:
     """Run ``function`` over batches of ``df``.
 
     ``columns`` maps argument names to columns of ``df``.  The function gets a
     dict of Python lists per batch and yields dicts of equally long lists or
     arrays, one per field of ``schema``.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     names = schema.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,3 +99,9 @@ def span_hashes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     longest = int(lengths.max())
     powers = _SHORT_POWERS if longest <= len(_SHORT_POWERS) else _powers(longest)
     return mix(np.add.reduceat(mix(codes[: ends[-1]].astype(np.uint64) + np.uint64(1)) * powers[offsets], starts))
+
+
+def word_sequences(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """For each text the hashes of its words in order, upper and lower case apart."""
+    for text in texts:
+        yield word_hashes((text or "").encode("utf-8", "surrogatepass"))[0]
