@@ -65,35 +65,37 @@ def shortest_hops(edges: DataFrame, seeds: Sequence[int], max_hops: int | None =
 def connected_components(edges: DataFrame, nodes: DataFrame, node: str = "film_ref") -> DataFrame:
     """Label every node with the least node id of its connected component.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    least label among itself and its neighbours, then the label of its label.
-    Labels only decrease and always name a node of the same component, so the
-    fixpoint gives every node its component's least id; pointer jumping cuts
-    the number of rounds on long paths from the path length to about its
-    logarithm.  The neighbour minimum is a grouped aggregation with partial
-    aggregation, so a hub node with many edges is no hot spot.
+    ``edges`` holds both directions of every edge in ``src`` and ``dst``.  Each
+    round a node takes the least label around it and offers that label also to
+    the node its own label names; then it takes the label of its label.  So
+    whole trees of labels merge at once and the number of rounds grows with the
+    logarithm of the path length, in whatever order ids lie along the path.
+    Neighbour minima are partially aggregated, so a hub is no hot spot.
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.select("src", "dst").checkpoint(eager=True)
     labels = nodes.select(F.col(node).alias("id")).distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     while True:
-        offered = (
+        around = (
             edges.join(labels, edges["src"] == labels["id"])
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("offer"))
         )
-        lowered = labels.join(offered, "id", "left").select(
+        offers = (
+            around.join(labels, "id").filter("offer < label")
+            .select(F.explode(F.array("id", "label")).alias("id"), "offer")
+            .groupBy("id").agg(F.min("offer").alias("offer"))
+            .checkpoint(eager=True)
+        )
+        if offers.isEmpty():
+            break
+        lowered = labels.join(offers, "id", "left").select(
             "id", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         target = lowered.select(F.col("id").alias("target"), F.col("label").alias("target_label"))
-        jumped = (
+        labels = (
             lowered.join(target, lowered["label"] == target["target"], "left")
             .select("id", F.least("label", F.coalesce("target_label", "label")).alias("label"))
             .checkpoint(eager=True)
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "before"), "id").filter(
-            F.col("label") != F.col("before")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
     return labels.select(F.col("id").alias(node), F.col("label").alias("component"))
