@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakemart.llm.arrow import map_columns
 from lakemart.llm.hashing import mix
 
 UNDETERMINED = "und"
@@ -155,9 +155,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     dimensions = len(matrix) if names else DIMENSIONS
 
     @F.pandas_udf("language string, score double")
-    def identify(parts: Iterator) -> Iterator:
-        import pandas as pd
-
+    def identify(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = TextVectors(dimensions)
         for texts in parts:
             vectors = encoder.sums(texts, range(len(texts)), len(texts))
