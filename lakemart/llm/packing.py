@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ID_BYTES = 4
-_MAX_CACHED_WORDS = 400_000
+_MAX_CACHED_WORDS = 800_000
 
 PIECES = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
@@ -56,6 +57,12 @@ class TokenIds:
             yield b"".join(map(self._cache.__getitem__, words)) + self._end
 
 
+@lru_cache(maxsize=1)
+def _worker_token_ids(tokenizer_json: str, end_id: int) -> TokenIds:
+    """One encoder for all tasks of a Python worker, so that they share the words met."""
+    return TokenIds(tokenizer_json, end_id)
+
+
 def first_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     """Bins of indexes into ``lengths``: longest first, each into the first bin with room for it.
 
@@ -151,7 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, document: str = "doc_id
         import pyarrow as pa
         from pyspark import TaskContext
 
-        encode = TokenIds(tokenizer_json.value, end_id)
+        encode = _worker_token_ids(tokenizer_json.value, end_id)
         context = TaskContext.get()
         sequence = (context.partitionId() if context else 0) << 40
 
