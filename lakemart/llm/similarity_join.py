@@ -8,9 +8,10 @@ scanned.  The boundary is where the estimated cost over the corpus is least.
 In both cases the first few shingles in a global order are enough, and the
 order puts shingles that much of the corpus shares last.
 
-Sets in one list are first compared with the list's most typical set only, which
+Sets in one list are first held against the list's most typical set only, which
 joins large groups of near copies without comparing all their members.  Then
-all pairs in a list that are not yet connected are compared exactly.
+all pairs that are not yet connected and share enough keys are compared.
+Every link is decided by an exact count over both whole sets.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.hashing import mix, shingle_sets
 from lakemart.operators.graph import connected_components
-from lakemart.session import checkpoint_root
+from lakemart.session import checkpoint_root, fresh_folder
 
 _BLOCK_DOCUMENTS = 4096
 _KEYS_PER_BUCKET = 1 << 19
-_PAIRS_PER_CELL = 20_000
+_PAIRS_PER_CELL = 1_000
 _LARGEST_BOUNDARY = 200
-_KEYS = "key long, set long, size int, early boolean"
+_KEYS = "key long, set long, size int"
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -39,9 +40,16 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def early_overlap(size: int, percent: int) -> int:
-    """Shingles that a set must share with a similar set that is no smaller."""
-    return -(-2 * percent * size // (100 + percent))
+def may_be_similar(percent: int, boundary: int) -> str:
+    """SQL that fails only for sets whose ``a_size``, ``b_size`` and number of shared ``keys`` rule out a link.
+
+    Large sets offer their first shingles in one order.  What two of them share
+    beyond is at most the larger number of shingles that either does not offer.
+    """
+    held_back = f"CEIL({percent} * GREATEST(a_size, b_size) / 100) - 1"
+    overlap = f"CEIL({percent} * (a_size + b_size) / {100 + percent})"
+    return (f"100 * LEAST(a_size, b_size) >= {percent} * GREATEST(a_size, b_size)"
+            f" AND (GREATEST(a_size, b_size) <= {boundary} OR keys >= {overlap} - ({held_back}))")
 
 
 def size_boundary(sizes: dict[int, int], percent: int, scan_cost: float = 3.0) -> int:
@@ -94,27 +102,25 @@ def shingle_statistics(docs: DataFrame, common_share: float) -> DataFrame:
     return docs.mapInArrow(run, "doc long, size int, set long, common binary")
 
 
-def _offered_keys(shingles: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of one set, whether each is early enough for partners that are no smaller, and whether it is common."""
+def _offered_keys(shingles: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of one set and whether each is common."""
     size = len(shingles)
     is_common = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(size, bool)
     ordered = np.concatenate([shingles[~is_common], shingles[is_common]])
     rare = size - int(is_common.sum())
-    keys, early, shared = [np.empty(0, np.uint64)], [np.empty(0, bool)], [np.empty(0, bool)]
+    keys, shared = [np.empty(0, np.uint64)], [np.empty(0, bool)]
     if 1 < size <= boundary:
         first, second = np.triu_indices(min(size, size - least_overlap(size, percent) + 2), 1)
         keys.append(mix(mix(ordered[first]) + ordered[second]))
-        early.append(np.ones(len(first), bool))
         shared.append(first >= rare)
     if size >= least_overlap(boundary + 1, percent):
         count = size - least_overlap(size, percent) + 1
         keys.append(ordered[:count])
-        early.append(np.arange(count) <= size - early_overlap(size, percent))
         shared.append(np.arange(count) >= rare)
-    return np.concatenate(keys), np.concatenate(early), np.concatenate(shared)
+    return np.concatenate(keys), np.concatenate(shared)
 
 
-_ENTRY = np.dtype([("key", "<i8"), ("set", "<i8"), ("size", "<i4"), ("early", "?"), ("common", "?")])
+_ENTRY = np.dtype([("key", "<i8"), ("set", "<i8"), ("size", "<i4"), ("common", "?")])
 
 
 def shared_keys(docs: DataFrame, common: np.ndarray, percent: int, boundary: int, buckets: int) -> DataFrame:
@@ -130,10 +136,10 @@ def shared_keys(docs: DataFrame, common: np.ndarray, percent: int, boundary: int
             parts = []
             for shingles in shingle_sets(batch.column(1).to_pylist()):
                 if len(shingles):
-                    keys, early, is_common = _offered_keys(shingles, shipped.value, percent, boundary)
+                    keys, is_common = _offered_keys(shingles, shipped.value, percent, boundary)
                     part = np.empty(len(keys), _ENTRY)
                     part["key"], part["set"], part["size"] = keys.view(np.int64), _set_id(shingles), len(shingles)
-                    part["early"], part["common"] = early, is_common
+                    part["common"] = is_common
                     parts.append(part)
             if not parts:
                 continue
@@ -152,29 +158,29 @@ def shared_keys(docs: DataFrame, common: np.ndarray, percent: int, boundary: int
         entries = entries[new_key | (np.diff(entries["set"], prepend=entries["set"][0]) != 0)]
         _, place, counts = np.unique(entries["key"], return_inverse=True, return_counts=True)
         entries = entries[(counts[place] > 1) | entries["common"]]
-        return pa.table({name: np.ascontiguousarray(entries[name]) for name in ("key", "set", "size", "early")})
+        return pa.table({name: np.ascontiguousarray(entries[name]) for name in ("key", "set", "size")})
 
     return docs.mapInArrow(offer, "bucket long, entries binary").groupBy("bucket").applyInArrow(keep_shared, _KEYS)
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar.
+def similar_pairs(pairs: DataFrame, holders: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar.  ``holders`` names a document in ``texts`` for every set.
 
-    Pairs are dealt over a square of cells by both ids.  A set travels once to
+    Pairs are dealt over a square of cells by both ids.  A text travels once to
     each cell that needs it, however many pairs there it is in, and a set in
     very many pairs is spread over a whole row of cells.
     """
-    side = math.ceil(math.sqrt(pairs.count() / _PAIRS_PER_CELL)) or 1
+    side = 1 + math.isqrt(pairs.count() // _PAIRS_PER_CELL)
     cell = (F.pmod("a", F.lit(side)) * side + F.pmod("b", F.lit(side))).alias("cell")
     placed = pairs.select(cell, "a", "b")
-    needed = placed.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set").select("at", "set", "shingles")
+    wanted = placed.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set")).distinct().join(holders, "set")
+    needed = texts.join(wanted, "doc").select("at", "set", "text")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        held = {s: np.frombuffer(x, np.uint64) for s, x in zip(right.column("set").to_pylist(), right.column("shingles").to_pylist(), strict=True)}
+        held = dict(zip(right.column("set").to_pylist(), shingle_sets(right.column("text").to_pylist()), strict=True))
         links = []
         for a, b in zip(left.column("a").to_pylist(), left.column("b").to_pylist(), strict=True):
-            one, two = held[a], held[b]
-            both = np.concatenate([one, two])
+            both = np.concatenate([held[a], held[b]])
             both.sort(kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             if 100 * common >= percent * (len(both) - common):
@@ -207,36 +213,35 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
         F.count("*").alias("sets"), F.sum("size").alias("shingles")).collect()
     boundary = size_boundary({r["n"]: r["sets"] for r in by_size}, percent)
     buckets = 1 + sum(r["shingles"] for r in by_size) * (100 - percent) // 100 // _KEYS_PER_BUCKET
-    keys = shared_keys(texts, common, percent, boundary, buckets).checkpoint()
-
-    offered = keys.select("set").distinct()
-    holders = counted.filter("set IS NOT NULL").groupBy("set").agg(F.min("doc").alias("doc")).join(offered, "set")
-    needed = texts.join(holders, "doc").select("set", "text")
-
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = [s.tobytes() for s in shingle_sets(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["set", "shingles"])
-
-    sets = needed.mapInArrow(to_sets, "set long, shingles binary").checkpoint()
-
-    typical = keys.groupBy("set").agg(F.count("*").alias("shared"), F.first("size").alias("size")).select(
-        "set", (F.col("shared") / F.col("size")).alias("share"))
-    leaders = keys.join(typical, "set").groupBy("key").agg(F.max(F.struct("share", "set"))["set"].alias("b"))
-    led = keys.join(leaders, "key").filter("set <> b").groupBy(F.col("set").alias("a"), "b").count()
-    best = led.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")).checkpoint()
-    links = similar_pairs(best, sets, percent).checkpoint()
-    merged = connected_components(_both_ways(links), offered, "set")
-
-    placed = keys.join(merged, "set").checkpoint()
+    folder = fresh_folder(spark, "similar")
+    shared_keys(texts, common, percent, boundary, buckets).write.parquet(f"{folder}/keys")
+    keys = spark.read.parquet(f"{folder}/keys")
+    sets = keys.groupBy("set").agg(F.count("*").alias("shared"), F.first("size").alias("size")).checkpoint()
+    holders = counted.groupBy("set").agg(F.min("doc").alias("doc")).join(sets.select("set"), "set").checkpoint()
+    possible = F.expr(may_be_similar(percent, boundary))
+
+    typical = keys.join(sets.select("set", (F.col("shared") / F.col("size")).alias("share")), "set")
+    leaders = typical.groupBy("key").agg(F.max(F.struct("share", "set", "size")).alias("leader"))
+    led = keys.join(leaders, "key").filter("set <> leader.set").groupBy(
+        F.col("set").alias("a"), F.col("leader.set").alias("b"), F.col("size").alias("a_size"), F.col("leader.size").alias("b_size")
+    ).agg(F.count("*").alias("keys")).filter(possible)
+    best = led.groupBy("a").agg(F.max(F.struct("keys", "b"))["b"].alias("b")).checkpoint()
+    links = similar_pairs(best, holders, texts, percent).checkpoint()
+    merged = connected_components(_both_ways(links), sets.select("set"), "set")
+
+    placed = keys.join(merged, "set")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    left = placed.join(open_keys, "key")
-    a, b = left.filter("early").alias("a"), left.alias("b")
+    placed.join(open_keys, "key").write.parquet(f"{folder}/open")
+    left = spark.read.parquet(f"{folder}/open")
     fits = F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.size < b.size OR a.size = b.size AND a.set < b.set)
         AND 100 * a.size >= {percent} * b.size""")
-    rest = a.join(b, fits).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct().join(best, ["a", "b"], "left_anti").checkpoint()
-    every = links.unionByName(similar_pairs(rest, sets, percent))
-    components = connected_components(_both_ways(every), offered, "set")
+    rest = (
+        left.alias("a").join(left.alias("b"), fits)
+        .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"), F.col("a.size").alias("a_size"), F.col("b.size").alias("b_size"))
+        .agg(F.count("*").alias("keys")).filter(possible).select("a", "b").checkpoint()
+    )
+    every = links.unionByName(similar_pairs(rest, holders, texts, percent))
+    components = connected_components(_both_ways(every), sets.select("set"), "set")
 
     grouped = counted.join(components, "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = grouped.filter("set IS NOT NULL").groupBy("component").agg(F.min("doc").alias("least"))
