@@ -1,100 +1,31 @@
-"""Approximate string join: pairs of strings within a small edit distance.
+"""Approximate string join: pairs of strings at most one edit apart.
 
-Candidate pairs come from q-gram prefix filtering.  Every string is cut into
-its q-grams, each tagged with its occurrence number so repeated grams stay
-distinct tokens.  Two strings within k edits share at least
-``max(|A|, |B|) - q * k`` of these tokens (each edit touches at most q
-grams), so if every string keeps only its ``q * k + 1`` rarest tokens under
-one global order, the kept tokens of such a pair still meet: the filter
-loses no pair whose strings are longer than ``q * (k + 1) - 1`` characters.
-Because the kept tokens are the rare ones, a common gram ("the") never pairs
-every string with every other.  Shorter strings are paired through shared
-deletion variants instead.  Candidates are then checked with Spark's
-``levenshtein``.
+Two strings are at most one edit (a character inserted, removed or replaced)
+apart only if they are equal after removing at most one character from each.
+So every string offers itself and its variants with one character removed, as
+hashes, and strings that meet in a variant are compared with ``levenshtein``.
+No pair is lost, whatever the strings' length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _tokens(df: DataFrame, text: str, q: int) -> DataFrame:
-    """The q-grams of each text with their occurrence number (texts shorter than q are one token)."""
-    n = F.greatest(F.length(text) - F.lit(q) + 1, F.lit(1))
-    grams = F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(F.col(text), i, q))
-    exploded = df.select(text, F.posexplode(grams).alias("at", "gram"))
-    occurrence = F.row_number().over(Window.partitionBy(text, "gram").orderBy("at"))
-    return exploded.select(text, F.concat_ws("\u0001", "gram", occurrence.cast("string")).alias("token"))
+def _variants(df: DataFrame, text: str, name: str) -> DataFrame:
+    """One row per text and hash of the text or of one of its variants."""
+    whole = F.col(text)
+    without = F.transform(F.sequence(F.lit(0), F.length(whole)), lambda i: F.xxhash64(F.concat(
+        F.substring(whole, F.lit(1), F.greatest(i - 1, F.lit(0))), F.substring(whole, i + 1, F.length(whole)))))
+    return df.select(whole.alias(name), F.explode(F.array_distinct(without)).alias("variant"))
 
 
-def _deletion_variants(df: DataFrame, text: str, k: int) -> DataFrame:
-    """Every string reachable from each text by deleting at most ``k`` characters."""
-    variants = df.select(text, F.col(text).alias("variant"))
-    level = variants
-    for _ in range(k):
-        level = level.select(
-            text,
-            F.explode(
-                F.transform(
-                    F.sequence(F.lit(1), F.length("variant")),
-                    lambda i: F.concat(
-                        F.substring(F.col("variant"), F.lit(1), i - 1),
-                        F.substring(F.col("variant"), i + 1, F.length("variant")),
-                    ),
-                )
-            ).alias("variant"),
-        ).filter(F.length("variant") > 0)
-        level = level.select(text, "variant")
-        variants = variants.unionByName(level)
-    return variants.distinct()
-
-
-def _short_candidates(left: DataFrame, right: DataFrame, text: str, k: int, q: int, shortest: int) -> DataFrame:
-    """Candidate pairs among short texts through shared deletion variants.
-
-    Two texts within k edits share a string reached from each by at most k
-    deletions, so joining on variants loses no pair.  Only pairs the q-gram
-    filter cannot vouch for (both texts under ``q * (k + 1)`` characters) take
-    this path, and only texts of at least ``shortest`` characters, so no
-    variant is so short that it would pair every text with every other.
-    """
-    limit = q * (k + 1) - 1
-
-    def short(df):
-        return df.filter((F.length(text) >= shortest) & (F.length(text) <= limit))
-
-    lv = _deletion_variants(short(left), text, k).select(F.col(text).alias("left_text"), "variant")
-    rv = _deletion_variants(short(right), text, k).select(F.col(text).alias("right_text"), "variant")
-    return lv.join(rv, "variant").select("left_text", "right_text")
-
-
-def similar_pairs(left: DataFrame, right: DataFrame, text: str, k: int = 2, q: int = 3,
-                  shortest: int = 5) -> DataFrame:
-    """Pairs ``(left_text, right_text, distance)`` with edit distance at most ``k``.
+def similar_pairs(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
+    """Pairs ``(left_text, right_text, distance)`` with an edit distance of 0 or 1.
 
     ``left`` and ``right`` hold one distinct, non-NULL ``text`` per row.
-    Texts of at least ``shortest`` characters are compared without loss:
-    longer ones through q-gram prefixes, short ones through deletion variants.
     """
-    tokens = _tokens(left, text, q).withColumn("side", F.lit("l")).unionByName(
-        _tokens(right, text, q).withColumn("side", F.lit("r"))
-    )
-    frequency = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    rarest = Window.partitionBy("side", text).orderBy("df", "token")
-    kept = (
-        tokens.join(frequency, "token")
-        .withColumn("rank", F.row_number().over(rarest))
-        .filter(F.col("rank") <= q * k + 1)
-    )
-    lk = kept.filter(F.col("side") == "l").select(F.col(text).alias("left_text"), "token")
-    rk = kept.filter(F.col("side") == "r").select(F.col(text).alias("right_text"), "token")
-    candidates = (
-        lk.join(rk, "token")
-        .select("left_text", "right_text")
-        .unionByName(_short_candidates(left, right, text, k, q, shortest))
-        .filter(F.abs(F.length("left_text") - F.length("right_text")) <= k)
-        .distinct()
-    )
-    distance = F.levenshtein("left_text", "right_text", k)
-    return candidates.withColumn("distance", distance).filter(F.col("distance") >= 0)
+    candidates = _variants(left, text, "left_text").join(_variants(right, text, "right_text"), "variant")
+    close = candidates.filter(F.abs(F.length("left_text") - F.length("right_text")) <= 1).select("left_text", "right_text").distinct()
+    return close.withColumn("distance", F.levenshtein("left_text", "right_text", 1)).filter("distance >= 0")

@@ -43,7 +43,8 @@ def shortest_hops(edges: DataFrame, seeds: Sequence[int], max_hops: int | None =
     spark = edges.sparkSession
     checkpoint_root(spark)
     seeds_df = spark.createDataFrame([(int(s),) for s in dict.fromkeys(seeds)], T.StructType([T.StructField(node, T.LongType())]))
-    reached = seeds_df.withColumn("hops", F.lit(0)).checkpoint(eager=True)
+    edges = edges.checkpoint(eager=True)
+    reached = seeds_df.withColumn("hops", F.lit(0))
     frontier = seeds_df
     hops = 0
     while max_hops is None or hops < max_hops:
@@ -57,7 +58,7 @@ def shortest_hops(edges: DataFrame, seeds: Sequence[int], max_hops: int | None =
         )
         if step.isEmpty():
             break
-        reached = reached.unionByName(step.withColumn("hops", F.lit(hops))).checkpoint(eager=True)
+        reached = reached.unionByName(step.withColumn("hops", F.lit(hops)))
         frontier = step
     return reached.select(node, F.col("hops").cast(T.IntegerType()))
 

@@ -5,35 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is shipped whole to every executor.  Catalog and
-# dimension rows are short (a name, a title, a few numbers and a small genre
-# list, about 100 bytes), so this keeps a broadcast near 100 MB at most.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its known row count is within ``limit``.
-
-    Without a known count the DataFrame is left alone: adaptive execution still
-    turns the join into a broadcast at run time when the shuffled side proves
-    small, and keeps the sort-merge join otherwise.
-    """
-    if rows is not None and rows <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def attach_key(
-    rows: DataFrame,
-    dim: DataFrame,
-    natural_key: str,
-    id_col: str,
-    dim_rows: int | None = None,
-) -> DataFrame:
+def attach_key(rows: DataFrame, dim: DataFrame, natural_key: str, id_col: str) -> DataFrame:
     """Left-join ``dim``'s ``id_col`` onto ``rows`` by plain equality of ``natural_key``.
 
     A NULL natural key matches nothing and gets a NULL id; every input row is kept.
     """
     lookup = dim.select(F.col(natural_key).alias("__nk"), F.col(id_col))
-    lookup = broadcast_if_small(lookup, dim_rows)
     return rows.join(lookup, rows[natural_key] == lookup["__nk"], "left").drop("__nk")

@@ -127,38 +127,15 @@ def genre_lookup_drift(api_genres: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
-# Heavy-hitter search: sample this many rows at most; candidates need this share in the sample.
-HOT_SAMPLE_ROWS = 1_000_000
-HOT_CANDIDATE_SHARE = 0.0075
 HOT_REPORT_SHARE = 0.01
 
 
-def hot_titles(credit_lines: DataFrame, sample_rows: int = HOT_SAMPLE_ROWS, seed: int = 17) -> DataFrame:
-    """Original titles with at least 1% of all credit lines, with their row counts.
+def hot_titles(credit_lines: DataFrame) -> DataFrame:
+    """Original titles with at least 1% of all credit lines, with their exact row counts.
 
-    A title with a 1% share cannot be missed by a uniform sample of up to a
-    million rows with a 0.75% candidate cut (25 standard deviations at that
-    sample size), and the sample is the whole table when it is smaller.  At
-    most 133 titles can pass the cut, so the candidates are broadcast and
-    counted exactly in one more scan of the title column only.
+    The count is partially aggregated before the shuffle, so a title that
+    holds a large share of the rows sends one row per task.
     """
-    titles = credit_lines.select("original_title")
-    total = titles.count()
-    if total == 0:
-        return titles.sparkSession.createDataFrame([], "original_title string, rows_estimate double")
-    fraction = min(1.0, sample_rows / total)
-    sample = titles.sample(fraction=fraction, seed=seed) if fraction < 1.0 else titles
-    sampled = sample.count() if fraction < 1.0 else total
-    candidates = (
-        sample.filter(F.col("original_title").isNotNull())
-        .groupBy("original_title")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") >= F.lit(HOT_CANDIDATE_SHARE * sampled))
-        .select("original_title")
-    )
-    exact = titles.join(F.broadcast(candidates), "original_title", "left_semi").groupBy("original_title").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return exact.filter(F.col("rows") >= F.lit(HOT_REPORT_SHARE * total)).select(
-        "original_title", F.col("rows").cast("double").alias("rows_estimate")
-    )
+    least = HOT_REPORT_SHARE * credit_lines.count()
+    counts = credit_lines.filter(F.col("original_title").isNotNull()).groupBy("original_title").agg(F.count("*").alias("rows"))
+    return counts.filter(F.col("rows") >= least).select("original_title", F.col("rows").cast("double").alias("rows_estimate"))

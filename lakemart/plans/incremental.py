@@ -8,8 +8,7 @@ batch order or size, and re-applying a batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import nulls_last_key
@@ -18,7 +17,7 @@ from lakemart.operators.ids import dense_ids
 from lakemart.plans import refined, trusted
 from lakemart.plans.refined import Star
 from lakemart.session import checkpoint_root
-from lakemart.sources.snapshots import SnapshotTable
+from lakemart.sources.snapshots import SnapshotTable, read_if_present
 
 # ------------------------------------------------------------ catalog upsert
 
@@ -56,32 +55,29 @@ def upsert_catalog(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return keep_first(rows, ["film_ref"], newest_record_order(rows))
 
 
-def apply_catalog_batches(table: SnapshotTable, records: DataFrame, batch_column: str = "load_batch") -> DataFrame:
-    """Upsert ``records`` into ``table`` one batch at a time (batches by ``batch_column``).
-
-    Resumes after a stop: batches already committed (by key) are skipped, the
-    rest are applied in key order, each committed as a snapshot.  Applying a
-    committed batch again would change nothing either.
-    """
-    current = table.read()
-    for version, key, batch in _pending_batches(table, records, batch_column):
-        current = table.commit(upsert_catalog(current, batch), version, key)
+def apply_catalog(table: SnapshotTable, records: DataFrame) -> DataFrame:
+    """Upsert those load dates of ``records`` into ``table`` that it does not hold as they are now."""
+    dates, label = _changed_dates(table, records)
+    if label:
+        table.commit(upsert_catalog(table.read(), records.filter(dates)), (table.latest_version() or 0) + 1, label)
     return table.read()
 
 
-def _pending_batches(table: SnapshotTable, rows: DataFrame, batch_column: str):
-    """Batches whose key no committed version has applied yet, with the versions they will get.
+def _changed_dates(table: SnapshotTable, rows: DataFrame) -> tuple[Column, str]:
+    """A filter on ``load_date`` for the dates that ``table`` has yet to merge, and the label to commit them with.
 
-    Batch keys are few (one per load-date batch) and are collected to drive
-    the loop; each batch itself stays a distributed DataFrame.
+    A date counts as merged with the rows it had: their number and the sum of
+    their hashes, in any order.  A row that arrives late makes its date new
+    again, and a stopped merge commits none of its dates.  One small row per
+    date comes to the driver.
     """
+    rows_hash = F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]).cast("decimal(38,0)")
+    states = rows.groupBy("load_date").agg(F.count("*").alias("rows"), F.sum(rows_hash).alias("hash")).collect()
     done = table.committed_labels()
-    version = table.latest_version() or 0
-    for key in sorted(r[0] for r in rows.select(batch_column).distinct().collect()):
-        if str(key) in done:
-            continue
-        version += 1
-        yield version, str(key), rows.filter(F.col(batch_column) == F.lit(key)).drop(batch_column)
+    pending = {f"{r['load_date']} {r['rows']} {r['hash']}": r["load_date"] for r in states}
+    pending = {label: date for label, date in pending.items() if label not in done}
+    chosen = F.col("load_date").isin([d for d in pending.values() if d is not None])
+    return (chosen | F.col("load_date").isNull() if None in pending.values() else chosen), "\n".join(sorted(pending))
 
 
 # ------------------------------------------------------------ credits merge
@@ -103,11 +99,12 @@ def merge_credits(stored: DataFrame | None, batch_survivors: DataFrame) -> DataF
     return trusted.surviving_credits(rows)
 
 
-def merge_credit_batches(table: SnapshotTable, credit_lines: DataFrame, batch_column: str = "load_batch") -> DataFrame:
-    """Merge batches of credit lines into the stored raw survivors; returns typed trusted credits."""
-    stored = table.read()
-    for version, key, batch in _pending_batches(table, credit_lines, batch_column):
-        stored = table.commit(merge_credits(stored, credit_survivors(batch)), version, key)
+def merge_credit_lines(table: SnapshotTable, credit_lines: DataFrame) -> DataFrame:
+    """Merge those load dates of ``credit_lines`` into the stored raw survivors that changed; returns typed trusted credits."""
+    dates, label = _changed_dates(table, credit_lines)
+    if label:
+        merged = merge_credits(table.read(), credit_survivors(credit_lines.filter(dates)))
+        table.commit(merged, (table.latest_version() or 0) + 1, label)
     return trusted.typed_credits(table.read())
 
 
@@ -188,21 +185,20 @@ def merge_artist_history(states_root: str, credit_lines: DataFrame, batch_column
 
 
 def _read_states(spark, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root).select("artist_name", "load_date", *STATE_COLUMNS, "folder")
-    except AnalysisException:
-        return None
+    stored = read_if_present(spark, root)
+    return None if stored is None else stored.select("artist_name", "load_date", *STATE_COLUMNS, "folder")
 
 
 # ------------------------------------------------- key-preserving refresh
 
 
 def extend_ids(issued: DataFrame, keys: DataFrame, key: str, id_col: str) -> DataFrame:
-    """A dimension that keeps every id already issued and numbers new keys after the largest.
+    """A dimension that keeps every key ever issued an id and numbers new keys after the largest.
 
     ``issued`` holds ``key, id_col`` and attributes; ``keys`` holds the
     current rows (one per key).  New keys get ids max+1.. in ascending key
-    order, NULL last; attributes come from ``keys``.
+    order, NULL last.  Attributes come from ``keys``; a key that is not there
+    now keeps its last ones, so its id is its own if it returns.
     """
     known = issued.select(F.col(key).alias("__key"), id_col)
     top = issued.agg(F.max(id_col)).first()[0] or 0
@@ -210,7 +206,9 @@ def extend_ids(issued: DataFrame, keys: DataFrame, key: str, id_col: str) -> Dat
     new = keys.join(known, keys[key].eqNullSafe(known["__key"]), "left_anti")
     numbered = dense_ids(new, [F.col(key).asc_nulls_last()], "__n")
     numbered = numbered.withColumn(id_col, F.col("__n") + F.lit(top)).drop("__n")
-    return old.unionByName(numbered.select(*old.columns))
+    current = keys.select(F.col(key).alias("__current"))
+    absent = issued.join(current, issued[key].eqNullSafe(current["__current"]), "left_anti")
+    return old.unionByName(numbered.select(*old.columns)).unionByName(absent.select(*old.columns))
 
 
 def refresh_star(issued: Star, wide: DataFrame) -> Star:

@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from lakemart.plans import refined, trusted
 from lakemart.plans.refined import Star
-from lakemart.schemas import CATALOG_RECORD_SCHEMA, GENRE_LOOKUP
+from lakemart.schemas import CATALOG_RECORD_SCHEMA
 from lakemart.session import run_together
 from lakemart.sources.catalog import register_tables
-from lakemart.sources.files import count_rows, read_json_lines, read_parquet, write_json_lines, write_table
+from lakemart.sources.files import read_json_lines, read_parquet, write_json_lines, write_table
 from lakemart.sources.landing import date_parts, land_credit_files, read_landed_credits
 
 log = logging.getLogger(__name__)
@@ -144,19 +144,15 @@ def trusted_catalog_job(spark: SparkSession, raw_records: DataFrame, out: str,
 
 
 def wide_job(spark: SparkSession, credits_path: str, catalog_path: str, out: str,
-             stages: StageCounts | None = None, catalog_rows: int | None = None) -> DataFrame:
+             stages: StageCounts | None = None) -> DataFrame:
     """Trusted datasets to the wide rows, written once and shared by every star table.
 
     Credits are read recursively, so files in nested folders are included.
-    The catalog's row count (counted from file footers unless given) decides
-    whether it is broadcast to the join.
     """
     stages = stages or StageCounts()
     credits = read_parquet(spark, credits_path, recursive=True)
     catalog = read_parquet(spark, catalog_path)
-    if catalog_rows is None:
-        catalog_rows = count_rows(spark, catalog_path)
-    joined = stages.watch(refined.join_on_title(credits, catalog, catalog_rows), "joined")
+    joined = stages.watch(refined.join_on_title(credits, catalog), "joined")
     exploded = stages.watch(refined.explode_genres(joined), "exploded")
     wide = refined.with_decade(refined.drop_genre(exploded)).select(*refined.WIDE_COLUMNS)
     wide = stages.watch(wide, "wide")
@@ -182,20 +178,17 @@ def star_job(spark: SparkSession, wide: DataFrame, root: str, mode: str = "error
         lambda: write_table(refined.dim_genre(spark), paths["dim_genre"], mode),
         *[dimension(name) for name in builders],
     )
-    sizes = stages.counts(*builders)
-    sizes["dim_genre"] = len(GENRE_LOOKUP)
     films = read_parquet(spark, paths["dim_film"])
     artists = read_parquet(spark, paths["dim_artist"])
     dates = read_parquet(spark, paths["dim_date"])
-    fact = stages.watch(refined.fact_rows(wide, films, artists, dates, sizes), "fact")
+    fact = stages.watch(refined.fact_rows(wide, films, artists, dates), "fact")
     write_table(fact, paths["fact"], mode)
-    sizes["fact"] = stages.counts("fact")["fact"]
-    return read_star(spark, root, sizes)
+    return read_star(spark, root)
 
 
-def read_star(spark: SparkSession, root: str, sizes: dict | None = None) -> Star:
+def read_star(spark: SparkSession, root: str) -> Star:
     tables = {name: read_parquet(spark, f"{root.rstrip('/')}/{name}") for name in STAR_TABLES}
-    return Star(**tables, sizes=sizes)
+    return Star(**tables)
 
 
 # ------------------------------------------------------------- whole lake
@@ -219,7 +212,7 @@ class Lake:
     def define_view(self, spark: SparkSession, name: str = "subgenre_view") -> DataFrame:
         """Define the reporting view by name over the registered star tables."""
         self.register(spark)
-        registered = Star(*(spark.table(n) for n in STAR_TABLES), sizes=self.star.sizes)
+        registered = Star(*(spark.table(n) for n in STAR_TABLES))
         view = refined.subgenre_view(registered)
         view.createOrReplaceTempView(name)
         return spark.table(name)
@@ -256,7 +249,6 @@ def build_lake(spark: SparkSession, credit_lines: DataFrame, catalog_records: Da
         lambda: trusted_catalog_job(spark, catalog_records, paths["trusted_catalog"], stages),
     )
     audits = {"trusted_credits": credit_audit, "trusted_catalog": catalog_audit}
-    wide = wide_job(spark, paths["trusted_credits"], paths["trusted_catalog"], paths["wide"], stages,
-                    catalog_rows=catalog_audit.rows)
+    wide = wide_job(spark, paths["trusted_credits"], paths["trusted_catalog"], paths["wide"], stages)
     star = star_job(spark, wide, f"{root}/refined", mode, stages)
     return Lake(root, paths, star, stages, audits)

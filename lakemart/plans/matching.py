@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from lakemart.functions import normalize_title
 from lakemart.operators.fuzzy import similar_pairs
 
-# Largest edit distance between title normal forms that still counts as a spelling difference.
-MAX_EDITS = 2
-
-
-def title_fuzzy_match(credits: DataFrame, catalog: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
+def title_fuzzy_match(credits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Link credit titles that match no catalog title exactly to catalog titles that differ only in spelling.
 
     Titles are compared by their normal form (NFC, lower case, single
-    spaces), so case and spacing differences have distance 0 and typos count
-    one edit each.  One row per (credit title, catalog title) within
-    ``max_edits``; ``artists`` is the number of trusted credits the link
+    spaces), so case and spacing differences have distance 0.  One row per
+    (credit title, catalog title) at most one typo apart, which keeps the links
+    of short titles few; ``artists`` is the number of trusted credits the link
     recovers.  The normal form is computed once per distinct title.
     """
     catalog_titles = catalog.select("original_title").filter(F.col("original_title").isNotNull()).distinct()
@@ -27,7 +23,7 @@ def title_fuzzy_match(credits: DataFrame, catalog: DataFrame, max_edits: int = M
     credit_forms = per_title.select("original_title", normalize_title("original_title").alias("form"))
     catalog_forms = catalog_titles.select("original_title", normalize_title("original_title").alias("form"))
     pairs = similar_pairs(
-        credit_forms.select("form").distinct(), catalog_forms.select("form").distinct(), "form", max_edits
+        credit_forms.select("form").distinct(), catalog_forms.select("form").distinct(), "form"
     )
     return (
         pairs.join(credit_forms.withColumnRenamed("form", "left_text"), "left_text")

@@ -373,16 +373,26 @@ def _by_quarter(df: DataFrame) -> DataFrame:
     return df.withColumn("load_batch", F.trunc("load_date", "quarter"))
 
 
+def _deliveries(df: DataFrame) -> list[DataFrame]:
+    """The rows there would have been at the middle and at the end of the load dates."""
+    first, last = df.agg(F.min("load_date"), F.max("load_date")).first()
+    return [df] if first is None else [df.filter(F.col("load_date") <= first + (last - first) / 2), df]
+
+
 def catalog_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Upsert the film records quarter by quarter into a current catalog keyed by film_ref."""
+    """Keep a current catalog by film_ref: upsert the first half of the load dates, then what is new."""
     table = SnapshotTable(spark, fresh_folder(spark, "catalog-current"))
-    return incremental.apply_catalog_batches(table, _by_quarter(catalog_records(spark, sf_dir)))
+    for records in _deliveries(catalog_records(spark, sf_dir)):
+        current = incremental.apply_catalog(table, records)
+    return current
 
 
 def credits_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the movie credits quarter by quarter into the stored trusted credits."""
+    """Keep the trusted credits by artist: merge the first half of the load dates, then what is new."""
     table = SnapshotTable(spark, fresh_folder(spark, "credits-merge"))
-    return incremental.merge_credit_batches(table, _by_quarter(credit_lines(spark, sf_dir)))
+    for lines in _deliveries(credit_lines(spark, sf_dir)):
+        merged = incremental.merge_credit_lines(table, lines)
+    return merged
 
 
 def artist_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -407,11 +417,9 @@ def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
         trusted.trusted_credits(credits.filter(F.col("load_date") < cutoff)),
         trusted.trusted_catalog(records.filter(F.col("load_date") < cutoff)),
     ).checkpoint(eager=True)
-    first = Star(refined.dim_genre(spark), refined.dim_film(early), refined.dim_date(early),
-                 refined.dim_artist(early), None)
-    wide = refined.refined_wide(trusted.trusted_credits(credits), trusted.trusted_catalog(records))
-    refreshed = incremental.refresh_star(first, wide.checkpoint(eager=True))
-    return refreshed.dim_film.select("film_id", "film_name", "original_title")
+    wide = refined.refined_wide(trusted.trusted_credits(credits), trusted.trusted_catalog(records)).checkpoint(eager=True)
+    films = incremental.extend_ids(refined.dim_film(early), refined.film_rows(wide), "film_name", "film_id")
+    return films.select("film_id", "film_name", "original_title")
 
 
 # -------------------------------------------------------------- daily run

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions import age_at_death, decade_index, decade_start, nulls_last_key, recode
 from lakemart.operators.ids import dense_ids
-from lakemart.operators.lookup import attach_key, broadcast_if_small
+from lakemart.operators.lookup import attach_key
 from lakemart.schemas import DIM_GENRE_SCHEMA, GENRE_LOOKUP, HORROR_GENRE_ID, VIEW_GENRE_RENAMES
 
 WIDE_COLUMNS = [
@@ -30,16 +30,13 @@ WIDE_COLUMNS = [
 VIEW_COLUMNS = ["film", "genre", "decade", "rating", "popularity", "artist", "sex", "age_at_death"]
 
 
-def join_on_title(credits: DataFrame, catalog: DataFrame, catalog_rows: int | None = None) -> DataFrame:
+def join_on_title(credits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Inner equi-join on the exact original title; every credit pairs with every film of its title.
 
-    The catalog has one row per film, far fewer than credits.  With a known
-    row count within the broadcast limit it is broadcast, and the credits
-    (including a title that carries a large share of them) are never
-    shuffled for the join.  Otherwise the adaptive planner picks the join and
-    splits a skewed title's partition at run time.
+    The planner picks the join from the sides' bytes and splits the partition
+    of a title that carries a large share of the credits at run time.
     """
-    return credits.join(broadcast_if_small(catalog, catalog_rows), "original_title", "inner")
+    return credits.join(catalog, "original_title", "inner")
 
 
 def explode_genres(joined: DataFrame) -> DataFrame:
@@ -56,9 +53,9 @@ def with_decade(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decade_index", decade_index("release_year"))
 
 
-def refined_wide(credits: DataFrame, catalog: DataFrame, catalog_rows: int | None = None) -> DataFrame:
+def refined_wide(credits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Trusted credits and catalog to the wide rows (a multiset)."""
-    wide = drop_genre(explode_genres(join_on_title(credits, catalog, catalog_rows)))
+    wide = drop_genre(explode_genres(join_on_title(credits, catalog)))
     return with_decade(wide).select(*WIDE_COLUMNS)
 
 
@@ -108,18 +105,15 @@ def fact_rows(
     films: DataFrame,
     artists: DataFrame,
     dates: DataFrame,
-    sizes: dict | None = None,
 ) -> DataFrame:
     """One fact per wide row with its three surrogate keys and a dense ``fact_id``.
 
     Keys are attached with left joins on plain equality, so a NULL natural key
-    gives a NULL id and the fact is still kept.  ``sizes`` holds known row
-    counts of the dimensions to decide broadcasts.
+    gives a NULL id and the fact is still kept.
     """
-    sizes = sizes or {}
-    rows = attach_key(wide, films, "film_name", "film_id", sizes.get("dim_film"))
-    rows = attach_key(rows, artists, "artist_name", "artist_id", sizes.get("dim_artist"))
-    rows = attach_key(rows, dates, "release_year", "date_id", sizes.get("dim_date"))
+    rows = attach_key(wide, films, "film_name", "film_id")
+    rows = attach_key(rows, artists, "artist_name", "artist_id")
+    rows = attach_key(rows, dates, "release_year", "date_id")
     rows = rows.select("film_id", "artist_id", "date_id", "genre_id", "rating", "popularity", "vote_count")
     return dense_ids(rows, [F.col(c).asc_nulls_last() for c in FACT_ORDER], "fact_id").select(
         "fact_id", "film_id", "artist_id", "date_id", "genre_id", "rating", "popularity", "vote_count"
@@ -133,10 +127,6 @@ class Star:
     dim_date: DataFrame
     dim_artist: DataFrame
     fact: DataFrame
-    sizes: dict | None = None
-
-    def size(self, name: str) -> int | None:
-        return (self.sizes or {}).get(name)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -158,7 +148,7 @@ def subgenre_view(star: Star) -> DataFrame:
     return (
         fact.join(star.dim_film.select("film_id", "film_name"), "film_id")
         .join(star.dim_artist.select("artist_id", "artist_name", "sex", "birth_year", "death_year"), "artist_id")
-        .join(broadcast_if_small(star.dim_date.select("date_id", "decade_index"), star.size("dim_date")), "date_id")
+        .join(star.dim_date.select("date_id", "decade_index"), "date_id")
         .join(F.broadcast(genre_names(star.dim_genre)), "genre_id")
         .select(
             F.col("film_name").alias("film"),
@@ -201,7 +191,7 @@ def star_join_check(star: Star) -> DataFrame:
     return (
         star.fact.join(star.dim_film.select("film_id", "film_name"), "film_id")
         .join(star.dim_artist.select("artist_id", "artist_name"), "artist_id")
-        .join(broadcast_if_small(star.dim_date.select("date_id", "release_year"), star.size("dim_date")), "date_id")
+        .join(star.dim_date.select("date_id", "release_year"), "date_id")
         .join(F.broadcast(star.dim_genre), "genre_id")
         .select("fact_id", "film_name", "artist_name", "popularity", "rating", "release_year", "genre")
     )

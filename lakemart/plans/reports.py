@@ -243,7 +243,8 @@ def artists_in_several_films(view: DataFrame) -> DataFrame:
 
 def _film_points(view: DataFrame) -> DataFrame:
     """Per (genre, film): the film's mean rating (x) and mean popularity (y); films with a NULL mean drop."""
-    points = view.groupBy("genre", "film").agg(mean("rating").alias("x"), mean("popularity").alias("y"))
+    points = view.groupBy("genre", "film").agg(mean("rating").alias("x"), mean("popularity").alias("y"),
+        mean_key("rating").alias("exact_x"), mean_key("popularity").alias("exact_y"))
     return points.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
@@ -257,6 +258,9 @@ def _per_genre_moments(view: DataFrame) -> DataFrame:
         F.covar_pop("x", "y").alias("cxy"),
         F.avg("x").alias("mx"),
         F.avg("y").alias("my"),
+        # equal means can be different doubles, so whether they vary is asked of the exact means
+        (F.min("exact_x") < F.max("exact_x")).alias("x_varies"),
+        (F.min("exact_y") < F.max("exact_y")).alias("y_varies"),
     )
     return genres.join(moments, "genre", "left").withColumn("films", F.coalesce("films", F.lit(0)).cast("bigint"))
 
@@ -264,7 +268,7 @@ def _per_genre_moments(view: DataFrame) -> DataFrame:
 def rating_popularity_correlation(view: DataFrame) -> DataFrame:
     """Per genre: Pearson correlation of films' mean rating and mean popularity."""
     m = _per_genre_moments(view)
-    defined = (F.col("films") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    defined = F.col("x_varies") & F.col("y_varies")
     corr = F.when(defined, F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy")))
     return m.select("genre", "films", corr.alias("correlation"))
 
@@ -272,10 +276,10 @@ def rating_popularity_correlation(view: DataFrame) -> DataFrame:
 def popularity_rating_fit(view: DataFrame) -> DataFrame:
     """Per genre: least-squares line popularity = intercept + slope * rating, and its r2."""
     m = _per_genre_moments(view)
-    fits = (F.col("films") >= 2) & (F.col("vx") > 0)
+    fits = F.col("x_varies")
     slope = F.when(fits, F.col("cxy") / F.col("vx"))
     intercept = F.when(fits, F.col("my") - F.col("cxy") / F.col("vx") * F.col("mx"))
-    r2 = F.when(fits & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
+    r2 = F.when(fits & F.col("y_varies"), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
     return m.select("genre", "films", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
 
 

@@ -86,9 +86,15 @@ def landed_credits_for(spark: SparkSession, root: str, load_date: str, category:
 PARSED = "__parsed"
 
 
+def parse_body(schema: T.StructType) -> Column:
+    """The ``body`` column parsed as one JSON value; NULL unless the whole text is valid JSON."""
+    is_whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    return F.when(is_whole, F.from_json("body", schema, {"allowSingleQuotes": "false"}))
+
+
 def parse_responses(pages: DataFrame) -> DataFrame:
     """Parse response bodies; ``results`` is NULL unless the body is valid JSON with a results array."""
-    return pages.withColumn(PARSED, F.from_json("body", RESPONSE_BODY_SCHEMA))
+    return pages.withColumn(PARSED, parse_body(RESPONSE_BODY_SCHEMA))
 
 
 def response_records(pages: DataFrame) -> DataFrame:
@@ -191,7 +197,7 @@ def read_landed_records(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_pairs(genre_lists: DataFrame) -> DataFrame:
     """One row per distinct (genre_id, genre) pair in any parsable body; names are exact strings."""
-    parsed = genre_lists.select(F.explode(F.from_json("body", GENRE_BODY_SCHEMA).getField("genres")).alias("g"))
+    parsed = genre_lists.select(F.explode(parse_body(GENRE_BODY_SCHEMA).getField("genres")).alias("g"))
     return parsed.select(F.col("g.id").alias("genre_id"), F.col("g.name").alias("genre")).filter(
         F.col("genre_id").isNotNull() | F.col("genre").isNotNull()
     ).distinct()

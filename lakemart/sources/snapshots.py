@@ -16,16 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.root}/_commits")
 
     def latest_version(self) -> int | None:
         commits = self._commits()
@@ -37,7 +44,7 @@ class SnapshotTable:
         commits = self._commits()
         if commits is None:
             return None
-        return commits.where(F.col("version") == F.lit(version)).first()
+        return commits.where(F.col("version") == F.lit(version)).orderBy("run").first()
 
     def folder(self, version: int, run: str | None = None) -> str:
         """Folder of one write of snapshot ``version``; the committed one when ``run`` is not given."""
@@ -76,11 +83,12 @@ class SnapshotTable:
         return None if marker is None else marker["label"]
 
     def committed_labels(self) -> set[str]:
-        """Labels of every committed version (one small row per version)."""
+        """What every committed version was labelled with; a label may list several things, one a line."""
         commits = self._commits()
         if commits is None:
             return set()
-        return {r[0] for r in commits.select("label").where(F.col("label").isNotNull()).collect()}
+        labels = commits.select("label").where(F.col("label").isNotNull()).collect()
+        return {part for r in labels for part in r[0].split("\n")}
 
     def commit(self, df: DataFrame, version: int, label: str | None = None) -> DataFrame:
         """Write ``df`` as snapshot ``version`` in a new folder and commit it; returns it as read back."""

@@ -14,10 +14,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.sources.snapshots import SnapshotTable
+from lakemart.sources.snapshots import SnapshotTable, read_if_present
 
 # Micro-batches per generation: how often the update rows are compacted.
 COMPACT_EVERY = 100
@@ -40,10 +39,8 @@ class UpdateLog:
         self.compacted = SnapshotTable(spark, f"{self.root}/compacted")
 
     def _generation(self, gen: int) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/updates/gen={gen}").drop("batch", "run")
-        except AnalysisException:
-            return None
+        rows = read_if_present(self.spark, f"{self.root}/updates/gen={gen}")
+        return None if rows is None else rows.drop("batch", "run")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` sink: write the batch's update rows, compacting at the end of a generation.

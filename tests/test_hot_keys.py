@@ -1,10 +1,9 @@
-"""Jobs stay exact when one title or artist name carries a third of all rows; broadcasts are gated."""
+"""Jobs stay exact when one title or artist name carries a third of all rows."""
 
 import datetime
 
 from pyspark.sql import functions as F
 
-from lakemart.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
 from lakemart.plans import refined, reports, trusted
 from lakemart.schemas import CATALOG_RECORD_SCHEMA, CREDIT_RAW_COLUMNS
 from tests.compare import spark_rows
@@ -53,12 +52,3 @@ def test_hot_title_and_name_give_exact_results(spark):
     assert spark_rows(reports.subgenre_report(view)) == spark_rows(reports.subgenre_report(small))
 
 
-def test_broadcast_only_within_the_row_limit(spark):
-    df = spark.range(10)
-    hinted = df.join(broadcast_if_small(df.withColumnRenamed("id", "k"), 10), F.col("id") == F.col("k"))
-    unknown = df.join(broadcast_if_small(df.withColumnRenamed("id", "k"), None), F.col("id") == F.col("k"))
-    too_big = df.join(broadcast_if_small(df.withColumnRenamed("id", "k"), BROADCAST_ROW_LIMIT + 1),
-                      F.col("id") == F.col("k"))
-    assert "BROADCAST" in hinted._jdf.queryExecution().analyzed().toString().upper()
-    assert "BROADCAST" not in unknown._jdf.queryExecution().analyzed().toString().upper()
-    assert "BROADCAST" not in too_big._jdf.queryExecution().analyzed().toString().upper()

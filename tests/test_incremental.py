@@ -1,5 +1,6 @@
 """Incremental jobs end the same whatever the batch order or size, and re-applying a batch changes nothing."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakemart.plans import incremental, trusted
@@ -12,44 +13,47 @@ def _rows(df):
     return sorted(str(r) for r in df.collect())
 
 
-def _batches(df, column="load_date", parts=3):
-    """Split rows by load date into a few batches (made from the sample table by Spark)."""
-    return df.withColumn("load_batch", F.month(column) % parts)
-
-
-def test_catalog_upsert_ignores_batch_order_and_repeats(spark, scratch):
+def test_catalog_upsert_ignores_order_and_repeats(spark, scratch):
     records = catalog_records(spark, data_dir("odd"))
     all_at_once = incremental.upsert_catalog(None, records)
-    forward = incremental.apply_catalog_batches(SnapshotTable(spark, f"{scratch}/f"), _batches(records))
-    reverse_batches = _batches(records).withColumn("load_batch", -F.col("load_batch"))
-    backward = incremental.apply_catalog_batches(SnapshotTable(spark, f"{scratch}/b"), reverse_batches)
-    assert _rows(forward) == _rows(all_at_once) == _rows(backward)
-    again = incremental.upsert_catalog(forward, records.filter(F.month("load_date") == 3))
-    assert _rows(again) == _rows(forward)
+    early, late = records.filter(F.month("load_date") <= 4), records.filter(F.month("load_date") > 4)
+    for name, deliveries in {"f": [early, records], "b": [late, early, records]}.items():
+        table = SnapshotTable(spark, f"{scratch}/{name}")
+        for delivery in deliveries:
+            stored = incremental.apply_catalog(table, delivery)
+        assert _rows(stored) == _rows(all_at_once)
     assert all_at_once.count() == records.select("film_ref").distinct().count()
 
 
-def test_credit_merge_equals_trusted_credits(spark, scratch):
-    lines = credit_lines(spark, data_dir("odd"))
-    merged = incremental.merge_credit_batches(SnapshotTable(spark, f"{scratch}/m"), _batches(lines))
-    assert _rows(merged) == _rows(trusted.trusted_credits(lines))
-    stored = SnapshotTable(spark, f"{scratch}/m").read()
-    remerged = incremental.merge_credits(stored, incremental.credit_survivors(lines.filter(F.month("load_date") == 5)))
-    assert _rows(trusted.typed_credits(remerged)) == _rows(merged)
+def test_credit_merge_takes_more_dates_and_late_rows(spark, scratch):
+    lines = credit_lines(spark, data_dir("odd")).withColumn("late", F.xxhash64("artist_name", "landed_at") % 5 == 0).checkpoint()
+    table = SnapshotTable(spark, f"{scratch}/m")
+    on_time = lines.filter("NOT late OR late IS NULL").drop("late")
+    january = incremental.merge_credit_lines(table, on_time.filter(F.month("load_date") == 1))
+    assert _rows(january) == _rows(trusted.trusted_credits(on_time.filter(F.month("load_date") == 1)))
+    # a second call with more dates, then rows that arrive late for dates already merged
+    assert _rows(incremental.merge_credit_lines(table, on_time)) == _rows(trusted.trusted_credits(on_time))
+    assert _rows(incremental.merge_credit_lines(table, lines.drop("late"))) == _rows(trusted.trusted_credits(lines.drop("late")))
+    version = table.latest_version()
+    incremental.merge_credit_lines(table, lines.drop("late"))
+    assert table.latest_version() == version == 3
 
 
 def test_merge_resumes_after_a_stop(spark, scratch):
-    lines = _batches(credit_lines(spark, data_dir("sf0.001")))
+    lines = credit_lines(spark, data_dir("sf0.001"))
     table = SnapshotTable(spark, f"{scratch}/r")
-    incremental.merge_credit_batches(table, lines.filter(F.col("load_batch") == 1))
+    incremental.merge_credit_lines(table, lines.filter(F.month("load_date") <= 3))
     # A stopped run: version 2's data written, its commit marker never written.
-    partial = incremental.merge_credits(table.read(), incremental.credit_survivors(lines.drop("load_batch")))
-    partial.limit(3).write.mode("overwrite").parquet(table.folder(2))
+    lines.limit(3).write.parquet(table.new_folder(2)[0])
     assert table.latest_version() == 1
-    # The resumed run also sees batch 0, which sorts before the batch already applied.
-    resumed = incremental.merge_credit_batches(table, lines)
-    assert _rows(resumed) == _rows(trusted.trusted_credits(lines.drop("load_batch")))
-    assert table.committed_labels() == {"0", "1", "2"}
+    assert _rows(incremental.merge_credit_lines(table, lines)) == _rows(trusted.trusted_credits(lines))
+
+
+def test_unreadable_tables_are_not_taken_for_missing(spark, scratch):
+    assert SnapshotTable(spark, f"{scratch}/none").read() is None
+    spark.createDataFrame([("x",)], "v string").write.text(f"{scratch}/bad/_commits")
+    with pytest.raises(Exception):
+        SnapshotTable(spark, f"{scratch}/bad").latest_version()
 
 
 def test_artist_versions_follow_state_changes(spark, scratch):

@@ -3,6 +3,8 @@
 import datetime
 import json
 
+from pyspark.sql import functions as F
+
 from lakemart.schemas import CREDIT_RAW_COLUMNS
 from lakemart.sources import landing
 
@@ -125,3 +127,16 @@ def test_registering_never_drops_a_managed_table(spark, scratch):
         assert spark.table("managed_numbers").count() == 3
     finally:
         spark.sql("DROP TABLE IF EXISTS managed_numbers")
+
+
+def test_only_whole_valid_json_bodies_count(spark):
+    # Deliberately damaged bodies, made up for the test.
+    good = '{"page": 1, "results": [{"id": 7, "genre_ids": [27]}], "genres": [{"id": 1, "name": "A"}]}'
+    bodies = [good, good + "<html>", good.replace('"', "'"), good[:-9], good + "," + good, "", None]
+    pages = spark.createDataFrame([(i, 1, 1, 200, b) for i, b in enumerate(bodies)],
+                                  "response_id long, seed_ref long, page int, status_code int, body string").withColumn(
+        "fetched_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    assert [r.response_id for r in landing.response_records(pages).collect()] == [0]
+    assert {r.response_id for r in landing.page_fetch_errors(pages).collect()} == {1, 2, 3, 4, 5, 6}
+    assert landing.genre_pairs(pages.filter("response_id > 0")).count() == 0
+    assert [tuple(r) for r in landing.genre_pairs(pages).collect()] == [(1, "A")]

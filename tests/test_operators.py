@@ -11,6 +11,8 @@ from lakemart.operators.dedup import keep_first
 from lakemart.operators.fuzzy import similar_pairs
 from lakemart.operators.graph import connected_components, directed_edges, shortest_hops, undirected_edges
 from lakemart.operators.ids import dense_ids
+from lakemart.plans import reports
+from lakemart.plans.matching import title_fuzzy_match
 
 
 def test_number_parsing_keeps_only_plain_numbers(spark):
@@ -95,23 +97,28 @@ def _levenshtein(a: str, b: str) -> int:
     return prev[-1]
 
 
-def test_similar_pairs_finds_every_pair_within_two_edits(spark):
+def test_similar_pairs_finds_every_pair_within_one_edit_at_any_length(spark):
     rng = random.Random(11)
-    words = ["night", "fog", "house", "the", "well", "dark", "marsh", "hollow", "lantern", "below"]
-    base = [" ".join(rng.choice(words) for _ in range(rng.randint(2, 4))) for _ in range(60)]
-    base = [b for b in base if len(b) > 8]
+    left = {"".join(rng.choice("abé ") for _ in range(n)) for n in range(1, 31) for _ in range(6)} | {"saw", "it"}
 
     def typo(s):
         i = rng.randrange(len(s))
         return rng.choice([s[:i] + s[i + 1:], s[:i] + "x" + s[i:], s[:i] + "q" + s[i + 1:]])
 
-    left = sorted(set(base))
-    right = sorted(set([typo(typo(b)) for b in base[:30]] + [typo(b) for b in base[30:]] + base[:10]))
+    right = {typo(b) for b in sorted(left)} | {typo(typo(b) or "a") for b in sorted(left)} | {"sam", "its", "saw"}
     got = {(r.left_text, r.right_text, r.distance) for r in similar_pairs(
         spark.createDataFrame([(t,) for t in left], "t string"),
-        spark.createDataFrame([(t,) for t in right], "t string"), "t", 2).collect()}
-    expected = {(a, b, _levenshtein(a, b)) for a in left for b in right if _levenshtein(a, b) <= 2}
-    assert got == expected
+        spark.createDataFrame([(t,) for t in right], "t string"), "t").collect()}
+    assert got == {(a, b, _levenshtein(a, b)) for a in left for b in right if _levenshtein(a, b) <= 1}
+    assert {("saw", "sam", 1), ("it", "its", 1), ("saw", "saw", 0)} <= got
+
+
+def test_title_match_links_misspelt_titles_only(spark):
+    # Made-up titles: one typo, a case difference, an exact match and an unrelated title.
+    credits = spark.createDataFrame([("Saw",), ("Saw",), ("THE FOG",), ("Jaws",), ("Alien",)], "original_title string")
+    catalog = spark.createDataFrame([("Sam",), ("The Fog",), ("Jaws",), (None,)], "original_title string")
+    got = {tuple(r) for r in title_fuzzy_match(credits, catalog).collect()}
+    assert got == {("Saw", "Sam", 1, 2), ("THE FOG", "The Fog", 0, 1)}
 
 
 def test_title_normal_form():
@@ -191,14 +198,30 @@ def test_rank_within_matches_sql_rank_with_a_large_group(spark):
     assert got == expected
 
 
-def test_similar_pairs_also_finds_short_texts_within_two_edits(spark):
-    # Made-up short titles: every pair within two edits among texts of five or more characters.
+def test_similar_pairs_also_finds_short_texts_within_one_edit(spark):
+    # Made-up short titles: every pair within one edit.
     left = ["Fog", "Night", "Nights", "Lantern", "Orchard", "Well 2", "Below"]
     right = ["Fig", "Nigth", "Knight", "Lanterns", "Orchid", "Well 3", "Bellow", "Beloved"]
     got = {(r.left_text, r.right_text, r.distance) for r in similar_pairs(
         spark.createDataFrame([(t,) for t in left], "t string"),
-        spark.createDataFrame([(t,) for t in right], "t string"), "t", 2).collect()}
+        spark.createDataFrame([(t,) for t in right], "t string"), "t").collect()}
     expected = {(a, b, _levenshtein(a, b)) for a in left for b in right
-                if _levenshtein(a, b) <= 2 and len(a) >= 5 and len(b) >= 5}
+                if _levenshtein(a, b) <= 1 and len(a) >= 5 and len(b) >= 5}
     assert expected <= got
-    assert all(_levenshtein(a, b) == d <= 2 for a, b, d in got)
+    assert all(_levenshtein(a, b) == d <= 1 for a, b, d in got)
+
+
+def test_components_of_a_shuffled_path_take_few_rounds(spark):
+    nodes = list(range(3000))
+    random.Random(4).shuffle(nodes)
+    edges = undirected_edges(spark.createDataFrame(list(zip(nodes, nodes[1:])), "a long, b long"), "a", "b")
+    got = connected_components(edges, spark.range(3000).withColumnRenamed("id", "film_ref"))
+    assert got.groupBy("component").count().collect() == [(0, 3000)]
+
+
+def test_no_correlation_or_fit_without_variance(spark):
+    # Films with the same mean rating from one, two and three rows: the means are different doubles.
+    rows = [("g", f, 7.1, p, i) for f, n, p in (("a", 1, 1.0), ("b", 3, 2.0), ("c", 2, 4.0)) for i in range(n)]
+    view = spark.createDataFrame(rows, "genre string, film string, rating double, popularity double, i int").repartition(4, "i")
+    assert reports.rating_popularity_correlation(view).first()["correlation"] is None
+    assert reports.popularity_rating_fit(view).select("slope", "intercept", "r2").first() == (None, None, None)

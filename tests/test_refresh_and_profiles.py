@@ -23,8 +23,8 @@ def test_refresh_keeps_issued_ids_and_numbers_new_keys_after_them(spark):
         before = {r[key]: r[id_col] for r in getattr(first, dim).collect()}
         after = {r[key]: r[id_col] for r in getattr(refreshed, dim).collect()}
         current = {r[key] for r in getattr(refined, dim)(wide).collect()}
-        assert set(after) == current
-        assert all(after[k] == before[k] for k in after if k in before)
+        assert set(after) == current | set(before)
+        assert all(after[k] == before[k] for k in before)
         new_ids = sorted(after[k] for k in after if k not in before)
         top = max(before.values(), default=0)
         assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))
@@ -33,6 +33,16 @@ def test_refresh_keeps_issued_ids_and_numbers_new_keys_after_them(spark):
     assert fact.filter(F.col("film_id").isNotNull()).join(refreshed.dim_film, "film_id", "left_anti").count() == 0
 
 
+def test_a_film_that_leaves_and_returns_keeps_its_id(spark):
+    def films(*names):
+        return spark.createDataFrame([(n, n.lower()) for n in names], "film_name string, original_title string")
+
+    dim = refined.dense_ids(films("A", "B", "C"), [F.col("film_name")], "film_id")
+    for names in (("A", "B", "D"), ("A", "C", "D", "E")):
+        dim = incremental.extend_ids(dim, films(*names), "film_name", "film_id").checkpoint()
+    assert {r.film_name: r.film_id for r in dim.collect()} == {"A": 1, "B": 2, "C": 3, "D": 4, "E": 5}
+
+
 def test_film_clusters_cover_every_scored_film_once(spark):
     view = report_view(spark, data_dir("sf0.01"))
     films = profiles.cluster_films(view, k=4)
