@@ -98,7 +98,7 @@ def span_hashes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     offsets = np.arange(ends[-1]) - np.repeat(starts, lengths)
     longest = int(lengths.max())
     powers = _SHORT_POWERS if longest <= len(_SHORT_POWERS) else _powers(longest)
-    return mix(np.add.reduceat(mix(codes[: ends[-1]].astype(np.uint64) + np.uint64(1)) * powers[offsets], starts))
+    return mix(np.add.reduceat((codes[: ends[-1]].astype(np.uint64) + np.uint64(1)) * powers[offsets], starts))
 
 
 def word_sequences(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
