@@ -9,8 +9,10 @@ In both cases the first few shingles in a global order are enough, and the
 order puts shingles that much of the corpus shares last.
 
 Sets in one list are first held against the list's most typical set only, which
-joins large groups of near copies without comparing all their members.  Then
-all pairs that are not yet connected and share enough keys are compared.
+joins large groups of near copies without comparing all their members.  Of the
+pairs that are not yet connected, those that share enough keys are compared,
+unless the shingles that no other set has, or the parities of the two sets,
+already rule a link out.
 Every link is decided by an exact count over both whole sets.
 """
 
@@ -32,6 +34,7 @@ _BLOCK_DOCUMENTS = 4096
 _KEYS_PER_BUCKET = 1 << 19
 _PAIRS_PER_CELL = 1_000
 _LARGEST_BOUNDARY = 200
+_CLASSES = 1024
 _KEYS = "key long, set long, size int"
 
 
@@ -52,6 +55,30 @@ def may_be_similar(percent: int, boundary: int) -> str:
             f" AND (GREATEST(a_size, b_size) <= {boundary} OR keys >= {overlap} - ({held_back}))")
 
 
+def most_overlap(percent: int, boundary: int) -> str:
+    """SQL for the most shingles that a set can have in common with any other set.
+
+    The shingles that a large set offers and that no other set has, ``shared``
+    being the rest of those it offers, are in no overlap.
+    """
+    return f"IF(size > {boundary}, shared + CEIL({percent} * size / 100) - 1, size)"
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether the set has an odd number of shingles in each of ``_CLASSES`` classes, as bits of 64-bit integers."""
+    odd = np.bincount((shingles % np.uint64(_CLASSES)).astype(np.int64), minlength=_CLASSES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_differ_little(percent: int) -> str:
+    """SQL that fails only for sets ``a`` and ``b`` whose parities differ in more classes than similar sets can.
+
+    Each such class has a shingle that only one of the two sets has.
+    """
+    differing = " + ".join(f"BIT_COUNT(a.parities[{i}] ^ b.parities[{i}])" for i in range(_CLASSES // 64))
+    return f"{100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
+
+
 def size_boundary(sizes: dict[int, int], percent: int, scan_cost: float = 3.0) -> int:
     """Largest size that offers pairs of shingles: where pairs to write and lists to scan cost least.
 
@@ -73,7 +100,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shingle_statistics(docs: DataFrame, common_share: float) -> DataFrame:
-    """Per document its id, set size and set id; one row per block also has the block's ``common`` shingles.
+    """Per document its id, set size, set id and parities; one row per block also has the block's ``common`` shingles.
 
     A shingle that at least ``common_share`` of all documents have reaches that
     share in some block, so none is missed.
@@ -87,7 +114,8 @@ def shingle_statistics(docs: DataFrame, common_share: float) -> DataFrame:
             return pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([common, *[None] * (len(ids) - 1)], pa.binary())], names=["doc", "size", "set", "common"])
+                pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
+                pa.array([common, *[None] * (len(ids) - 1)], pa.binary())], names=["doc", "size", "set", "parities", "common"])
 
         for batch in batches:
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist()), strict=True):
@@ -99,7 +127,7 @@ def shingle_statistics(docs: DataFrame, common_share: float) -> DataFrame:
         if ids:
             yield block()
 
-    return docs.mapInArrow(run, "doc long, size int, set long, common binary")
+    return docs.mapInArrow(run, "doc long, size int, set long, parities array<long>, common binary")
 
 
 def _offered_keys(shingles: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +201,8 @@ def similar_pairs(pairs: DataFrame, holders: DataFrame, texts: DataFrame, percen
     side = 1 + math.isqrt(pairs.count() // _PAIRS_PER_CELL)
     cell = (F.pmod("a", F.lit(side)) * side + F.pmod("b", F.lit(side))).alias("cell")
     placed = pairs.select(cell, "a", "b")
-    wanted = placed.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set")).distinct().join(holders, "set")
+    wanted = placed.select(F.col("cell").alias("at"), F.explode(F.array("a", "b")).alias("set")).distinct().join(
+        holders.select("set", "doc"), "set")
     needed = texts.join(wanted, "doc").select("at", "set", "text")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -217,7 +246,7 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     shared_keys(texts, common, percent, boundary, buckets).write.parquet(f"{folder}/keys")
     keys = spark.read.parquet(f"{folder}/keys")
     sets = keys.groupBy("set").agg(F.count("*").alias("shared"), F.first("size").alias("size")).checkpoint()
-    holders = counted.groupBy("set").agg(F.min("doc").alias("doc")).join(sets.select("set"), "set").checkpoint()
+    holders = counted.groupBy("set").agg(F.min("doc").alias("doc"), F.first("parities").alias("parities")).join(sets.select("set"), "set").checkpoint()
     possible = F.expr(may_be_similar(percent, boundary))
 
     typical = keys.join(sets.select("set", (F.col("shared") / F.col("size")).alias("share")), "set")
@@ -229,12 +258,15 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     links = similar_pairs(best, holders, texts, percent).checkpoint()
     merged = connected_components(_both_ways(links), sets.select("set"), "set")
 
-    placed = keys.join(merged, "set")
+    reach = F.expr(most_overlap(percent, boundary)).alias("reach")
+    placed = keys.join(merged.join(sets.select("set", reach), "set"), "set")
     open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    placed.join(open_keys, "key").write.parquet(f"{folder}/open")
+    placed.join(open_keys, "key").join(holders.select("set", "parities"), "set").write.parquet(f"{folder}/open")
     left = spark.read.parquet(f"{folder}/open")
     fits = F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.size < b.size OR a.size = b.size AND a.set < b.set)
-        AND 100 * a.size >= {percent} * b.size""")
+        AND 100 * a.size >= {percent} * b.size
+        AND {100 + percent} * LEAST(a.reach, b.reach) >= {percent} * (a.size + b.size)
+        AND {may_differ_little(percent)}""")
     rest = (
         left.alias("a").join(left.alias("b"), fits)
         .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"), F.col("a.size").alias("a_size"), F.col("b.size").alias("b_size"))
