@@ -11,8 +11,9 @@ order puts shingles that much of the corpus shares last.
 Sets in one list are first held against the list's most typical set only, which
 joins large groups of near copies without comparing all their members.  Of the
 pairs that are not yet connected, those that share enough keys are compared,
-unless the shingles that no other set has, or the parities of the two sets,
-already rule a link out.
+unless the shingles that no unconnected set has, or the parities of the two
+sets, already rule a link out.  Keys that exactly the same sets offer count as one
+key with a weight, so long near copies do not meet once per shingle.
 Every link is decided by an exact count over both whole sets.
 """
 
@@ -56,12 +57,12 @@ def may_be_similar(percent: int, boundary: int) -> str:
 
 
 def most_overlap(percent: int, boundary: int) -> str:
-    """SQL for the most shingles that a set can have in common with any other set.
+    """SQL for the most shingles that a set can have in common with a set that it isn't connected with.
 
-    The shingles that a large set offers and that no other set has, ``shared``
-    being the rest of those it offers, are in no overlap.
+    Of the shingles that a large set offers, only ``open`` ones are in such a
+    set; those that it doesn't offer may all be.
     """
-    return f"IF(size > {boundary}, shared + CEIL({percent} * size / 100) - 1, size)"
+    return f"IF(size > {boundary}, open + CEIL({percent} * size / 100) - 1, size)"
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
@@ -258,11 +259,14 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     links = similar_pairs(best, holders, texts, percent).checkpoint()
     merged = connected_components(_both_ways(links), sets.select("set"), "set")
 
-    reach = F.expr(most_overlap(percent, boundary)).alias("reach")
-    placed = keys.join(merged.join(sets.select("set", reach), "set"), "set")
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x < y").select("key")
-    placed.join(open_keys, "key").join(holders.select("set", "parities"), "set").write.parquet(f"{folder}/open")
-    left = spark.read.parquet(f"{folder}/open")
+    placed = keys.join(merged, "set")
+    open_keys = placed.groupBy("key").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.bit_xor(F.xxhash64("set")).alias("list")
+    ).filter("x < y").groupBy("list").agg(F.min("key").alias("key"), F.count("*").alias("weight")).select("key", "weight")
+    placed.join(open_keys, "key").write.parquet(f"{folder}/open")
+    unsettled = spark.read.parquet(f"{folder}/open")
+    bounds = unsettled.groupBy("set", "size").agg(F.sum("weight").alias("open")).select("set", F.expr(most_overlap(percent, boundary)).alias("reach"))
+    left = unsettled.join(bounds.join(holders.select("set", "parities"), "set"), "set")
     fits = F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.size < b.size OR a.size = b.size AND a.set < b.set)
         AND 100 * a.size >= {percent} * b.size
         AND {100 + percent} * LEAST(a.reach, b.reach) >= {percent} * (a.size + b.size)
@@ -270,7 +274,7 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     rest = (
         left.alias("a").join(left.alias("b"), fits)
         .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"), F.col("a.size").alias("a_size"), F.col("b.size").alias("b_size"))
-        .agg(F.count("*").alias("keys")).filter(possible).select("a", "b").checkpoint()
+        .agg(F.sum("a.weight").alias("keys")).filter(possible).select("a", "b").checkpoint()
     )
     every = links.unionByName(similar_pairs(rest, holders, texts, percent))
     components = connected_components(_both_ways(every), sets.select("set"), "set")
