@@ -57,10 +57,13 @@ def may_be_similar(percent: int, boundary: int) -> str:
 
 
 def most_overlap(percent: int, boundary: int) -> str:
-    """SQL for the most shingles that a set can have in common with a set that it isn't connected with.
+    """SQL for a number that a set reaches if it is similar to a smaller or equally large set that it isn't connected with.
 
-    Of the shingles that a large set offers, only ``open`` ones are in such a
-    set; those that it doesn't offer may all be.
+    The number is the overlap needed or more.  If the large set offers no shared
+    shingle that the other one holds back, all shared ones are ``open`` or not
+    offered.  If it does, the other one offers all that it has before those, so
+    it holds back at most as many shared ones as the large set doesn't offer.
+    For the smaller set of a pair this does not hold.
     """
     return f"IF(size > {boundary}, open + CEIL({percent} * size / 100) - 1, size)"
 
@@ -269,7 +272,7 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     left = unsettled.join(bounds.join(holders.select("set", "parities"), "set"), "set")
     fits = F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.size < b.size OR a.size = b.size AND a.set < b.set)
         AND 100 * a.size >= {percent} * b.size
-        AND {100 + percent} * LEAST(a.reach, b.reach) >= {percent} * (a.size + b.size)
+        AND {100 + percent} * b.reach >= {percent} * (a.size + b.size)
         AND {may_differ_little(percent)}""")
     rest = (
         left.alias("a").join(left.alias("b"), fits)

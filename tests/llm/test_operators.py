@@ -54,6 +54,27 @@ def test_similar_groups_match_brute_force(docs, empty):
     assert similarity_join.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_join_growing_and_shrinking_versions(spark):
+    rng, versions = random.Random(6), {}
+    for group in range(500):
+        text = [f"{group}w{i}" for i in range(rng.randint(60, 110))]
+        for number in range(12):
+            at, size = rng.randint(0, len(text)), rng.randint(3, 25)
+            text = text[:at] + [f"{group}v{number}w{i}" for i in range(size)] + text[at:] if rng.random() < 0.5 or len(text) < 50 else text[:at] + text[at + size :]
+            versions[12 * group + number] = text
+    sets = {d: {tuple(t[i : i + 5]) for i in range(max(1, len(t) - 4))} for d, t in versions.items()}
+    least = {d: d for d in sets}
+    for group in range(0, len(sets), 12):
+        members = range(group, group + 12)
+        for _ in members:
+            for a in members:
+                for b in members:
+                    if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                        least[a] = min(least[a], least[b])
+    rows = spark.createDataFrame([(d, " ".join(t)) for d, t in versions.items()], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similarity_join.similar_groups(rows).collect()} == least
+
+
 def test_packing_holds_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
