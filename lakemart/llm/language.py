@@ -70,7 +70,7 @@ class TextVectors:
         for text, group in zip(texts, groups, strict=True):
             for at in range(0, len(text or ""), _PIECE_CHARS):
                 part = self._symbols(text[at : at + _PIECE_CHARS])
-                if size + len(part) > _PIECE_CHARS or len(symbols) == _BLOCK_TEXTS:
+                if symbols and (size + len(part) > _PIECE_CHARS or len(symbols) == _BLOCK_TEXTS):
                     yield np.concatenate(symbols), np.concatenate(owners)
                     symbols, owners, size = [], [], 0
                 symbols.append(part)

@@ -218,6 +218,13 @@ def test_language_on_held_out_texts(spark, docs):
     assert language.with_language(docs, {}).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_language_of_a_very_long_first_text():
+    # with single spaces no character is dropped, so the piece with its edge marks is longer than a block
+    text = "a b " * (1 << 18) + "a"
+    sums = language.TextVectors(64).sums([text, "a b a"], [0, 1], 2)
+    assert sums[0] @ sums[1] > 0.9 * np.linalg.norm(sums[0]) * np.linalg.norm(sums[1]) > 0
+
+
 def test_mix_reaches_its_targets(spark, docs, empty):
     # shares of 5, 2 and 1 in 450: a stops at 200, and b and NULL share the other 250 by 2 and 1
     assert mixing.source_targets({"a": 100, None: 100, "b": 100}) == {"a": 200.0, "b": pytest.approx(500 / 3), None: pytest.approx(250 / 3)}
