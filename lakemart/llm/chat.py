@@ -1,10 +1,11 @@
 """Turn conversations into training windows with a loss mask, and read them back.
 
-A window is a run of whole turns that fits a token budget.  Prefix sums of the
-turns' tokens choose the runs.  Every window after the first starts with the
-conversation's system turn and the last turns of the window before, as far as
-the history budget allows; those repeats are context only, so each assistant
-text is learned from once.
+A window takes whole turns until the next one would exceed a token budget.
+Every window after the first starts with the conversation's system turn and the
+last turns of the window before, as far as the history budget allows; those
+repeats are context only, so each assistant text is learned from once.  The turn
+right before a window's first new one is repeated whenever both fit, however
+long it is, so that an answer is not learned without its prompt.
 
 A turn is written as ``<|turn|>role<|text|>text<|end|>``.  Control strings, of
 this template and of other common ones, get a backslash after their first
@@ -33,6 +34,35 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL_TAIL, "$1$2$3")
 
 
+def _window_starts(window_tokens: int, history_tokens: int) -> Column:
+    """The windows of a conversation with turn ``sizes`` and a ``system`` turn or NULL.
+
+    Each is a struct of its first new turn's ``number`` and of ``history``: turns
+    of the window before are repeated if at least so many tokens stand before them.
+    """
+    system = F.coalesce(F.col("system.tokens"), F.lit(0))
+
+    def history(done: Column, turn: Column) -> Column:
+        previous = F.get("sizes", turn["number"] - 2)
+        room = F.least(F.greatest(F.lit(history_tokens), previous["tokens"]), window_tokens - system - turn["tokens"])
+        first = F.greatest(F.element_at(done["starts"], -1)["number"], F.when(F.col("system").isNotNull(), 2).otherwise(1),
+                           turn["number"] - max(1, history_tokens // _MARK_TOKENS))
+        recent = F.slice("sizes", first, F.greatest(turn["number"] - first, F.lit(0)))
+        fitting = F.filter(recent, lambda t: t["before"] >= turn["before"] - room)
+        return F.coalesce(F.get(fitting, F.lit(0))["before"], turn["before"])
+
+    def add(done: Column, turn: Column) -> Column:
+        start = lambda h: F.struct(turn["number"].alias("number"), h.alias("history"))
+        opened = F.get(F.transform(F.array(history(done, turn)), lambda h: F.struct(
+            (system + turn["before"] - h + turn["tokens"]).alias("used"), F.array_append(done["starts"], start(h)).alias("starts"))), F.lit(0))
+        first = F.struct(turn["tokens"].alias("used"), F.array(start(F.lit(0).cast("long"))).alias("starts"))
+        longer = F.struct((done["used"] + turn["tokens"]).alias("used"), done["starts"].alias("starts"))
+        return F.when(turn["number"] == 1, first).when(done["used"] + turn["tokens"] <= window_tokens, longer).otherwise(opened)
+
+    none = F.struct(F.lit(0).cast("long").alias("used"), F.expr("CAST(array() AS array<struct<number: int, history: bigint>>)").alias("starts"))
+    return F.aggregate("sizes", none, add, lambda done: done["starts"])
+
+
 def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
                  text: str = "text", window_tokens: int = 2048, history_tokens: int = 256) -> DataFrame:
     """One row per window: ``text``, its ``loss`` spans and how many leading turns are ``repeated``.
@@ -42,37 +72,40 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     Tokens are words plus the turn's marks.  Loss spans are code point offsets
     of the assistant texts that are new in the window.
 
-    A window keeps to ``window_tokens`` unless a single turn, with the system
-    turn and the history budget, does not fit; that turn has a window of its own.
+    A window keeps to ``window_tokens`` unless a single turn does not fit with
+    the system turn; those two then are a window of their own.
     """
     clean = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("said"),
     ).withColumn("tokens", word_count(F.col("said")) + _MARK_TOKENS)
-    every = Window.partitionBy("conversation")
-    ordered = every.orderBy(F.col("turn").asc_nulls_last(), "role", "said")
+    ordered = Window.partitionBy("conversation").orderBy(F.col("turn").asc_nulls_last(), "role", "said")
     numbered = clean.withColumns({
         "number": F.row_number().over(ordered),
         "before": F.sum("tokens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens"),
-        "longest": F.max("tokens").over(every),
     })
     is_system = (F.col("number") == 1) & (F.col("role") == "system")
-    system = F.max(F.when(is_system, F.struct("tokens", "role", "said"))).over(every)
-    free = window_tokens - history_tokens - F.coalesce(F.col("system.tokens"), F.lit(0))
-    # a run that starts within one stride ends at most one turn later, which still fits
-    stride = F.greatest(free - F.col("longest"), F.lit(1))
-    placed = numbered.withColumn("system", system).withColumn("window", F.floor(F.col("before") / stride))
-    later = every.orderBy("window").rangeBetween(1, Window.unboundedFollowing)
-    linked = placed.withColumns({
-        "next": F.min(F.struct("window", F.col("before").alias("begins"))).over(later),
-        "leads": F.row_number().over(Window.partitionBy("conversation", "window").orderBy("number")) == 1,
-    })
-    is_history = F.col("next").isNotNull() & ~is_system & (F.col("before") >= F.col("next.begins") - history_tokens)
+    plans = numbered.groupBy("conversation").agg(
+        F.array_sort(F.collect_list(F.struct("number", "before", "tokens"))).alias("sizes"),
+        F.max(F.when(is_system, F.struct("tokens", "role", "said"))).alias("system"),
+    ).withColumn("starts", _window_starts(window_tokens, history_tokens)).select("conversation", F.struct(
+        "system", "starts", F.flatten(F.transform("starts", lambda s, i: F.array_repeat(i, (
+            F.coalesce(F.get("starts", i + 1)["number"], F.size("sizes") + 1) - s["number"]).cast("int")))).alias("windows")).alias("plan"))
+    # a join on equal ids leaves out the conversation without one
+    nameless = F.broadcast(plans.filter("conversation IS NULL").select(F.col("plan").alias("nameless")))
+    planned = numbered.join(plans, "conversation", "left").join(nameless, F.col("conversation").isNull(), "left")
+    of_plan = lambda name: F.coalesce(F.col(f"plan.{name}"), F.col(f"nameless.{name}"))
+    placed = planned.withColumn("window", F.get(of_plan("windows"), F.col("number") - 1).cast("long"))
+    linked = placed.select(
+        "conversation", "number", "role", "said", "before", "window", of_plan("system").alias("system"),
+        (F.get(of_plan("starts"), F.col("window").cast("int"))["number"] == F.col("number")).alias("leads"),
+        F.get(of_plan("starts"), F.col("window").cast("int") + 1)["history"].alias("history"))
+    is_history = F.col("history").isNotNull() & ~is_system & (F.col("before") >= F.col("history"))
     entry = lambda window, number, new, who, said: F.struct(
         window.alias("window"), number.alias("number"), F.lit(new).alias("new"), who.alias("role"), said.alias("said"))
     entries = F.array_compact(F.array(
         entry(F.col("window"), F.col("number"), True, F.col("role"), F.col("said")),
-        F.when(is_history, entry(F.col("next.window"), F.col("number"), False, F.col("role"), F.col("said"))),
+        F.when(is_history, entry(F.col("window") + 1, F.col("number"), False, F.col("role"), F.col("said"))),
         F.when(F.col("leads") & (F.col("number") > 1) & (F.col("window") > 0) & F.col("system").isNotNull(),
                entry(F.col("window"), F.lit(0), False, F.col("system.role"), F.col("system.said"))),
     ))

@@ -205,6 +205,19 @@ def test_chat_windows_round_trip(spark):
     assert read[None].learned == []
 
 
+def test_chat_windows_are_filled(spark):
+    # Made-up turns of given lengths.
+    sizes = {1: [5, 1000, 900], 2: [1000, 900, 10, 1000, 900], 3: [1800, 100, 1800, 100], 4: [10, 3000, 10, 10], None: [1000, 900]}
+    turns = [(c, i, ["user", "assistant"][i % 2] if c != 1 else ["system", "user", "assistant"][i], "w " * n) for c, ns in sizes.items() for i, n in enumerate(ns)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got = collections.defaultdict(list)
+    for r in chat.chat_windows(rows).orderBy("conv_id", "window").collect():
+        got[r.conv_id].append((r.repeated, [len(re.findall(r"\bw\b", part)) for part in r.text.split("<|end|>")[:-1]]))
+    assert got == {
+        1: [(0, [5, 1000, 900])], None: [(0, [1000, 900])], 2: [(0, [1000, 900, 10]), (1, [10, 1000, 900])],
+        3: [(0, [1800, 100]), (1, [100, 1800, 100])], 4: [(0, [10]), (0, [3000]), (0, [10, 10])]}
+
+
 def test_language_on_held_out_texts(spark, docs):
     rng = random.Random(4)
     rows = [(i, _text(rng, 40, ["abcdeg", "abcdrs"][i % 2]), ["xx", "yy"][i % 2]) for i in range(400)]
