@@ -3,8 +3,8 @@
 E-mail addresses, IP addresses, card numbers and phone numbers that the fixed
 patterns find are the seeds.  The words next to them become context patterns.
 A context is trusted as far as its word, wherever it occurs in the corpus,
-stands next to known personal data.  An unknown word that looks like an
-identifier is scored by its contexts, and what it scores raises the trust in
+stands next to known personal data.  An unknown word or row of digit groups that
+looks like an identifier is scored by its contexts, and what it scores raises the trust in
 its other contexts in the next round.  Confident finds join the seeds.
 
 Everything runs on built-in expressions.  Positions are code points, ends
@@ -30,6 +30,8 @@ PATTERNS = {
 }
 KINDS = tuple(PATTERNS)
 _FROM_FIRST_DIGIT = r"[0-9@][^\x20\x09-\x0D]*+"
+_DIGIT_GROUPS = r"(?<![^\s\p{Punct}])\(?[0-9]++(?:(?:\)?\x20?\(?|[.-])[0-9]++(?![^\s\p{Punct}]))++"
+_MOST_DIGITS = 19
 _CONTEXT_CHARS = 64
 _SPACES = "\t\n\x0b\f\r"
 _KEY = ["_text_hash", "_text_check"]
@@ -92,9 +94,11 @@ def _before(text: Column, start: Column) -> Column:
 
 
 def _unknown_spans(text: Column, known: Column) -> Column:
-    """Words with an @ or at least four digits that no known span touches, without closing punctuation.
+    """What may be an identifier and no known span touches, without closing punctuation.
 
-    Of what stands before a word's first digit or @, the last ``_CONTEXT_CHARS`` characters count.
+    That is every word with an @ or at least four digits, and every row of digit
+    groups with single spaces, brackets, hyphens or dots between them that has
+    at least four digits and no more than the longest known kind.  Of what stands before a word's first digit or @, the last ``_CONTEXT_CHARS`` characters count.
     """
     ahead = lambda s: F.substring_index(_spaced(_before(text, s["start"])), " ", -1)
     whole = F.transform(_spans(text, _FROM_FIRST_DIGIT, _has_digit(text) | text.contains("@")), lambda s: F.struct(
@@ -104,7 +108,11 @@ def _unknown_spans(text: Column, known: Column) -> Column:
     ended = F.transform(bare, lambda s: F.struct(
         s["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), (s["start"] + F.length(s["value"])).alias("end"),
         F.lit(None).cast("string").alias("kind"), s["value"].alias("value")))
-    return F.filter(ended, lambda s: s["value"].rlike("@|(?:[0-9][^0-9]*+){4}") & ~F.exists(
+    rows = F.transform(_spans(text, _DIGIT_GROUPS, _has_digit(text)), lambda s: F.struct(
+        s["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), s["end"].alias("end"),
+        F.lit(None).cast("string").alias("kind"), s["value"].alias("value")))
+    spaced = F.filter(rows, lambda s: s["value"].contains(" ") & (F.regexp_count(s["value"], F.lit("[0-9]")) <= _MOST_DIGITS))
+    return F.filter(F.concat(ended, spaced), lambda s: s["value"].rlike("@|(?:[0-9][^0-9]*+){4}") & ~F.exists(
         known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
 
 
@@ -156,8 +164,11 @@ def discover_identifiers(texts: DataFrame, rounds: int = 3, smoothing: float = 5
             "side", "word", "count", "kind", (F.col("times") * F.col("score")).alias("weight")))
     best = scores.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).filter(F.col("best.score") >= least_score)
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("best.kind")).cast("int") - 1
-    return places.filter("kind IS NULL").join(best, "value").groupBy(*_KEY).agg(F.collect_set(F.struct(
+    found = places.filter("kind IS NULL").join(best, "value").groupBy(*_KEY).agg(F.collect_set(F.struct(
         "start", rank.alias("rank"), "end", F.col("best.kind").alias("kind"), "value")).alias("added"))
+    # a word inside a row of digit groups that was found as a whole is no find of its own
+    return found.withColumn("added", F.filter("added", lambda s: ~F.exists("added", lambda o: (
+        o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"]))))
 
 
 def find_private_data(docs: DataFrame, text: str = "text", **options) -> DataFrame:

@@ -148,6 +148,16 @@ def test_private_data_base_spans_masks_and_discoveries(spark, empty):
     assert private_data.find_private_data(empty).count() == 0
 
 
+def test_identifiers_written_with_spaces_are_found_whole(spark):
+    # Made-up phone numbers.
+    texts = [f"word phone: +1 234 555 {1000 + i} end" for i in range(60)]
+    wanted = {"my phone: 234 555 7712 stop": "234 555 7712", "a phone: (234) 555-7713, yes": "(234) 555-7713", "b phone: 234 555 7714 end": "234 555 7714",
+              "c phone: 2345557715 12x": "2345557715", "sizes 12 345 6789 here": None, "d phone: " + "12 " * 5000: None}
+    rows = spark.createDataFrame(list(enumerate([*texts, *wanted])), "doc_id long, text string")
+    got = {r.text: [(s.kind, s.value, r.text[s.start : s.end]) for s in r.private_spans] for r in private_data.find_private_data(rows).collect()}
+    assert {t: got[t] for t in wanted} == {t: [("phone", v, v)] if v else [] for t, v in wanted.items()}
+
+
 def test_repeated_passages_go_once(spark, empty):
     passage = "This sentence has exactly seven words here. Another sentence follows it right after that."
     texts = [f"First. {passage} Own ending words stand here.", f"Quite another start stands here. {passage} Bye.", "Short one. Short one.", None, ""]
