@@ -34,6 +34,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL_TAIL, "$1$2$3")
 
 
+def estimated_tokens(text: Column) -> Column:
+    """About how many tokens a subword tokenizer makes of ``text``: at least one a word.
+
+    Four characters count as a token, and so do two bytes that UTF-8 needs
+    beyond one a character, as scripts other than Latin take more tokens.
+    """
+    length = F.length(text)
+    return F.greatest(word_count(text), F.ceil(length / 4 + (F.octet_length(text) - length) / 2))
+
+
 def _window_starts(window_tokens: int, history_tokens: int) -> Column:
     """The windows of a conversation with turn ``sizes`` and a ``system`` turn or NULL.
 
@@ -69,7 +79,7 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
     Turns go by number, NULL last; equal numbers by role and text.  NULL roles
     and texts are empty.  Rows with a NULL conversation form one conversation.
-    Tokens are words plus the turn's marks.  Loss spans are code point offsets
+    Tokens are estimated, plus the turn's marks.  Loss spans are code point offsets
     of the assistant texts that are new in the window.
 
     A window keeps to ``window_tokens`` unless a single turn does not fit with
@@ -78,7 +88,7 @@ def chat_windows(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
     clean = turns.select(
         F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
         F.coalesce(F.col(role).cast("string"), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("said"),
-    ).withColumn("tokens", word_count(F.col("said")) + _MARK_TOKENS)
+    ).withColumn("tokens", estimated_tokens(F.col("said")) + _MARK_TOKENS)
     ordered = Window.partitionBy("conversation").orderBy(F.col("turn").asc_nulls_last(), "role", "said")
     numbered = clean.withColumns({
         "number": F.row_number().over(ordered),

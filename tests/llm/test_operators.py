@@ -228,6 +228,14 @@ def test_chat_windows_are_filled(spark):
         3: [(0, [1800, 100]), (1, [100, 1800, 100])], 4: [(0, [10]), (0, [3000]), (0, [10, 10])]}
 
 
+def test_chat_windows_count_long_words_and_scripts_without_spaces(spark):
+    # Made-up turns: each text is one word or a few, but many tokens.
+    turns = [(c, i, ["user", "assistant"][i % 2], text) for c, text in enumerate(["\u6c34" * 1000, "internationalization " * 250]) for i in range(4)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.chat_windows(rows).groupBy("conv_id").count().collect()
+    assert {r.conv_id: r["count"] for r in windows} == {0: 4, 1: 4}
+
+
 def test_language_on_held_out_texts(spark, docs):
     rng = random.Random(4)
     rows = [(i, _text(rng, 40, ["abcdeg", "abcdrs"][i % 2]), ["xx", "yy"][i % 2]) for i in range(400)]
