@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm import language, mixing, packing, private_data, quality, repeated_text, similarity_join, url_filter
+from lakemart.llm import (
+    byte_pairs,
+    language,
+    lexical_search,
+    mixing,
+    packing,
+    private_data,
+    quality,
+    repeated_text,
+    similarity_join,
+    token_alignment,
+    url_filter,
+)
 from lakemart.session import table_path
 
 
@@ -15,9 +27,9 @@ def _read(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFra
     return spark.read.parquet(table_path(sf_dir, table))
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The word tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """The word tokenizer, or another file, in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,3 +73,19 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document go into a mix with fixed source weights."""
     return mixing.mixed_documents_report(_read(spark, sf_dir))
+
+
+def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many byte-level tokens every document has, with digests of their ids and of the decoded text."""
+    return byte_pairs.encoding_report(_read(spark, sf_dir), tokenizer_file(name="byte_bpe_50k.tiktoken"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_search(_read(spark, sf_dir), _read(spark, sf_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how common their links are."""
+    return token_alignment.alignment_report(
+        _read(spark, sf_dir), tokenizer_file(name="byte_bpe_50k.json"), tokenizer_file(name="piece_bpe_32k.model"))
