@@ -3,14 +3,14 @@
 Words are encoded by Spark's own functions.  A word is a string with one
 character per token, at first one per byte.  Each step of a fold looks up all
 neighbouring pairs in a literal map of merges, takes the merge with the lowest
-rank and applies it wherever the pair stands.  Every distinct word of a block of
-documents is encoded once.
+rank and applies it wherever the pair stands.  Every distinct word is encoded once.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -21,10 +21,13 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.llm.pieces import list_array, piece_blocks
+from lakemart.llm.pieces import blocks, list_array
+from lakemart.session import fresh_folder
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONGEST_WORD = 256
+# No word reaches over a single space between other characters.
+_BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 _FIRST_CHARACTER = 256
 _BUCKETS = 1 << 14
 _DONE = "!"
@@ -87,6 +90,23 @@ def word_encoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     return encode
 
 
+def _word_blocks(docs: DataFrame, document: str, text: str) -> DataFrame:
+    """Blocks of documents with the positions of their words among the block's distinct words."""
+    id_type = docs.schema[document].dataType.simpleString()
+    words = regex.compile(WORDS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, _BETWEEN_WORDS.split):
+            found = block.cut(words.findall)
+            yield pa.RecordBatch.from_arrays([
+                list_array(found.documents, [len(found.counts)]), list_array(pa.array(found.counts), [len(found.counts)]),
+                list_array(pa.array(found.codes), [len(found.codes)]), list_array(pa.array(found.pieces, pa.string()), [len(found.pieces)])],
+                names=["documents", "counts", "codes", "words"])
+
+    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(
+        run, f"documents array<{id_type}>, counts array<bigint>, codes array<int>, words array<string>")
+
+
 def encode_documents(docs: DataFrame, ranks_file: str, document: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``token_ids``, as the tiktoken library would give them.
 
@@ -94,28 +114,41 @@ def encode_documents(docs: DataFrame, ranks_file: str, document: str = "doc_id",
     names in a text are ordinary text.  Words of more than ``LONGEST_WORD``
     bytes, such as long runs of one sign, are left to the library, as the fold
     would take too long.  Other columns of ``docs`` play no part.
+
+    Every distinct word of all documents is encoded once.  It comes from and
+    goes back to blocks of 32 million characters, not single documents, so
+    even the most frequent word has few places.
     """
-    words = regex.compile(WORDS)
-    blocks = piece_blocks(docs, words.findall, document, text)
-    encode = word_encoder(read_ranks(ranks_file))
-    encoded = blocks.withColumn("pieces", F.transform("pieces", lambda word: F.struct(
-        F.when(F.octet_length(word) > LONGEST_WORD, word).alias("long"),
-        F.when(F.octet_length(word) <= LONGEST_WORD, encode(word)).alias("ids"))))
+    spark = docs.sparkSession
+    folder = fresh_folder(spark, "words")
+    _word_blocks(docs, document, text).withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
+    held = spark.read.parquet(folder)
+    places = held.select("block", F.posexplode("words").alias("place", "word")).groupBy("word").agg(
+        F.collect_list(F.struct("block", "place")).alias("places"))
+    short = F.octet_length("word") <= LONGEST_WORD
+    encoded = places.select("places", F.when(~short, F.col("word")).alias("long"), F.when(short, word_encoder(read_ranks(ranks_file))(F.col("word"))).alias("ids"))
+    answers = encoded.select(F.explode("places").alias("p"), "long", "ids").groupBy("p.block").agg(
+        F.collect_list(F.struct("p.place", "long", "ids")).alias("answer"))
+    answered = held.drop("words").join(answers, "block", "left").select(
+        "documents", "counts", "codes", *[F.col("answer")[name].alias(name) for name in ("place", "long", "ids")])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = None
         for batch in batches:
             for row in range(batch.num_rows):
-                documents, counts, codes, pieces = (batch.column(i)[row] for i in range(4))
-                long, ids = pieces.values.field("long"), pieces.values.field("ids")
+                documents, counts, codes, place, long, ids = (batch.column(i)[row].values for i in range(6))
+                if place is None:
+                    place, long, ids = pa.array([], pa.int32()), pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
                 if long.null_count < len(long):
                     library = library or tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
                     ids = pa.array([library.encode_ordinary(word) if word is not None else known
                                     for word, known in zip(long.to_pylist(), ids.to_pylist(), strict=True)], pa.list_(pa.int32()))
-                yield from _documents(documents.values, counts.values.to_numpy(), np.frombuffer(codes.as_py(), np.int32), ids)
+                at = np.empty(len(place), np.int32)
+                at[place.to_numpy()] = np.arange(len(place))
+                yield from _documents(documents, counts.to_numpy(), at[codes.to_numpy()], ids)
 
     id_type = docs.schema[document].dataType.simpleString()
-    return encoded.mapInArrow(assemble, f"`{document}` {id_type}, token_ids array<int>")
+    return answered.mapInArrow(assemble, f"`{document}` {id_type}, token_ids array<int>")
 
 
 def _documents(documents: pa.Array, counts: np.ndarray, codes: np.ndarray, ids: pa.ListArray) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _BLOCK_CHARS = 1 << 25
 
@@ -18,43 +17,63 @@ def list_array(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), values)
 
 
-def piece_blocks(docs: DataFrame, split: Callable[[str], list[str]], document: str = "doc_id", text: str = "text") -> DataFrame:
-    """Blocks of documents: their ids in ``documents``, ``counts`` of pieces, ``codes`` and the distinct ``pieces``.
+def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all runs of ``sizes`` whole numbers from ``starts``, one run after another."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
-    ``split`` cuts a text into pieces; a NULL text is an empty one.  ``codes``
-    holds a 32-bit position in ``pieces`` for every piece of every document in
-    order.  A block ends with the text that reaches 32 million characters, or
-    with its task, so nothing is shuffled.
+
+class _Numbers(defaultdict):
+    """Numbers new keys from 0 as they are asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+    def of(self, keys: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int32, len(keys))
+
+
+@dataclass
+class Block:
+    """Ids of documents, how many pieces each has, and for every piece its position among the distinct ``pieces``."""
+
+    documents: pa.Array
+    counts: np.ndarray
+    codes: np.ndarray
+    pieces: list[str]
+
+    def cut(self, split: Callable[[str], list[str]]) -> Block:
+        """The block with every piece cut further."""
+        numbers = _Numbers()
+        parts = [numbers.of(split(piece)) for piece in self.pieces]
+        sizes = np.array([len(p) for p in parts], np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes[self.codes])])
+        last = np.cumsum(self.counts)
+        codes = np.concatenate([np.empty(0, np.int32), *parts])[runs((np.cumsum(sizes) - sizes)[self.codes], sizes[self.codes])]
+        return Block(self.documents, ends[last] - ends[last - self.counts], codes, list(numbers))
+
+
+def blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]]) -> Iterator[Block]:
+    """Blocks of the documents in batches of ids and texts; ``split`` cuts a text into pieces, and NULL is an empty text.
+
+    A block ends with the text that reaches 32 million characters, or with its task.
     """
-    id_type = docs.schema[document].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block() -> pa.RecordBatch:
-            held = pa.chunked_array(ids).combine_chunks()
-            return pa.RecordBatch.from_arrays([
-                list_array(held, [len(held)]), pa.array([[len(c) for c in codes]], pa.list_(pa.int32())),
-                pa.array([np.concatenate(codes).tobytes()], pa.binary()), pa.array([list(index)], pa.list_(pa.string()))],
-                names=["documents", "counts", "codes", "pieces"])
-
-        ids, codes, size = [], [], 0
-        index: defaultdict[str, int] = defaultdict()
-        index.default_factory = index.__len__
-        for batch in batches:
-            start = 0
-            for place, value in enumerate(batch.column(1), 1):
-                content = value.as_py() or ""
-                found = split(content)
-                codes.append(np.fromiter(map(index.__getitem__, found), np.int32, len(found)))
-                size += len(content)
-                if size >= _BLOCK_CHARS:
-                    ids.append(batch.column(0).slice(start, place - start))
-                    yield block()
-                    ids, codes, size, start = [], [], 0, place
-                    index.clear()
-            if start < batch.num_rows:
-                ids.append(batch.column(0).slice(start))
-        if ids:
-            yield block()
-
-    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(
-        run, f"documents array<{id_type}>, counts array<int>, codes binary, pieces array<string>")
+    ids, codes, numbers, size = [], [], _Numbers(), 0
+
+    def block() -> Block:
+        return Block(pa.chunked_array(ids).combine_chunks(), np.array([len(c) for c in codes], np.int64), np.concatenate(codes), list(numbers))
+
+    for batch in batches:
+        start = 0
+        for place, value in enumerate(batch.column(1), 1):
+            text = value.as_py() or ""
+            codes.append(numbers.of(split(text)))
+            size += len(text)
+            if size >= _BLOCK_CHARS:
+                ids.append(batch.column(0).slice(start, place - start))
+                yield block()
+                ids, codes, numbers, size, start = [], [], _Numbers(), 0, place
+        if start < batch.num_rows:
+            ids.append(batch.column(0).slice(start))
+    if ids:
+        yield block()

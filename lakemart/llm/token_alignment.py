@@ -23,11 +23,12 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.llm.pieces import list_array, piece_blocks
+from lakemart.llm.pieces import blocks, list_array, runs
 from lakemart.session import fresh_folder
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _WORDS_PER_STEP = 1 << 19
+_CHARS_PER_STEP = 1 << 17
 _B_IDS = 1 << 24
 
 
@@ -144,6 +145,21 @@ def align_words(words: list[str], pair: TokenizerPair) -> Alignment:
     return _linked(len(words), right, a, b, np.searchsorted(cuts, a.decoded), np.searchsorted(cuts, b.decoded), len(cuts))
 
 
+def align_all(words: list[str], pair: TokenizerPair) -> Alignment:
+    """Align the words some at a time, as the libraries' results take far more memory than what is kept."""
+    parts, first, size = [], 0, 0
+    for place, word in enumerate(words, 1):
+        size += len(word)
+        if size >= _CHARS_PER_STEP or place == len(words):
+            parts.append(align_words(words[first:place], pair))
+            first, size = place, 0
+    if not parts:
+        parts = [align_words([], pair)]
+    one = {name: np.concatenate([getattr(p, name) for p in parts]) for name in ("n_a", "n_b", "n_groups", "n_links", "pairs", "times")}
+    links = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.links) for p in parts]))])
+    return Alignment(**one, links=links, groups=[g for p in parts for g in p.groups])
+
+
 def _linked(count: int, right: np.ndarray, a: Tokens, b: Tokens, a_group: np.ndarray, b_group: np.ndarray, groups: int) -> Alignment:
     word_of_a = np.repeat(right, a.counts)
     word_of_group = word_of_a[np.searchsorted(a_group, np.arange(groups))]
@@ -196,7 +212,7 @@ def _document_pairs(codes: np.ndarray, counts: np.ndarray, words: Alignment) ->
         held = np.unique(owner * len(words.groups) + codes[begin:ends[last - 1]])
         word = held % len(words.groups)
         sizes = words.links[word + 1] - words.links[word]
-        at = np.repeat(words.links[word] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at = runs(words.links[word], sizes)
         met = np.unique(np.repeat(held // len(words.groups), sizes) * len(pairs) + place[at]) if len(pairs) else at
         found += np.bincount(met % max(1, len(pairs)), minlength=len(pairs))
         first = last
@@ -206,32 +222,30 @@ def _document_pairs(codes: np.ndarray, counts: np.ndarray, words: Alignment) ->
 def _aligned_blocks(docs: DataFrame, pair: TokenizerPair, document: str, text: str) -> DataFrame:
     """Per block the documents' figures, their words, the words' links and the documents that have each pair of ids."""
     id_type = docs.schema[document].dataType.simpleString()
+    split = pair.splitter()
     figures = ["n_a", "n_b", "n_groups", "n_links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in batches:
-            for row in range(batch.num_rows):
-                documents, counts, codes, pieces = (batch.column(i)[row] for i in range(4))
-                counts, codes = counts.values.to_numpy().astype(np.int64), np.frombuffer(codes.as_py(), np.int32)
-                words = align_words(pieces.as_py(), pair)
-                wrong = _per_document(np.array([g is None for g in words.groups], np.int64), codes, counts) > 0
-                codes, counts = codes[np.repeat(~wrong, counts)], np.where(wrong, 0, counts)
-                sums = [_per_document(getattr(words, name), codes, counts) for name in figures]
-                ends = np.cumsum(counts).tolist()
-                digests = [hashlib.sha256(";".join([words.groups[c] for c in codes[begin:end].tolist()]).encode()).hexdigest() if end > begin else ""
-                           for begin, end in zip([0, *ends], ends, strict=False)]
-                pairs, place, found = _document_pairs(codes, counts, words)
-                yield pa.RecordBatch.from_arrays([
-                    list_array(documents.values, [len(counts)]), *[pa.array([s], pa.list_(pa.int64())) for s in sums],
-                    pa.array([digests], pa.list_(pa.string())), *[pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (
-                        counts, codes, np.diff(words.links), place, words.times)],
-                    pa.array([pairs], pa.list_(pa.int64())), pa.array([found], pa.list_(pa.int64()))],
-                    names=["documents", *figures, "digests", "counts", "codes", "links", "places", "times", "pairs", "found"])
-
-    return piece_blocks(docs, pair.splitter(), document, text).mapInArrow(run, f"""documents array<{id_type}>,
-        {", ".join(f"{name} array<bigint>" for name in figures)}, digests array<string>, counts binary, codes binary, links binary,
-        places binary, times binary, pairs array<bigint>, found array<bigint>""")
+        for block in blocks(batches, split):
+            words = align_all(block.pieces, pair)
+            wrong = _per_document(np.array([g is None for g in words.groups], np.int64), block.codes, block.counts) > 0
+            codes, counts = block.codes[np.repeat(~wrong, block.counts)], np.where(wrong, 0, block.counts)
+            sums = [_per_document(getattr(words, name), codes, counts) for name in figures]
+            ends = np.cumsum(counts).tolist()
+            digests = [hashlib.sha256(";".join([words.groups[c] for c in codes[begin:end].tolist()]).encode()).hexdigest() if end > begin else ""
+                       for begin, end in zip([0, *ends], ends, strict=False)]
+            pairs, place, found = _document_pairs(codes, counts, words)
+            yield pa.RecordBatch.from_arrays([
+                list_array(block.documents, [len(counts)]), *[list_array(pa.array(s), [len(s)]) for s in sums],
+                pa.array([digests], pa.list_(pa.string())), *[list_array(pa.array(x.astype(np.int32)), [len(x)]) for x in (
+                    counts, codes, np.diff(words.links), place, words.times)],
+                list_array(pa.array(pairs), [len(pairs)]), list_array(pa.array(found), [len(found)])],
+                names=["documents", *figures, "digests", "counts", "codes", "links", "places", "times", "pairs", "found"])
+
+    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(run, f"""documents array<{id_type}>,
+        {", ".join(f"{name} array<bigint>" for name in figures)}, digests array<string>, counts array<int>, codes array<int>, links array<int>,
+        places array<int>, times array<int>, pairs array<bigint>, found array<bigint>""")
 
 
 def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, document: str = "doc_id", text: str = "text") -> DataFrame:
@@ -241,20 +255,19 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, documen
     tokenizer doesn't give back byte by byte.
     """
     pair = TokenizerPair(byte_level_file, piece_file)
+    split = pair.splitter()
     id_type = docs.schema[document].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in batches:
-            for row in range(batch.num_rows):
-                documents, counts, codes, pieces = (batch.column(i)[row] for i in range(4))
-                known = align_words(pieces.as_py(), pair).groups
-                ends = np.cumsum(counts.values.to_numpy()).tolist()
-                texts = ([known[c] for c in np.frombuffer(codes.as_py(), np.int32)[begin:end]] for begin, end in zip([0, *ends], ends, strict=False))
-                yield pa.RecordBatch.from_arrays(
-                    [documents.values, pa.array(["" if None in found else ";".join(found) for found in texts], pa.string())], names=["document", "groups"])
+        for block in blocks(batches, split):
+            known = align_all(block.pieces, pair).groups
+            ends = np.cumsum(block.counts).tolist()
+            texts = ([known[c] for c in block.codes[begin:end]] for begin, end in zip([0, *ends], ends, strict=False))
+            yield pa.RecordBatch.from_arrays(
+                [block.documents, pa.array(["" if None in found else ";".join(found) for found in texts], pa.string())], names=["document", "groups"])
 
-    return piece_blocks(docs, pair.splitter(), document, text).mapInArrow(run, f"`{document}` {id_type}, groups string")
+    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(run, f"`{document}` {id_type}, groups string")
 
 
 def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str, document: str = "doc_id", text: str = "text") -> DataFrame:
@@ -285,7 +298,7 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str, doc
         for batch in batches:
             for row in range(batch.num_rows):
                 shown = [batch.column(i)[row].values for i in range(6)]
-                counts, codes, links, places, times = (np.frombuffer(batch.column(i)[row].as_py(), np.int32) for i in range(6, 11))
+                counts, codes, links, places, times = (batch.column(i)[row].values.to_numpy() for i in range(6, 11))
                 word = np.repeat(np.arange(len(links)), links)
                 sums = []
                 for column in (12, 11):
