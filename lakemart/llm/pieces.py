@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_BLOCK_CHARS = 1 << 25
+BLOCK_CHARS = 1 << 25
 
 
 def list_array(values: pa.Array, counts: np.ndarray) -> pa.ListArray:
@@ -53,10 +53,10 @@ class Block:
         return Block(self.documents, ends[last] - ends[last - self.counts], codes, list(numbers))
 
 
-def blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]]) -> Iterator[Block]:
+def blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], block_chars: int = BLOCK_CHARS) -> Iterator[Block]:
     """Blocks of the documents in batches of ids and texts; ``split`` cuts a text into pieces, and NULL is an empty text.
 
-    A block ends with the text that reaches 32 million characters, or with its task.
+    A block ends with the text that reaches ``block_chars`` characters, or with its task.
     """
     ids, codes, numbers, size = [], [], _Numbers(), 0
 
@@ -69,7 +69,7 @@ def blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]])
             text = value.as_py() or ""
             codes.append(numbers.of(split(text)))
             size += len(text)
-            if size >= _BLOCK_CHARS:
+            if size >= block_chars:
                 ids.append(batch.column(0).slice(start, place - start))
                 yield block()
                 ids, codes, numbers, size, start = [], [], _Numbers(), 0, place

@@ -29,6 +29,7 @@ from lakemart.session import fresh_folder
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _WORDS_PER_STEP = 1 << 19
 _CHARS_PER_STEP = 1 << 17
+_BLOCK_CHARS = 1 << 24
 _B_IDS = 1 << 24
 
 
@@ -200,6 +201,12 @@ def _per_document(values: np.ndarray, codes: np.ndarray, counts: np.ndarray) ->
     return sums[ends] - sums[ends - counts]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct whole numbers from 0 in ``values``, which get sorted; faster than numpy's hashing for many different ones."""
+    values.sort()
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _document_pairs(codes: np.ndarray, counts: np.ndarray, words: Alignment) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The block's distinct pairs, where each link's pair stands among them, and how many documents have each."""
     pairs, place = np.unique(words.pairs, return_inverse=True)
@@ -209,11 +216,11 @@ def _document_pairs(codes: np.ndarray, counts: np.ndarray, words: Alignment) ->
         begin = ends[first] - counts[first]
         last = max(first + 1, int(np.searchsorted(ends, begin + _WORDS_PER_STEP)))
         owner = np.repeat(np.arange(last - first), counts[first:last])
-        held = np.unique(owner * len(words.groups) + codes[begin:ends[last - 1]])
+        held = _distinct(owner * len(words.groups) + codes[begin:ends[last - 1]])
         word = held % len(words.groups)
         sizes = words.links[word + 1] - words.links[word]
         at = runs(words.links[word], sizes)
-        met = np.unique(np.repeat(held // len(words.groups), sizes) * len(pairs) + place[at]) if len(pairs) else at
+        met = _distinct(np.repeat(held // len(words.groups), sizes) * len(pairs) + place[at]) if len(pairs) else at
         found += np.bincount(met % max(1, len(pairs)), minlength=len(pairs))
         first = last
     return pairs, place, found
@@ -227,7 +234,7 @@ def _aligned_blocks(docs: DataFrame, pair: TokenizerPair, document: str, text: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for block in blocks(batches, split):
+        for block in blocks(batches, split, _BLOCK_CHARS):
             words = align_all(block.pieces, pair)
             wrong = _per_document(np.array([g is None for g in words.groups], np.int64), block.codes, block.counts) > 0
             codes, counts = block.codes[np.repeat(~wrong, block.counts)], np.where(wrong, 0, block.counts)
@@ -260,7 +267,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, documen
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for block in blocks(batches, split):
+        for block in blocks(batches, split, _BLOCK_CHARS):
             known = align_all(block.pieces, pair).groups
             ends = np.cumsum(block.counts).tolist()
             texts = ([known[c] for c in block.codes[begin:end]] for begin, end in zip([0, *ends], ends, strict=False))
