@@ -16,6 +16,7 @@ from lakemart.functions.columns import (
     parse_integer,
     recode,
     recode_sex,
+    release_date_year,
     without_marker,
 )
 from lakemart.functions.text import normalize_title, title_normal_form
@@ -36,6 +37,7 @@ __all__ = [
     "parse_integer",
     "recode",
     "recode_sex",
+    "release_date_year",
     "title_normal_form",
     "without_marker",
 ]

@@ -37,6 +37,12 @@ def parse_decimal(c: str | Column) -> Column:
     return F.regexp_extract(_col(c), PLAIN_DECIMAL, 1).try_cast(T.DoubleType())
 
 
+def release_date_year(date: str | Column) -> Column:
+    """The year of a valid ``YYYY-MM-DD`` date as int, else NULL."""
+    text = F.regexp_extract(_col(date), r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", 0)
+    return F.year(text.try_cast(T.DateType()))
+
+
 def is_bad_number(c: str | Column, decimal: bool = False, marker: str = NULL_MARKER) -> Column:
     """True when a raw value is present (not NULL, not the marker) but not a plain number."""
     col = _col(c)

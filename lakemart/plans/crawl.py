@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.graph import connected_components, directed_edges, shortest_hops, undirected_edges
 from lakemart.schemas import HORROR_GENRE_ID
-from lakemart.sources.landing import response_records
+from lakemart.sources.landing import PARSED, parse_responses, response_records
 
 DEFAULT_SEEDS = (1,)
 
@@ -50,3 +50,27 @@ def similar_crawl_frontier(records: DataFrame, pages: DataFrame, genre_id: int =
         .join(requested, "film_ref", "left_anti")
         .select("film_ref", "times_seen")
     )
+
+
+def next_crawl_requests(records: DataFrame, pages: DataFrame, genre_id: int = HORROR_GENRE_ID) -> DataFrame:
+    """Every similar-films page to request next: ``seed_ref``, ``page`` and the ``reason``.
+
+    'retry': the page was requested, but no response to it can be used.
+    'missing': the page was never requested, though a usable response says
+    that the seed has so many pages.  'new': the first page of a horror film
+    that was seen in a list but never requested itself.
+    """
+    usable = (F.col("status_code") == 200) & F.col(f"{PARSED}.results").isNotNull()
+    responses = parse_responses(pages).select(
+        "seed_ref", "page", usable.alias("usable"), F.when(usable, F.col(f"{PARSED}.total_pages")).alias("total_pages"))
+    requested = responses.groupBy("seed_ref", "page").agg(
+        F.max(F.coalesce("usable", F.lit(False))).alias("captured"), F.max("total_pages").alias("total_pages"))
+    sizes = requested.groupBy("seed_ref").agg(F.max("total_pages").alias("total_pages")).filter("total_pages >= 1")
+    expected = sizes.select("seed_ref", F.explode(F.sequence(F.lit(1), "total_pages")).alias("page"))
+    missing = expected.join(requested.select("seed_ref", "page"), ["seed_ref", "page"], "left_anti")
+    new = similar_crawl_frontier(records, pages, genre_id).select(F.col("film_ref").alias("seed_ref"), F.lit(1).alias("page"))
+    return (
+        requested.filter("NOT captured").select("seed_ref", "page", F.lit("retry").alias("reason"))
+        .unionByName(missing.withColumn("reason", F.lit("missing")))
+        .unionByName(new.withColumn("reason", F.lit("new")))
+    )

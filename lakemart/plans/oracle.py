@@ -40,6 +40,7 @@ def _read(name: str) -> str:
 # Queries whose shared stages run over derived inputs: prelude file and renamed raw tables.
 _DERIVED_INPUTS = {
     "daily_run": ("_daily_inputs.sql", {"credit_lines": "day_credit_lines", "catalog_records": "day_catalog_records"}),
+    "lake_to_dashboard": ("_response_inputs.sql", {"catalog_records": "page_catalog_records"}),
 }
 
 

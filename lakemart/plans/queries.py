@@ -14,7 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.plans import checks, crawl, daily, incremental, lake, matching, profiles, refined, reports, trusted
+from lakemart.plans import (
+    artists,
+    checks,
+    crawl,
+    daily,
+    dashboard,
+    incremental,
+    lake,
+    matching,
+    profiles,
+    publish,
+    refined,
+    reports,
+    trusted,
+)
 from lakemart.plans.refined import Star
 from lakemart.session import fresh_folder, run_together, table_path
 from lakemart.sources import landing
@@ -171,6 +185,12 @@ def orphan_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return refined.orphan_fact_rows(star_plan(spark, sf_dir))
 
 
+def star_publish_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the star and publish it only if all business rules hold; returns what each rule found."""
+    published = SnapshotTable(spark, fresh_folder(spark, "published-star"))
+    return publish.publish_star(published, credit_lines(spark, sf_dir), catalog_records(spark, sf_dir))
+
+
 def register_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build_lake(spark, sf_dir).register(spark)
 
@@ -365,6 +385,11 @@ def similar_crawl_frontier(spark: SparkSession, sf_dir: str) -> DataFrame:
     return crawl.similar_crawl_frontier(catalog_records(spark, sf_dir), catalog_pages(spark, sf_dir))
 
 
+def next_crawl_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The similar-films pages to request in the next extraction run."""
+    return crawl.next_crawl_requests(catalog_records(spark, sf_dir), catalog_pages(spark, sf_dir))
+
+
 # ------------------------------------------------------------ incremental
 
 
@@ -422,7 +447,14 @@ def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return films.select("film_id", "film_name", "original_title")
 
 
-# -------------------------------------------------------------- daily run
+# ------------------------------------------------------------- whole runs
+
+
+def lake_to_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Land credits and API responses, build the star and view, and write every chart's dataset."""
+    root = fresh_folder(spark, "dashboard")
+    built = dashboard.lake_from_responses(spark, credit_lines(spark, sf_dir), catalog_pages(spark, sf_dir), root)
+    return dashboard.write_charts(spark, built.define_view(spark), f"{root}/charts")
 
 
 def daily_run(spark: SparkSession, sf_dir: str, load_date: str | None = None,
@@ -442,3 +474,13 @@ def title_fuzzy_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def subgenre_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     return profiles.subgenre_profile_clusters(report_view(spark, sf_dir))
+
+
+def film_crosswalk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which title codes of the credits and film ids of the catalog are the same film."""
+    return matching.film_crosswalk(credit_lines(spark, sf_dir), catalog_records(spark, sf_dir))
+
+
+def artist_careers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Movies, series, active years and posthumous releases of every artist in the raw credits."""
+    return artists.artist_careers(credit_lines(spark, sf_dir))

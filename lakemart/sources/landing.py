@@ -86,10 +86,22 @@ def landed_credits_for(spark: SparkSession, root: str, load_date: str, category:
 PARSED = "__parsed"
 
 
+def is_whole_json(text: str | Column) -> Column:
+    """Whether the text is exactly one JSON value, with nothing but white space around it.
+
+    Spark's JSON functions ignore what follows the first value.  So the text is
+    read as the first of two elements, and the second, a digest that the text
+    can't contain, must be found in its place.
+    """
+    body = F.col(text) if isinstance(text, str) else text
+    digest = F.sha2(body.cast("binary"), 256)
+    both = F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]'))
+    return (F.json_array_length(both) == 2) & (F.get_json_object(both, "$[1]") == digest)
+
+
 def parse_body(schema: T.StructType) -> Column:
     """The ``body`` column parsed as one JSON value; NULL unless the whole text is valid JSON."""
-    is_whole = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
-    return F.when(is_whole, F.from_json("body", schema, {"allowSingleQuotes": "false"}))
+    return F.when(is_whole_json("body"), F.from_json("body", schema, {"allowSingleQuotes": "false"}))
 
 
 def parse_responses(pages: DataFrame) -> DataFrame:
