@@ -25,7 +25,8 @@ DIMENSIONS = 1024
 MAX_LANGUAGES = 10_000
 _PIECE_CHARS = 1 << 20
 _BLOCK_TEXTS = 512
-_COLUMNS = 8192
+_COLUMNS = 4096
+_KEPT_TRIGRAMS = 8 * _COLUMNS
 
 
 class TextVectors:
@@ -35,26 +36,27 @@ class TextVectors:
         self.dimensions = dimensions
         self._letters = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
         self._known: dict[int, int] = {}
-        self._vectors = np.empty((0, dimensions), np.float32)
+        self._vectors = np.empty((_KEPT_TRIGRAMS, dimensions), np.int8)
 
     def _letter_vectors(self, codes: np.ndarray) -> np.ndarray:
         words = np.arange(self.dimensions // 64, dtype=np.uint64)
         bits = mix(mix(codes.astype(np.uint64) + np.uint64(1))[:, None] + words)
-        return np.unpackbits(bits.astype("<u8").view(np.uint8).reshape(len(codes), -1), axis=1).astype(np.float32) * 2 - 1
+        return np.unpackbits(bits.astype("<u8").view(np.uint8).reshape(len(codes), -1), axis=1).astype(np.int8) * 2 - 1
 
     def _trigram_vectors(self, trigrams: np.ndarray) -> np.ndarray:
         """One row per trigram, each given as three code points of 21 bits."""
         keys = trigrams.tolist()
-        if len(self._known) + len(keys) > 4 * _COLUMNS:
-            self._known, self._vectors = {}, self._vectors[:0]
+        if len(self._known) + len(keys) > _KEPT_TRIGRAMS:
+            self._known = {}
         new = [k for k in keys if k not in self._known]
         if new:
             codes = np.array(new, np.int64)
             parts = [np.roll(self._letter_vectors(codes >> shift & 0x1FFFFF), place, axis=1)
                      for place, shift in enumerate((0, 21, 42))]
-            self._known.update(zip(new, range(len(self._vectors), len(self._vectors) + len(new)), strict=True))
-            self._vectors = np.concatenate([self._vectors, parts[0] * parts[1] * parts[2]])
-        return self._vectors[[self._known[k] for k in keys]]
+            first = len(self._known)
+            self._known.update(zip(new, range(first, first + len(new)), strict=True))
+            self._vectors[first:len(self._known)] = parts[0] * parts[1] * parts[2]
+        return self._vectors[[self._known[k] for k in keys]].astype(np.float32)
 
     def _symbols(self, text: str) -> np.ndarray:
         """Lower-case letters as code points; every run of other characters as one 0."""

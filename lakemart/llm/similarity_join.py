@@ -32,7 +32,10 @@ from lakemart.operators.graph import connected_components
 from lakemart.session import checkpoint_root, fresh_folder
 
 _BLOCK_DOCUMENTS = 4096
+_BLOCK_SHINGLES = 1 << 21
 _KEYS_PER_BUCKET = 1 << 19
+_ROWS_PER_BUCKET = 1 << 18
+_PAIRS_PER_STEP = 1 << 20
 _PAIRS_PER_CELL = 1_000
 _LARGEST_BOUNDARY = 200
 _CLASSES = 1024
@@ -74,15 +77,6 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def may_differ_little(percent: int) -> str:
-    """SQL that fails only for sets ``a`` and ``b`` whose parities differ in more classes than similar sets can.
-
-    Each such class has a shingle that only one of the two sets has.
-    """
-    differing = " + ".join(f"BIT_COUNT(a.parities[{i}] ^ b.parities[{i}])" for i in range(_CLASSES // 64))
-    return f"{100 + percent} * ({differing}) <= {100 - percent} * (a.size + b.size)"
-
-
 def size_boundary(sizes: dict[int, int], percent: int, scan_cost: float = 3.0) -> int:
     """Largest size that offers pairs of shingles: where pairs to write and lists to scan cost least.
 
@@ -104,34 +98,45 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def shingle_statistics(docs: DataFrame, common_share: float) -> DataFrame:
-    """Per document its id, set size, set id and parities; one row per block also has the block's ``common`` shingles.
+    """Per document its id, set size, set id and parities; one row per block also has ``common`` shingles and their ``holders``.
 
-    A shingle that at least ``common_share`` of all documents have reaches that
-    share in some block, so none is missed.
+    These are the shingles that at least ``common_share`` of the block's
+    documents have.  A block ends after some thousand documents or a few million
+    shingles, so long texts take no more memory than short ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sets = [], []
+        ids, sets, size = [], [], 0
 
         def block() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(sets), return_counts=True)
-            common = found[counts >= max(5, common_share * len(sets))].tobytes()
+            frequent = counts >= max(5, common_share * len(sets))
+            rest = [None] * (len(ids) - 1)
             return pa.RecordBatch.from_arrays([
                 pa.array(ids, pa.int64()), pa.array([len(s) for s in sets], pa.int32()),
                 pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
                 pa.array([parities(s) for s in sets], pa.list_(pa.int64())),
-                pa.array([common, *[None] * (len(ids) - 1)], pa.binary())], names=["doc", "size", "set", "parities", "common"])
+                pa.array([found[frequent].view(np.int64), *rest], pa.list_(pa.int64())),
+                pa.array([counts[frequent], *rest], pa.list_(pa.int64()))], names=["doc", "size", "set", "parities", "common", "holders"])
 
         for batch in batches:
             for doc, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1).to_pylist()), strict=True):
                 ids.append(doc)
                 sets.append(shingles)
-                if len(ids) == _BLOCK_DOCUMENTS:
+                size += len(shingles)
+                if len(ids) == _BLOCK_DOCUMENTS or size >= _BLOCK_SHINGLES:
                     yield block()
-                    ids, sets = [], []
+                    ids, sets, size = [], [], 0
         if ids:
             yield block()
 
-    return docs.mapInArrow(run, "doc long, size int, set long, parities array<long>, common binary")
+    return docs.mapInArrow(run, "doc long, size int, set long, parities array<long>, common array<long>, holders array<long>")
+
+
+def common_shingles(counted: DataFrame, common_share: float) -> np.ndarray:
+    """Shingles that reach ``common_share`` of all documents by the blocks where they are common; at most the mean set size over it."""
+    found = counted.filter("common IS NOT NULL").select(F.explode(F.arrays_zip("common", "holders")).alias("s")).groupBy("s.common").agg(
+        F.sum("s.holders").alias("holders")).filter(F.col("holders") >= max(5, common_share * counted.count()))
+    return np.sort(np.array([r["common"] for r in found.select("common").toLocalIterator()], np.int64).view(np.uint64))
 
 
 def _offered_keys(shingles: np.ndarray, common: np.ndarray, percent: int, boundary: int) -> tuple[np.ndarray, np.ndarray]:
@@ -159,18 +164,21 @@ def shared_keys(docs: DataFrame, common: np.ndarray, percent: int, boundary: int
     """Keys that at least two different sets offer, with those sets.
 
     Keys travel packed by bucket.  Common ones are known to be shared, so their
-    entries are spread over all buckets instead of meeting in one.
+    entries are spread over all buckets instead of meeting in one.  Of equal
+    sets in one task only the first offers its keys.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(common)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        offered = set()
         for batch in batches:
             parts = []
             for shingles in shingle_sets(batch.column(1).to_pylist()):
-                if len(shingles):
+                if len(shingles) and (name := _set_id(shingles)) not in offered:
+                    offered.add(name)
                     keys, is_common = _offered_keys(shingles, shipped.value, percent, boundary)
                     part = np.empty(len(keys), _ENTRY)
-                    part["key"], part["set"], part["size"] = keys.view(np.int64), _set_id(shingles), len(shingles)
+                    part["key"], part["set"], part["size"] = keys.view(np.int64), name, len(shingles)
                     part["common"] = is_common
                     parts.append(part)
             if not parts:
@@ -195,6 +203,57 @@ def shared_keys(docs: DataFrame, common: np.ndarray, percent: int, boundary: int
     return docs.mapInArrow(offer, "bucket long, entries binary").groupBy("bucket").applyInArrow(keep_shared, _KEYS)
 
 
+def meeting_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that share keys, with both sizes and the ``keys`` they share.
+
+    ``entries`` has a row per key and set.  Pairs are counted within a bucket of
+    keys, so two long texts with many keys in common give one row per bucket,
+    not one per key.  Pairs are left out if their sizes, the larger set's
+    ``reach`` or their parities rule a link out: every class with different
+    parities has a shingle that only one of the two sets has.
+    """
+    buckets = 1 + entries.count() // _ROWS_PER_BUCKET
+
+    def meet(table: pa.Table) -> pa.Table:
+        key, name, size, component, reach, weight = (table.column(c).to_numpy() for c in ("key", "set", "size", "component", "reach", "weight"))
+        bits = table.column("parities").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(key), -1)
+        order = np.lexsort((name, size, key))
+        key, name, size, component, reach, weight = (x[order].astype(np.int64) for x in (key, name, size, component, reach, weight))
+        found, held = np.empty((0, 5), np.int64), []
+        first, step = np.arange(len(key)), 0
+        while len(first):
+            step += 1
+            first = first[first + step < len(key)]
+            other = first + step
+            near = (key[first] == key[other]) & (100 * size[first] >= percent * size[other])
+            first, other = first[near], other[near]
+            sizes = size[first] + size[other]
+            fits = (component[first] != component[other]) & ((100 + percent) * reach[other] >= percent * sizes)
+            a, b, sizes = first[fits], other[fits], sizes[fits]
+            differing = np.bitwise_count(bits[order[a]] ^ bits[order[b]]).sum(axis=1, dtype=np.int64)
+            fits = (100 + percent) * differing <= (100 - percent) * sizes
+            a, b = a[fits], b[fits]
+            held.append(np.stack([name[a], name[b], size[a], size[b], weight[a]], axis=1))
+            if sum(map(len, held)) >= _PAIRS_PER_STEP:
+                found, held = _added_up(np.concatenate([found, *held])), []
+        found = _added_up(np.concatenate([found, *held]))
+        return pa.table({c: np.ascontiguousarray(found[:, i]) for i, c in enumerate(("a", "b", "a_size", "b_size", "keys"))})
+
+    met = entries.select(
+        F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"), "key", "set", "size", "component", "reach", "weight", "parities"
+    ).groupBy("bucket").applyInArrow(meet, "a long, b long, a_size long, b_size long, keys long")
+    return met.groupBy("a", "b", "a_size", "b_size").agg(F.sum("keys").alias("keys"))
+
+
+def _added_up(rows: np.ndarray) -> np.ndarray:
+    """One row per pair in the first two columns, with the sum of the last column."""
+    if not len(rows):
+        return rows
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    starts = np.flatnonzero(np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)))
+    return np.column_stack([rows[starts, :4], np.add.reduceat(rows[:, 4], starts)])
+
+
 def similar_pairs(pairs: DataFrame, holders: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar.  ``holders`` names a document in ``texts`` for every set.
 
@@ -240,8 +299,7 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     checkpoint_root(spark)
     texts = docs.select(F.col(document).cast("long").alias("doc"), F.col(text).alias("text"))
     counted = shingle_statistics(texts, common_share).checkpoint()
-    common = np.unique(np.concatenate([np.empty(0, np.uint64), *[
-        np.frombuffer(r[0], np.uint64) for r in counted.filter("common IS NOT NULL").select("common").toLocalIterator()]]))
+    common = common_shingles(counted, common_share)
     by_size = counted.groupBy(F.least("size", F.lit(2 * _LARGEST_BOUNDARY)).alias("n")).agg(
         F.count("*").alias("sets"), F.sum("size").alias("shingles")).collect()
     boundary = size_boundary({r["n"]: r["sets"] for r in by_size}, percent)
@@ -270,15 +328,7 @@ def similar_groups(docs: DataFrame, document: str = "doc_id", text: str = "text"
     unsettled = spark.read.parquet(f"{folder}/open")
     bounds = unsettled.groupBy("set", "size").agg(F.sum("weight").alias("open")).select("set", F.expr(most_overlap(percent, boundary)).alias("reach"))
     left = unsettled.join(bounds.join(holders.select("set", "parities"), "set"), "set")
-    fits = F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.size < b.size OR a.size = b.size AND a.set < b.set)
-        AND 100 * a.size >= {percent} * b.size
-        AND {100 + percent} * b.reach >= {percent} * (a.size + b.size)
-        AND {may_differ_little(percent)}""")
-    rest = (
-        left.alias("a").join(left.alias("b"), fits)
-        .groupBy(F.col("a.set").alias("a"), F.col("b.set").alias("b"), F.col("a.size").alias("a_size"), F.col("b.size").alias("b_size"))
-        .agg(F.sum("a.weight").alias("keys")).filter(possible).select("a", "b").checkpoint()
-    )
+    rest = meeting_pairs(left, percent).filter(possible).select("a", "b").checkpoint()
     every = links.unionByName(similar_pairs(rest, holders, texts, percent))
     components = connected_components(_both_ways(every), sets.select("set"), "set")
 
