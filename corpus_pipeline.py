@@ -44,12 +44,12 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near copies: the one with the least id.
 
-    Rows with the same id are one document.  Rows without an id stay.
+    Rows with the same id are one document, and the first text in binary order stays.  Rows without an id stay.
     """
     groups = similar_groups(docs.select("doc_id", "text").filter("doc_id IS NOT NULL"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     kept = _with_row(docs, "doc_id").join(first, F.col("doc_id") == F.col("_kept"))
-    once = kept.withColumn("_number", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))).filter("_number = 1")
+    once = kept.withColumn("_number", F.row_number().over(Window.partitionBy("doc_id").orderBy("_row.text"))).filter("_number = 1")
     return once.select("_row.*").unionByName(docs.filter("doc_id IS NULL"))
 
 
