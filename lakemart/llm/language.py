@@ -156,18 +156,21 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
     matrix = np.array([prototypes[k] for k in names]).T if names else None
     dimensions = len(matrix) if names else DIMENSIONS
 
+    def judge(encoder: TextVectors, texts: pd.Series) -> pd.DataFrame:
+        vectors = encoder.sums(texts, range(len(texts)), len(texts))
+        lengths = np.linalg.norm(vectors, axis=1)
+        known = lengths > 0 if names else np.zeros(len(texts), bool)
+        cosines = vectors @ matrix / np.maximum(lengths, 1e-9)[:, None] if names else np.zeros((len(texts), 1))
+        best = cosines.argmax(axis=1)
+        return pd.DataFrame({
+            "language": np.where(known, np.array([*names, UNDETERMINED], object)[best], UNDETERMINED),
+            "score": np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0)})
+
     @F.pandas_udf("language string, score double")
     def identify(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = TextVectors(dimensions)
         for texts in parts:
-            vectors = encoder.sums(texts, range(len(texts)), len(texts))
-            lengths = np.linalg.norm(vectors, axis=1)
-            known = lengths > 0 if names else np.zeros(len(texts), bool)
-            cosines = vectors @ matrix / np.maximum(lengths, 1e-9)[:, None] if names else np.zeros((len(texts), 1))
-            best = cosines.argmax(axis=1)
-            yield pd.DataFrame({
-                "language": np.where(known, np.array([*names, UNDETERMINED], object)[best], UNDETERMINED),
-                "score": np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0)})
+            yield pd.concat([judge(encoder, texts[at:at + _BLOCK_TEXTS]) for at in range(0, len(texts), _BLOCK_TEXTS)] or [judge(encoder, texts)])
 
     return identify(docs[text])
 
