@@ -193,7 +193,7 @@ def releases_by_year_change(view_wide: DataFrame) -> DataFrame:
     """Distinct films per release year and the change from the year before (0 when absent)."""
     years = view_wide.groupBy("release_year").agg(F.countDistinct("film_name").alias("films"))
     previous = years.select(
-        (F.col("release_year") + 1).alias("release_year"), F.col("films").alias("previous_films")
+        (F.col("release_year").cast("bigint") + 1).alias("release_year"), F.col("films").alias("previous_films")
     )
     return (
         years.join(previous, "release_year", "left")

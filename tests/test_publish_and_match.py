@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from lakemart.plans import artists, crawl, dashboard, matching, publish
+from lakemart.plans import artists, crawl, dashboard, matching, publish, reports
 from lakemart.schemas import CREDIT_RAW_COLUMNS
 from lakemart.sources import landing
 from lakemart.sources.snapshots import SnapshotTable
@@ -112,3 +112,10 @@ def test_artist_careers_count_titles_once(spark):
 def test_an_empty_view_gives_empty_charts(spark, scratch):
     view = spark.createDataFrame([], "film string, genre string, decade int, rating double, popularity double, artist string, sex string, age_at_death int")
     assert dashboard.write_charts(spark, view, f"{scratch}/charts").isEmpty()
+
+
+def test_the_last_possible_year_has_a_change(spark):
+    rows = spark.createDataFrame([(2147483647, "A"), (2147483646, "B"), (2147483646, "C")], "release_year int, film_name string")
+    found = reports.releases_by_year_change(rows)
+    assert found.schema["release_year"].dataType.simpleString() == "int"
+    assert spark_rows(found) == Counter([(2147483647, 1, 2, -1), (2147483646, 2, 0, 2)])
