@@ -8,6 +8,9 @@ batch order or size, and re-applying a batch changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +18,46 @@ from lakemart.functions import nulls_last_key
 from lakemart.operators.dedup import keep_first
 from lakemart.operators.ids import dense_ids
 from lakemart.plans import refined, trusted
+from lakemart.plans.lake import read_landed_catalog
 from lakemart.plans.refined import Star
 from lakemart.session import checkpoint_root
+from lakemart.sources.landing import read_landed_credits
 from lakemart.sources.snapshots import SnapshotTable, read_if_present
 
+# ------------------------------------------------------------- landed files
+
+
+def new_files(table: SnapshotTable, landed: DataFrame) -> list[str]:
+    """Files behind ``landed`` that no committed version of ``table`` has merged.
+
+    This lists folders and reads no rows.  A landed file never changes: late
+    rows come in further files, and a reloaded date gets new ones.
+    """
+    return sorted({unquote(file) for file in landed.inputFiles()} - table.committed_labels())
+
+
+def _merge_new_files(table: SnapshotTable, root: str, read: Callable[..., DataFrame],
+                     merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
+    """Merge the files landed under ``root`` since the last commit of ``table``, and commit them by name."""
+    landed = read(table.spark, root)
+    files, version = new_files(table, landed), table.latest_version()
+    if files or version is None:
+        rows = read(table.spark, root, files) if files else landed
+        table.commit(merge(table.read(), rows), (version or 0) + 1, "\n".join(files))
+    return table.read()
+
+
+def merge_landed_catalog(table: SnapshotTable, root: str) -> DataFrame:
+    """The newest record of every film, after upserting the record files that are new under ``root``."""
+    return _merge_new_files(table, root, read_landed_catalog, upsert_catalog)
+
+
+def merge_landed_credits(table: SnapshotTable, root: str) -> DataFrame:
+    """Trusted credits after merging the credit files that are new under ``root``; ``table`` holds the raw survivors."""
+    return trusted.typed_credits(_merge_new_files(
+        table, root, read_landed_credits, lambda stored, lines: merge_credits(stored, credit_survivors(lines))))
+
+
 # ------------------------------------------------------------ catalog upsert
 
 CATALOG_COLUMNS = [
@@ -170,9 +209,11 @@ def merge_artist_history(states_root: str, credit_lines: DataFrame, batch_column
     spark = credit_lines.sparkSession
     checkpoint_root(spark)
     folder = F.trunc("load_date", "month") if folder_unit == "month" else F.col("load_date")
-    batches = sorted(r[0] for r in credit_lines.select(batch_column).distinct().collect())
-    for key in batches:
-        states = daily_artist_states(credit_lines.filter(F.col(batch_column) == F.lit(key)).drop(batch_column))
+    batches = credit_lines.groupBy(batch_column).agg(F.min("load_date"), F.max("load_date")).collect()
+    for key, first, last in sorted(batches):
+        # The dates reach the scan; the batch column may be computed from them.
+        lines = credit_lines.filter(F.col("load_date").between(first, last) & (F.col(batch_column) == F.lit(key)))
+        states = daily_artist_states(lines.drop(batch_column))
         states = states.withColumn("folder", folder)
         stored = _read_states(spark, states_root)
         if stored is not None:
@@ -223,3 +264,33 @@ def refresh_star(issued: Star, wide: DataFrame) -> Star:
     artists = extend_ids(issued.dim_artist, refined.artist_rows(wide), "artist_name", "artist_id")
     fact = refined.fact_rows(wide, films, artists, dates)
     return refined.Star(issued.dim_genre, films, dates, artists, fact)
+
+
+def _changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Keys whose row is new, gone or different; both tables have one row per key."""
+    return before.subtract(after).unionByName(after.subtract(before)).select(key).distinct()
+
+
+def refresh_changed_facts(issued: Star, credits_before: DataFrame, catalog_before: DataFrame,
+                          credits: DataFrame, catalog: DataFrame) -> Star:
+    """The star for the trusted ``credits`` and ``catalog``, updated from the one ``issued`` for those before.
+
+    A fact stays, with its id, if neither its artist's credit nor its film's
+    record changed.  Only the others are joined anew, and new facts are
+    numbered after the largest id.  Dimensions keep every id, as in
+    ``refresh_star``.  Facts without a film name have no key to find them by,
+    so they are always replaced.
+    """
+    checkpoint_root(credits.sparkSession)
+    artists = _changed_keys(credits_before, credits, "artist_name").checkpoint()
+    films = _changed_keys(catalog_before, catalog, "film_name").checkpoint()
+    changed_films = catalog.join(films, "film_name", "left_semi").unionByName(catalog.filter("film_name IS NULL"))
+    wide = refined.refined_wide(credits.join(artists, "artist_name", "left_semi"), catalog).unionByName(
+        refined.refined_wide(credits.join(artists, "artist_name", "left_anti"), changed_films)).checkpoint()
+    star = refresh_star(issued, wide)
+    kept = issued.fact.filter("film_id IS NOT NULL").join(
+        issued.dim_film.join(films, "film_name").select("film_id"), "film_id", "left_anti").join(
+        issued.dim_artist.join(artists, "artist_name").select("artist_id"), "artist_id", "left_anti")
+    top = issued.fact.agg(F.max("fact_id")).first()[0] or 0
+    added = star.fact.withColumn("fact_id", F.col("fact_id") + F.lit(top))
+    return Star(star.dim_genre, star.dim_film, star.dim_date, star.dim_artist, kept.select(*added.columns).unionByName(added))

@@ -103,13 +103,14 @@ def land_catalog_records(records: DataFrame, root: str, new_root: bool = False)
     write_json_lines(rows, root, partition_by=["year", "month", "day"], new_root=new_root)
 
 
-def read_landed_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return read_landed_catalog_folders(spark, root).drop("year", "month", "day")
+def read_landed_catalog(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
+    """Landed film records, or only those in ``files``."""
+    return read_landed_catalog_folders(spark, root, files).drop("year", "month", "day")
 
 
-def read_landed_catalog_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_landed_catalog_folders(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
     """Landed film records with their ``year``, ``month`` and ``day`` folder columns."""
-    return read_json_lines(spark, root, LANDED_CATALOG_FOLDER_SCHEMA)
+    return read_json_lines(spark, files or root, LANDED_CATALOG_FOLDER_SCHEMA, basePath=root)
 
 
 # ------------------------------------------------------------ trusted jobs

@@ -32,7 +32,7 @@ from lakemart.plans import (
 from lakemart.plans.refined import Star
 from lakemart.session import fresh_folder, run_together, table_path
 from lakemart.sources import landing
-from lakemart.sources.files import read_parquet
+from lakemart.sources.files import read_parquet, write_tables
 from lakemart.sources.snapshots import SnapshotTable
 
 
@@ -135,16 +135,20 @@ def trusted_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quarantine_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the credit rows the trusted job drops or cannot type beside the trusted credits."""
+    """Write the trusted credits and, beside them, the credit rows that are dropped or cannot be typed; returns the latter."""
     root = fresh_folder(spark, "trusted")
-    trusted.quarantine_credits(credit_lines(spark, sf_dir)).write.parquet(f"{root}/credits_quarantine")
+    run_together(
+        lambda: trusted_credits_plan(spark, sf_dir).write.parquet(f"{root}/credits"),
+        lambda: trusted.quarantine_credits(credit_lines(spark, sf_dir)).write.parquet(f"{root}/credits_quarantine"))
     return read_parquet(spark, f"{root}/credits_quarantine")
 
 
 def quarantine_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the film records the trusted job drops beside the trusted catalog."""
+    """Write the trusted catalog and, beside it, the film records that are dropped; returns the latter."""
     root = fresh_folder(spark, "trusted")
-    trusted.quarantine_catalog(catalog_records(spark, sf_dir)).write.parquet(f"{root}/catalog_quarantine")
+    run_together(
+        lambda: trusted_catalog_plan(spark, sf_dir).write.parquet(f"{root}/catalog"),
+        lambda: trusted.quarantine_catalog(catalog_records(spark, sf_dir)).write.parquet(f"{root}/catalog_quarantine"))
     return read_parquet(spark, f"{root}/catalog_quarantine")
 
 
@@ -399,24 +403,31 @@ def _by_quarter(df: DataFrame) -> DataFrame:
 
 
 def _deliveries(df: DataFrame) -> list[DataFrame]:
-    """The rows there would have been at the middle and at the end of the load dates."""
+    """The rows of the earlier half of the load dates, and the others."""
     first, last = df.agg(F.min("load_date"), F.max("load_date")).first()
-    return [df] if first is None else [df.filter(F.col("load_date") <= first + (last - first) / 2), df]
+    if first is None:
+        return [df]
+    early = F.coalesce(F.col("load_date") <= first + (last - first) / 2, F.lit(False))
+    return [df.filter(early), df.filter(~early)]
 
 
 def catalog_current_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep a current catalog by film_ref: upsert the first half of the load dates, then what is new."""
-    table = SnapshotTable(spark, fresh_folder(spark, "catalog-current"))
-    for records in _deliveries(catalog_records(spark, sf_dir)):
-        current = incremental.apply_catalog(table, records)
+    """Keep a current catalog by film_ref: land film records twice, and upsert the new files each time."""
+    root = fresh_folder(spark, "catalog-current")
+    table = SnapshotTable(spark, f"{root}/current")
+    for number, records in enumerate(_deliveries(catalog_records(spark, sf_dir))):
+        lake.land_catalog_records(records, f"{root}/raw", new_root=not number)
+        current = incremental.merge_landed_catalog(table, f"{root}/raw")
     return current
 
 
 def credits_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Keep the trusted credits by artist: merge the first half of the load dates, then what is new."""
-    table = SnapshotTable(spark, fresh_folder(spark, "credits-merge"))
-    for lines in _deliveries(credit_lines(spark, sf_dir)):
-        merged = incremental.merge_credit_lines(table, lines)
+    """Keep the trusted credits by artist: land credit files twice, and merge the new files each time."""
+    root = fresh_folder(spark, "credits-merge")
+    table = SnapshotTable(spark, f"{root}/survivors")
+    for number, lines in enumerate(_deliveries(credit_lines(spark, sf_dir))):
+        landing.land_credit_files(lines, f"{root}/raw", new_root=not number)
+        merged = incremental.merge_landed_credits(table, f"{root}/raw")
     return merged
 
 
@@ -427,24 +438,25 @@ def artist_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def star_incremental_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the star from the earlier half of the load dates, then refresh it with all of them.
+    """Build the star from the earlier half of the load dates, then bring it up to date with the others.
 
-    The split is the midpoint of the credit lines' load-date range.  Returns
-    the refreshed film dimension: films already known keep their ids, new
-    films are numbered after them.
+    Returns the refreshed facts.  Those that the later dates don't touch keep
+    their ids, and so do all films, artists and years.
     """
+    root = fresh_folder(spark, "star-refresh")
     credits, records = credit_lines(spark, sf_dir), catalog_records(spark, sf_dir)
-    first_day, last_day = credits.agg(F.min("load_date"), F.max("load_date")).first()
-    if first_day is None:
-        return dim_film(spark, sf_dir)
-    cutoff = F.lit(first_day + (last_day - first_day) / 2)
-    early = refined.refined_wide(
-        trusted.trusted_credits(credits.filter(F.col("load_date") < cutoff)),
-        trusted.trusted_catalog(records.filter(F.col("load_date") < cutoff)),
-    ).checkpoint(eager=True)
-    wide = refined.refined_wide(trusted.trusted_credits(credits), trusted.trusted_catalog(records)).checkpoint(eager=True)
-    films = incremental.extend_ids(refined.dim_film(early), refined.film_rows(wide), "film_name", "film_id")
-    return films.select("film_id", "film_name", "original_title")
+    versions = {
+        "credits_before": trusted.trusted_credits(_deliveries(credits)[0]),
+        "catalog_before": trusted.trusted_catalog(_deliveries(records)[0]),
+        "credits": trusted.trusted_credits(credits),
+        "catalog": trusted.trusted_catalog(records),
+    }
+    run_together(*[lambda name=name, df=df: df.write.parquet(f"{root}/{name}") for name, df in versions.items()])
+    written = {name: read_parquet(spark, f"{root}/{name}") for name in versions}
+    refined.refined_wide(written["credits_before"], written["catalog_before"]).write.parquet(f"{root}/wide")
+    issued = lake.star_job(spark, read_parquet(spark, f"{root}/wide"), f"{root}/issued")
+    write_tables(incremental.refresh_changed_facts(issued, **written).tables(), f"{root}/refreshed")
+    return read_parquet(spark, f"{root}/refreshed/fact")
 
 
 # ------------------------------------------------------------- whole runs

@@ -43,7 +43,7 @@ def by_folder(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str | list[str], schema: T.StructType | None = None, **options) -> DataFrame:
     """Read pipe-separated CSV with a header; every column is text unless ``schema`` says otherwise.
 
     Types are never inferred: numbers are parsed later by the cleaning step.
@@ -75,9 +75,9 @@ def write_delimited(df: DataFrame, path: str, partition_by: list[str] | None = N
     _partitioned_writer(df, partition_by, new_root).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType, recursive: bool = False) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str | list[str], schema: T.StructType, recursive: bool = False, **options) -> DataFrame:
     """Read JSON Lines with a declared schema (an inferred one would widen ints to bigint)."""
-    reader = spark.read.schema(schema).option("multiLine", "false").option("mode", "PERMISSIVE")
+    reader = spark.read.options(**options).schema(schema).option("multiLine", "false").option("mode", "PERMISSIVE")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.json(path)
@@ -89,8 +89,8 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None, new_root: bool = False) -> None:
-    """Write JSON Lines, replacing only the partitions present in ``df``."""
-    _partitioned_writer(df, partition_by, new_root).json(path)
+    """Write JSON Lines, replacing only the partitions present in ``df``.  Times keep their microseconds."""
+    _partitioned_writer(df, partition_by, new_root).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").json(path)
 
 
 def read_parquet(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:

@@ -66,9 +66,9 @@ def land_credit_files(credit_lines: DataFrame, root: str, new_root: bool = False
     write_delimited(rows, root, partition_by=["category", *DATE_PARTS], new_root=new_root)
 
 
-def read_landed_credits(spark: SparkSession, root: str) -> DataFrame:
-    """Landed credit files with their partition columns (``category``, ``year``, ``month``, ``day``)."""
-    return read_delimited(spark, root, schema=LANDED_CREDIT_SCHEMA)
+def read_landed_credits(spark: SparkSession, root: str, files: list[str] | None = None) -> DataFrame:
+    """Landed credit files, or only ``files`` among them, with their partition columns (``category``, ``year``, ``month``, ``day``)."""
+    return read_delimited(spark, files or root, schema=LANDED_CREDIT_SCHEMA, basePath=root)
 
 
 def landed_credits_for(spark: SparkSession, root: str, load_date: str, category: str | None = None) -> DataFrame:

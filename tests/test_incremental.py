@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.plans import incremental, trusted
+from lakemart.plans import incremental, lake, trusted
 from lakemart.plans.queries import catalog_records, credit_lines
+from lakemart.sources import landing
 from lakemart.sources.snapshots import SnapshotTable
 from tests.conftest import data_dir
 
@@ -87,3 +88,29 @@ def test_artist_versions_follow_state_changes(spark, scratch):
     # Delivering a day again, also with a changed row, keeps the least state of that day.
     again = incremental.merge_artist_history(f"{scratch}/h", batched.filter(F.col("load_batch") == 1))
     assert _rows(again) == _rows(versions)
+
+
+def test_landed_merges_take_only_new_files(spark, scratch):
+    lines = credit_lines(spark, data_dir("odd")).withColumn("late", F.xxhash64("artist_name", "landed_at") % 5 == 0).checkpoint()
+    table, raw = SnapshotTable(spark, f"{scratch}/landed/t"), f"{scratch}/landed/raw files"
+    early, january = F.month("load_date") <= 3, F.month("load_date") == 1
+    on_time = lines.filter("NOT late OR late IS NULL")
+    deliveries = [(on_time.filter(early), "/month="), (on_time.filter(~early), "/month="), (lines.filter(january), "/month=1/")]
+    for number, (delivery, folder) in enumerate(deliveries, 1):
+        landing.land_credit_files(delivery, raw)
+        files = incremental.new_files(table, landing.read_landed_credits(spark, raw))
+        assert files and all(folder in f for f in files)
+        merged = incremental.merge_landed_credits(table, raw)
+        assert _rows(merged) == _rows(trusted.trusted_credits(landing.read_landed_credits(spark, raw)))
+        assert incremental.merge_landed_credits(table, raw).count() == merged.count() and table.latest_version() == number
+    every = on_time.filter(~january).unionByName(lines.filter(january)).drop("late")
+    assert _rows(merged) == _rows(trusted.trusted_credits(every))
+
+
+def test_landed_catalog_upsert_keeps_whole_records(spark, scratch):
+    records = catalog_records(spark, data_dir("odd")).withColumn("fetched_at", F.expr("fetched_at + INTERVAL '0.000123' SECOND"))
+    table, raw = SnapshotTable(spark, f"{scratch}/films/t"), f"{scratch}/films/raw"
+    for delivery in (records.filter(F.month("load_date") > 4), records.filter(F.month("load_date") <= 4)):
+        lake.land_catalog_records(delivery, raw)
+        stored = incremental.merge_landed_catalog(table, raw)
+    assert _rows(stored) == _rows(incremental.upsert_catalog(None, records))

@@ -11,6 +11,7 @@ from lakemart.operators.dedup import keep_first
 from lakemart.operators.fuzzy import similar_pairs
 from lakemart.operators.graph import connected_components, directed_edges, shortest_hops, undirected_edges
 from lakemart.operators.ids import dense_ids
+from lakemart.operators import stats
 from lakemart.plans import reports
 from lakemart.plans.matching import title_fuzzy_match
 
@@ -225,3 +226,10 @@ def test_no_correlation_or_fit_without_variance(spark):
     view = spark.createDataFrame(rows, "genre string, film string, rating double, popularity double, i int").repartition(4, "i")
     assert reports.rating_popularity_correlation(view).first()["correlation"] is None
     assert reports.popularity_rating_fit(view).select("slope", "intercept", "r2").first() == (None, None, None)
+
+
+def test_means_hold_values_beyond_the_fixed_point_type(spark):
+    rows = [("large", 1e19), ("large", 3.0), ("plain", 2.5), ("plain", 3.5), ("none", None), ("low", -1e30)]
+    found = spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(stats.mean("v").alias("m"), stats.mean_key("v").alias("key"))
+    assert {r["k"]: r["m"] for r in found.collect()} == {"large": 5e18, "plain": 3.0, "none": None, "low": -1e30}
+    assert [r["k"] for r in found.orderBy(F.col("key").desc_nulls_last()).collect()] == ["large", "plain", "low", "none"]

@@ -1,5 +1,7 @@
 """Key-preserving star refresh and film profile clusters."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from lakemart.plans import incremental, profiles, refined, trusted
@@ -54,3 +56,25 @@ def test_film_clusters_cover_every_scored_film_once(spark):
     assert summary.agg(F.sum("films")).first()[0] == scored
     again = {r.film: r.cluster for r in profiles.cluster_films(view, k=4).collect()}
     assert again == {r.film: r.cluster for r in films.collect()}
+
+
+def test_refreshing_changed_facts_equals_a_full_build(spark):
+    lines, records = credit_lines(spark, data_dir("odd")), catalog_records(spark, data_dir("odd"))
+    early = F.month("load_date") <= 8
+    before = [trusted.trusted_credits(lines.filter(early)).checkpoint(), trusted.trusted_catalog(records.filter(early)).checkpoint()]
+    after = [trusted.trusted_credits(lines).checkpoint(), trusted.trusted_catalog(records).checkpoint()]
+    first = refined.refined_wide(*before).checkpoint()
+    dims = refined.dim_film(first), refined.dim_date(first), refined.dim_artist(first)
+    issued = refined.Star(refined.dim_genre(spark), *dims, refined.fact_rows(first, dims[0], dims[2], dims[1]))
+    star = incremental.refresh_changed_facts(issued, *before, *after)
+
+    shown = ["film_name", "original_title", "artist_name", "sex", "birth_year", "death_year", "release_year", "decade_index",
+             "genre_id", "rating", "popularity", "vote_count"]
+    resolved = star.fact.join(star.dim_film, "film_id", "left").join(star.dim_artist, "artist_id", "left").join(star.dim_date, "date_id", "left")
+    wide = refined.refined_wide(*after).withColumn("original_title", F.when(F.col("film_name").isNotNull(), F.col("original_title"))).withColumn(
+        "decade_index", F.when(F.col("release_year").isNotNull(), F.col("decade_index")))
+    assert Counter(resolved.select(*shown).collect()) == Counter(wide.select(*shown).collect())
+    ids = star.fact.select("fact_id")
+    assert ids.distinct().count() == ids.count()
+    kept = star.fact.intersect(issued.fact.select(*star.fact.columns)).count()
+    assert 0 < kept < issued.fact.count() < ids.count()
