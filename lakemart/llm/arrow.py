@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -9,6 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Arrow and the C library keep it for later use."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # other C libraries have no such function
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run``, after which the worker gives back the memory that it took.
+
+    Spark keeps Python workers for later tasks.  What an idle one still holds
+    is missing from the executor's other work.
+    """
+    def finished(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        release_memory()
+
+    return finished
+
+
 def map_columns(df: DataFrame, columns: dict[str, str], function: Callable[[dict[str, list]], Iterable[dict]],
                 schema: T.StructType | str) -> DataFrame:
     """Run ``function`` over batches of ``df``.

@@ -21,6 +21,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.arrow import releasing
 from lakemart.llm.pieces import blocks, list_array
 from lakemart.session import fresh_folder
 
@@ -104,7 +105,7 @@ def _word_blocks(docs: DataFrame, document: str, text: str) -> DataFrame:
                 names=["documents", "counts", "codes", "words"])
 
     return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(
-        run, f"documents array<{id_type}>, counts array<bigint>, codes array<int>, words array<string>")
+        releasing(run), f"documents array<{id_type}>, counts array<bigint>, codes array<int>, words array<string>")
 
 
 def encode_documents(docs: DataFrame, ranks_file: str, document: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,7 +149,7 @@ def encode_documents(docs: DataFrame, ranks_file: str, document: str = "doc_id",
                 yield from _documents(documents, counts.to_numpy(), at[codes.to_numpy()], ids)
 
     id_type = docs.schema[document].dataType.simpleString()
-    return answered.mapInArrow(assemble, f"`{document}` {id_type}, token_ids array<int>")
+    return answered.mapInArrow(releasing(assemble), f"`{document}` {id_type}, token_ids array<int>")
 
 
 def _documents(documents: pa.Array, counts: np.ndarray, codes: np.ndarray, ids: pa.ListArray) -> Iterator[pa.RecordBatch]:

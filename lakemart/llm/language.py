@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakemart.llm.arrow import releasing
 from lakemart.llm.hashing import mix
 
 UNDETERMINED = "und"
@@ -135,7 +136,7 @@ def language_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang",
             names=["lang", "vector"])
 
     learned = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    places = learned.mapInArrow(partial, schema).select("lang", F.posexplode("vector"))
+    places = learned.mapInArrow(releasing(partial), schema).select("lang", F.posexplode("vector"))
     summed = places.groupBy("lang", "pos").agg(F.sum("col").alias("value"))
     vectors = summed.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("pos", "value")))["value"].alias("vector"))
     rows = vectors.limit(MAX_LANGUAGES + 1).collect()
@@ -166,12 +167,15 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
             "language": np.where(known, np.array([*names, UNDETERMINED], object)[best], UNDETERMINED),
             "score": np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0)})
 
-    @F.pandas_udf("language string, score double")
-    def identify(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def judged(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = TextVectors(dimensions)
         for texts in parts:
             yield pd.concat([judge(encoder, texts[at:at + _BLOCK_TEXTS]) for at in range(0, len(texts), _BLOCK_TEXTS)] or [judge(encoder, texts)])
 
+    @F.pandas_udf("language string, score double")
+    def identify(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from releasing(judged)(parts)
+
     return identify(docs[text])
 
 

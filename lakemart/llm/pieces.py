@@ -60,8 +60,12 @@ def blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]],
     """
     ids, codes, numbers, size = [], [], _Numbers(), 0
 
-    def block() -> Block:
-        return Block(pa.chunked_array(ids).combine_chunks(), np.array([len(c) for c in codes], np.int64), np.concatenate(codes), list(numbers))
+    def take() -> Block:
+        """What was gathered; nothing of it is kept here while the block is in use."""
+        nonlocal ids, codes, numbers, size
+        block = Block(pa.chunked_array(ids).combine_chunks(), np.array([len(c) for c in codes], np.int64), np.concatenate(codes), list(numbers))
+        ids, codes, numbers, size = [], [], _Numbers(), 0
+        return block
 
     for batch in batches:
         start = 0
@@ -71,9 +75,9 @@ def blocks(batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]],
             size += len(text)
             if size >= block_chars:
                 ids.append(batch.column(0).slice(start, place - start))
-                yield block()
-                ids, codes, numbers, size, start = [], [], _Numbers(), 0, place
+                yield take()
+                start = place
         if start < batch.num_rows:
             ids.append(batch.column(0).slice(start))
     if ids:
-        yield block()
+        yield take()

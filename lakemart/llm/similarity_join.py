@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.llm.arrow import releasing
 from lakemart.llm.hashing import mix, shingle_sets
 from lakemart.operators.graph import connected_components
 from lakemart.session import checkpoint_root, fresh_folder
@@ -129,7 +130,7 @@ def shingle_statistics(docs: DataFrame, common_share: float) -> DataFrame:
         if ids:
             yield block()
 
-    return docs.mapInArrow(run, "doc long, size int, set long, parities array<long>, common array<long>, holders array<long>")
+    return docs.mapInArrow(releasing(run), "doc long, size int, set long, parities array<long>, common array<long>, holders array<long>")
 
 
 def common_shingles(counted: DataFrame, common_share: float) -> np.ndarray:
@@ -200,7 +201,7 @@ def shared_keys(docs: DataFrame, common: np.ndarray, percent: int, boundary: int
         entries = entries[(counts[place] > 1) | entries["common"]]
         return pa.table({name: np.ascontiguousarray(entries[name]) for name in ("key", "set", "size")})
 
-    return docs.mapInArrow(offer, "bucket long, entries binary").groupBy("bucket").applyInArrow(keep_shared, _KEYS)
+    return docs.mapInArrow(releasing(offer), "bucket long, entries binary").groupBy("bucket").applyInArrow(keep_shared, _KEYS)
 
 
 def meeting_pairs(entries: DataFrame, percent: int) -> DataFrame:

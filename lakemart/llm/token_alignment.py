@@ -23,7 +23,8 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.llm.pieces import blocks, list_array, runs
+from lakemart.llm.arrow import releasing
+from lakemart.llm.pieces import Block, blocks, list_array, runs
 from lakemart.session import fresh_folder
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
@@ -35,6 +36,8 @@ _B_IDS = 1 << 24
 
 def split_words(text: str) -> list[str]:
     """The text cut at single spaces between other characters; white space elsewhere stays in the words."""
+    if text.split() == text.replace("\n", " ").split(" "):  # all white space stands alone
+        return text.split(" ")
     return _BETWEEN_WORDS.split(text) if text else []
 
 
@@ -232,25 +235,28 @@ def _aligned_blocks(docs: DataFrame, pair: TokenizerPair, document: str, text: s
     split = pair.splitter()
     figures = ["n_a", "n_b", "n_groups", "n_links"]
 
+    def aligned(block: Block) -> pa.RecordBatch:
+        words = align_all(block.pieces, pair)
+        wrong = _per_document(np.array([g is None for g in words.groups], np.int64), block.codes, block.counts) > 0
+        codes, counts = block.codes[np.repeat(~wrong, block.counts)], np.where(wrong, 0, block.counts)
+        sums = [_per_document(getattr(words, name), codes, counts) for name in figures]
+        ends = np.cumsum(counts).tolist()
+        digests = [hashlib.sha256(";".join([words.groups[c] for c in codes[begin:end].tolist()]).encode()).hexdigest() if end > begin else ""
+                   for begin, end in zip([0, *ends], ends, strict=False)]
+        pairs, place, found = _document_pairs(codes, counts, words)
+        return pa.RecordBatch.from_arrays([
+            list_array(block.documents, [len(counts)]), *[list_array(pa.array(s), [len(s)]) for s in sums],
+            pa.array([digests], pa.list_(pa.string())), *[list_array(pa.array(x.astype(np.int32)), [len(x)]) for x in (
+                counts, codes, np.diff(words.links), place, words.times)],
+            list_array(pa.array(pairs), [len(pairs)]), list_array(pa.array(found), [len(found)])],
+            names=["documents", *figures, "digests", "counts", "codes", "links", "places", "times", "pairs", "found"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for block in blocks(batches, split, _BLOCK_CHARS):
-            words = align_all(block.pieces, pair)
-            wrong = _per_document(np.array([g is None for g in words.groups], np.int64), block.codes, block.counts) > 0
-            codes, counts = block.codes[np.repeat(~wrong, block.counts)], np.where(wrong, 0, block.counts)
-            sums = [_per_document(getattr(words, name), codes, counts) for name in figures]
-            ends = np.cumsum(counts).tolist()
-            digests = [hashlib.sha256(";".join([words.groups[c] for c in codes[begin:end].tolist()]).encode()).hexdigest() if end > begin else ""
-                       for begin, end in zip([0, *ends], ends, strict=False)]
-            pairs, place, found = _document_pairs(codes, counts, words)
-            yield pa.RecordBatch.from_arrays([
-                list_array(block.documents, [len(counts)]), *[list_array(pa.array(s), [len(s)]) for s in sums],
-                pa.array([digests], pa.list_(pa.string())), *[list_array(pa.array(x.astype(np.int32)), [len(x)]) for x in (
-                    counts, codes, np.diff(words.links), place, words.times)],
-                list_array(pa.array(pairs), [len(pairs)]), list_array(pa.array(found), [len(found)])],
-                names=["documents", *figures, "digests", "counts", "codes", "links", "places", "times", "pairs", "found"])
-
-    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(run, f"""documents array<{id_type}>,
+        # Nothing of a block is kept while the next one is gathered.
+        yield from map(aligned, blocks(batches, split, _BLOCK_CHARS))
+
+    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(releasing(run), f"""documents array<{id_type}>,
         {", ".join(f"{name} array<bigint>" for name in figures)}, digests array<string>, counts array<int>, codes array<int>, links array<int>,
         places array<int>, times array<int>, pairs array<bigint>, found array<bigint>""")
 
@@ -274,7 +280,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, documen
             yield pa.RecordBatch.from_arrays(
                 [block.documents, pa.array(["" if None in found else ";".join(found) for found in texts], pa.string())], names=["document", "groups"])
 
-    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(run, f"`{document}` {id_type}, groups string")
+    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(releasing(run), f"`{document}` {id_type}, groups string")
 
 
 def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str, document: str = "doc_id", text: str = "text") -> DataFrame:
@@ -318,5 +324,5 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str, doc
                     "document", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
     id_type = docs.schema[document].dataType.simpleString()
-    return answered.mapInArrow(run, f"""`{document}` {id_type}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint,
+    return answered.mapInArrow(releasing(run), f"""`{document}` {id_type}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint,
         n_best bigint, count_sum bigint, groups_sha256 string""")
