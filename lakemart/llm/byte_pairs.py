@@ -1,9 +1,8 @@
 """Byte-level BPE: texts to token ids and back by a file of ranked byte sequences.
 
-Words are encoded by Spark's own functions.  A word is a string with one
-character per token, at first one per byte.  Each step of a fold looks up all
-neighbouring pairs in a literal map of merges, takes the merge with the lowest
-rank and applies it wherever the pair stands.  Every distinct word is encoded once.
+The distinct words of a block of documents are encoded together.  A word starts
+with one token per byte.  Each step looks up all neighbouring pairs of all
+unfinished words and merges the pair with the lowest rank in each.
 """
 
 from __future__ import annotations
@@ -11,11 +10,11 @@ from __future__ import annotations
 import base64
 import json
 import re
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -23,15 +22,16 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.arrow import releasing
 from lakemart.llm.pieces import blocks, list_array
-from lakemart.session import fresh_folder
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONGEST_WORD = 256
 # No word reaches over a single space between other characters.
 _BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
-_FIRST_CHARACTER = 256
-_BUCKETS = 1 << 14
-_DONE = "!"
+BLOCK_CHARS = 1 << 23
+_NO_MERGE = np.iinfo(np.int32).max
+_SLOTS = 1 << 20
+_HASH_FACTOR = 0x9E3779B97F4A7C1
+_BYTES_PER_STEP = 1 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -41,115 +41,130 @@ def read_ranks(ranks_file: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _let(value: Column, function: Callable[[Column], Column]) -> Column:
-    """``function`` of ``value``, which is computed once however often the function uses it."""
-    return F.get(F.transform(F.array(value), function), 0)
-
-
-def _token(rank: int) -> str:
-    return chr(_FIRST_CHARACTER + rank)
-
-
-def _merges(ranks: dict[bytes, int]) -> Column:
-    """Literal map from a pair of tokens to the merged token followed by the pair.
-
-    Spark searches a map from its start, so the map is dealt over many small
-    ones by a checksum of the pair.
-    """
-    buckets: list[dict[str, str]] = [{} for _ in range(_BUCKETS)]
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
-            if left is not None and right is not None:
-                pair = _token(left) + _token(right)
-                buckets[zlib.crc32(pair.encode()) % _BUCKETS][pair] = _token(rank) + pair
-    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,string>>")
+class PairMerges:
+    """Merges the bytes of words to tokens, always the pair with the lowest rank first and the leftmost of equals."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {}
+        self._size = max(ranks.values()) + 1
+        for piece, rank in ranks.items():
+            for cut in range(1, len(piece)):
+                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    pairs[left * self._size + right] = rank
+        self._of_bytes = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
+        # Chained by a hash, so that most pairs are found or missed at the first look.
+        keys, merged = np.array([*pairs, -1], np.int64), np.array([*pairs.values(), _NO_MERGE], np.int32)
+        slots = self._slot(keys)
+        order = np.argsort(slots, kind="stable")
+        self._keys, self._merged, slots = keys[order], merged[order], slots[order]
+        self._first = np.searchsorted(slots, np.arange(_SLOTS + 1)).astype(np.int32)
+        self._chain = int(np.diff(self._first).max())
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return ((keys * _HASH_FACTOR) >> 40) & (_SLOTS - 1)
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each pair merges to, or ``_NO_MERGE``."""
+        keys = left.astype(np.int64).ravel() * self._size + right.ravel()
+        slots = self._slot(keys)
+        found = np.full(len(keys), _NO_MERGE, np.int32)
+        at, end = self._first[slots], self._first[slots + 1]
+        open_ = np.flatnonzero(at < end)
+        for step in range(self._chain):
+            place = at[open_] + step
+            hit = self._keys[place] == keys[open_]
+            found[open_[hit]] = self._merged[place[hit]]
+            open_ = open_[~hit & (place + 1 < end[open_])]
+        return found.reshape(left.shape)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each of the non-NULL ``words``; the time grows with the square of a word's length."""
+        ends = np.cumsum(pc.binary_length(words).to_numpy(zero_copy_only=False), dtype=np.int64)
+        parts, first = [], 0
+        while first < len(words):
+            begin = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, begin + _BYTES_PER_STEP, side="right")))
+            parts.append(self._encode_some(words.slice(first, last - first)))
+            first = last
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_some(self, words: pa.Array) -> pa.ListArray:
+        """Words with equally many tokens form a table; each merge moves a word to the next narrower one."""
+        sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        tokens = self._of_bytes[np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8)]
+        by_size = np.argsort(sizes, kind="stable")
+        edges = np.searchsorted(sizes[by_size], np.arange(sizes.max() + 2))
+        done, owner = [], np.empty(0, np.int64)
+        table = np.empty((0, sizes.max()), np.int32)
+        for width in range(sizes.max(), 0, -1):
+            new = by_size[edges[width]:edges[width + 1]]
+            owner = np.concatenate([owner, new])
+            table = np.concatenate([table, tokens[starts[new][:, None] + np.arange(width)]])
+            ranks = np.column_stack([self._ranks(table[:, :-1], table[:, 1:]), np.full(len(table), _NO_MERGE, np.int32)])
+            place = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(table)), place]
+            ended = lowest == _NO_MERGE
+            done.append((owner[ended], table[ended]))
+            owner, table, place = owner[~ended], table[~ended], place[~ended]
+            row = np.arange(len(table))
+            table[row, place] = lowest[~ended]
+            kept = np.ones(table.shape, bool)
+            kept[row, place + 1] = False
+            table = table[kept].reshape(len(table), width - 1)
+        counts = np.zeros(len(words), np.int64)
+        for word, found in done:
+            counts[word] = found.shape[1]
+        begins = np.cumsum(counts) - counts
+        ids = np.empty(counts.sum(), np.int32)
+        for word, found in done:
+            ids[begins[word][:, None] + np.arange(found.shape[1])] = found
+        return list_array(pa.array(ids), counts)
 
 
 def word_encoder(ranks: dict[bytes, int]) -> Callable[[Column], Column]:
     """A function from a column of words to their token ids; its time grows with the square of a word's length."""
-    merges = _merges(ranks)
-    of_bytes = "".join(_token(ranks[bytes([i])]) for i in range(256))
-
-    def merge_lowest(word: Column, _: Column) -> Column:
-        def merged(tokens: Column) -> Column:
-            def look_up(token: Column, place: Column) -> Column:
-                pair = F.concat(token, F.get(tokens, place + 1))
-                return F.get(merges, F.pmod(F.crc32(pair.cast("binary")), F.lit(_BUCKETS)).cast("int"))[pair]
-
-            return _let(F.array_min(F.transform(tokens, look_up)), lambda lowest: F.coalesce(
-                F.replace(word, F.substring(lowest, 2, 2), F.substring(lowest, 1, 1)), F.concat(F.lit(_DONE), word)))
+    merges = PairMerges(ranks)
 
-        return F.when(F.startswith(word, F.lit(_DONE)), word).otherwise(_let(F.split(word, ""), merged))
-
-    def encode(word: Column) -> Column:
-        one_per_byte = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "".join(map(chr, range(256))), of_bytes)
-        return _let(one_per_byte, lambda start: F.aggregate(
-            F.sequence(F.lit(1), F.length(start)), start, merge_lowest,
-            lambda end: F.transform(F.split(F.replace(end, F.lit(_DONE), F.lit("")), ""), lambda c: F.ascii(c) - _FIRST_CHARACTER)))
+    @F.arrow_udf("array<int>")
+    def encode(words: pa.Array) -> pa.Array:
+        return merges.encode(words)
 
     return encode
 
 
-def _word_blocks(docs: DataFrame, document: str, text: str) -> DataFrame:
-    """Blocks of documents with the positions of their words among the block's distinct words."""
-    id_type = docs.schema[document].dataType.simpleString()
-    words = regex.compile(WORDS)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, _BETWEEN_WORDS.split):
-            found = block.cut(words.findall)
-            yield pa.RecordBatch.from_arrays([
-                list_array(found.documents, [len(found.counts)]), list_array(pa.array(found.counts), [len(found.counts)]),
-                list_array(pa.array(found.codes), [len(found.codes)]), list_array(pa.array(found.pieces, pa.string()), [len(found.pieces)])],
-                names=["documents", "counts", "codes", "words"])
-
-    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(
-        releasing(run), f"documents array<{id_type}>, counts array<bigint>, codes array<int>, words array<string>")
-
-
 def encode_documents(docs: DataFrame, ranks_file: str, document: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``token_ids``, as the tiktoken library would give them.
 
     NULL and empty texts have no tokens.  No special tokens are used; their
     names in a text are ordinary text.  Words of more than ``LONGEST_WORD``
-    bytes, such as long runs of one sign, are left to the library, as the fold
-    would take too long.  Other columns of ``docs`` play no part.
+    bytes, such as long runs of one sign, are left to the library, as merging
+    pair by pair would take too long.  Other columns of ``docs`` play no part.
 
-    Every distinct word of all documents is encoded once.  It comes from and
-    goes back to blocks of 32 million characters, not single documents, so
-    even the most frequent word has few places.
+    Each task takes its documents in blocks of ``BLOCK_CHARS`` characters and
+    encodes a block's distinct words once.  Nothing is shuffled or stored.
     """
-    spark = docs.sparkSession
-    folder = fresh_folder(spark, "words")
-    _word_blocks(docs, document, text).withColumn("block", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
-    held = spark.read.parquet(folder)
-    places = held.select("block", F.posexplode("words").alias("place", "word")).groupBy("word").agg(
-        F.collect_list(F.struct("block", "place")).alias("places"))
-    short = F.octet_length("word") <= LONGEST_WORD
-    encoded = places.select("places", F.when(~short, F.col("word")).alias("long"), F.when(short, word_encoder(read_ranks(ranks_file))(F.col("word"))).alias("ids"))
-    answers = encoded.select(F.explode("places").alias("p"), "long", "ids").groupBy("p.block").agg(
-        F.collect_list(F.struct("p.place", "long", "ids")).alias("answer"))
-    answered = held.drop("words").join(answers, "block", "left").select(
-        "documents", "counts", "codes", *[F.col("answer")[name].alias(name) for name in ("place", "long", "ids")])
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = None
-        for batch in batches:
-            for row in range(batch.num_rows):
-                documents, counts, codes, place, long, ids = (batch.column(i)[row].values for i in range(6))
-                if place is None:
-                    place, long, ids = pa.array([], pa.int32()), pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-                if long.null_count < len(long):
-                    library = library or tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=read_ranks(ranks_file), special_tokens={})
-                    ids = pa.array([library.encode_ordinary(word) if word is not None else known
-                                    for word, known in zip(long.to_pylist(), ids.to_pylist(), strict=True)], pa.list_(pa.int32()))
-                at = np.empty(len(place), np.int32)
-                at[place.to_numpy()] = np.arange(len(place))
-                yield from _documents(documents, counts.to_numpy(), at[codes.to_numpy()], ids)
-
     id_type = docs.schema[document].dataType.simpleString()
-    return answered.mapInArrow(releasing(assemble), f"`{document}` {id_type}, token_ids array<int>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, ranks = regex.compile(WORDS), read_ranks(ranks_file)
+        merges, library = PairMerges(ranks), None
+        for block in blocks(batches, _BETWEEN_WORDS.split, BLOCK_CHARS):
+            found = block.cut(words.findall)
+            pieces = pa.array(found.pieces, pa.string())
+            long = pc.greater(pc.binary_length(pieces), LONGEST_WORD)
+            ids = merges.encode(pc.if_else(long, "", pieces))
+            if pc.any(long).as_py():
+                library = library or tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+                others = pa.array([library.encode_ordinary(word) for word in pieces.filter(long).to_pylist()], pa.list_(pa.int32()))
+                place = np.arange(len(pieces))
+                place[long.to_numpy(zero_copy_only=False)] = len(pieces) + np.arange(len(others))
+                ids = pa.concat_arrays([ids, others]).take(pa.array(place))
+            yield from _documents(found.documents, found.counts, found.codes, ids)
+
+    return docs.select(F.col(f"`{document}`"), F.col(f"`{text}`")).mapInArrow(releasing(run), f"`{document}` {id_type}, token_ids array<int>")
 
 
 def _documents(documents: pa.Array, counts: np.ndarray, codes: np.ndarray, ids: pa.ListArray) -> Iterator[pa.RecordBatch]:

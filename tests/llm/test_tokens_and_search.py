@@ -48,6 +48,12 @@ def test_word_merges_equal_the_library_on_random_words(spark):
     assert [list(r[0]) for r in table.select(encode(table["word"])).collect()] == [library.encode_ordinary(w) for w in words]
 
 
+def test_encoding_keeps_documents_where_they_are(docs, capsys):
+    byte_pairs.encode_documents(docs, RANKS).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan and "FileScan" not in plan
+
+
 def _brute_force_alignment(rows, pair):
     """Groups, and for every document the pairs of ids that it links."""
     groups, links = [], []
