@@ -26,6 +26,7 @@ def similar_pairs(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
 
     ``left`` and ``right`` hold one distinct, non-NULL ``text`` per row.
     """
-    candidates = _variants(left, text, "left_text").join(_variants(right, text, "right_text"), "variant")
+    # Spark judges a side by its size before the variants are made, and would broadcast far more than it can hold.
+    candidates = _variants(left, text, "left_text").join(_variants(right, text, "right_text").hint("merge"), "variant")
     close = candidates.filter(F.abs(F.length("left_text") - F.length("right_text")) <= 1).select("left_text", "right_text").distinct()
     return close.withColumn("distance", F.levenshtein("left_text", "right_text", 1)).filter("distance >= 0")

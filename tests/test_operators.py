@@ -114,6 +114,13 @@ def test_similar_pairs_finds_every_pair_within_one_edit_at_any_length(spark):
     assert {("saw", "sam", 1), ("it", "its", 1), ("saw", "saw", 0)} <= got
 
 
+def test_similar_pairs_never_broadcasts_the_variants(spark, capsys):
+    titles = spark.createDataFrame([("saw",), ("sam",)], "t string")
+    similar_pairs(titles, titles, "t").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_title_match_links_misspelt_titles_only(spark):
     # Made-up titles: one typo, a case difference, an exact match and an unrelated title.
     credits = spark.createDataFrame([("Saw",), ("Saw",), ("THE FOG",), ("Jaws",), ("Alien",)], "original_title string")
