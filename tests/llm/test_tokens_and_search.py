@@ -1,6 +1,7 @@
 """Byte-pair encoding, token alignment and ranked search against the libraries, brute force and reference SQL."""
 
 import hashlib
+import pickle
 import random
 from collections import Counter, defaultdict
 
@@ -128,3 +129,14 @@ def test_empty_tables(docs, spark):
     assert token_alignment.alignment_report(empty, *PAIR).isEmpty()
     assert lexical_search.ranked_search(empty, items).isEmpty()
     assert lexical_search.ranked_search(docs, items.limit(0)).isEmpty()
+
+
+def test_alignment_report_hands_over_one_block_at_a_time(docs, capsys):
+    token_alignment.alignment_report(docs, *PAIR).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMapGroupsInArrow", "")
+
+
+def test_a_worker_loads_the_tokenizers_once():
+    sent = pickle.dumps(token_alignment.TokenizerPair(*PAIR))
+    assert pickle.loads(sent) is pickle.loads(sent)
