@@ -140,3 +140,30 @@ def test_alignment_report_hands_over_one_block_at_a_time(docs, capsys):
 def test_a_worker_loads_the_tokenizers_once():
     sent = pickle.dumps(token_alignment.TokenizerPair(*PAIR))
     assert pickle.loads(sent) is pickle.loads(sent)
+
+
+def test_both_tokenizers_get_many_words_in_one_text():
+    class Counting(token_alignment.TokenizerPair):
+        texts = Counter()
+
+        def encode_a(self, texts):
+            self.texts["a"] += len(texts)
+            return super().encode_a(texts)
+
+        def encode_b(self, texts):
+            self.texts["b"] += len(texts)
+            return super().encode_b(texts)
+
+    pair = Counting(*PAIR)
+    words = [f"word{i}" for i in range(2000)]
+    together = token_alignment.align_words(words, pair)
+    assert 0 < pair.texts["a"] < 50 and 0 < pair.texts["b"] < 50
+    assert together.groups == [token_alignment.align_words([w], pair).groups[0] for w in words]
+
+
+def test_a_word_that_is_not_given_back_leaves_its_neighbours_alone():
+    words = ["one", "▁", "two", " ", "x\n", "three", "a▁b", "▁four"]
+    pair = token_alignment.TokenizerPair(*PAIR)
+    groups = token_alignment.align_words(words, pair).groups
+    assert groups == [token_alignment.align_words([w], pair).groups[0] for w in words]
+    assert [g is None for g in groups] == ["▁" in w for w in words]
